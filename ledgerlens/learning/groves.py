@@ -1,0 +1,195 @@
+"""The NumPy step inside training and scoring tasks: growing and applying a batch of trees.
+
+A *grove* is some trees of one forest as flat node arrays, and is one row of the ensemble table.
+All trees of a grove advance together, one level at a time, so there is no Python loop over rows,
+nodes or trees. Spark decides which rows and groves meet in which task; see ``ensemble``.
+"""
+
+from collections.abc import Iterator
+from math import isqrt
+from typing import NamedTuple
+
+import numpy as np
+
+# Rows times trees handled at once: enough to amortise NumPy's calls, few enough to stay in cache.
+_BATCH_CELLS = 100_000
+_LEVELS_PER_STRIDE = 4
+
+# Votes are multiples of one over this number, so their sums are exact in whatever order they meet.
+_VOTE_GRID = 1 << 24
+
+# A row's tally packs three counters into one integer, so that a single addition updates them all:
+# distinct rows, bootstrap draws, and draws with label 1.
+_COUNTER_BITS = 21
+MOST_ROWS = (1 << _COUNTER_BITS) - 1
+
+
+class Grove(NamedTuple):
+    """Trees whose roots are the first ``trees`` nodes.
+
+    A row goes to node ``child``, or to ``child + 1`` if its ``feature`` exceeds ``threshold``. A
+    leaf is its own child and has an infinite threshold. ``value`` is a node's share of label 1, and
+    ``gain`` is the impurity decrease per feature over the whole grove.
+    """
+
+    trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
+def features_per_split(feature_count: int) -> int:
+    """How many randomly chosen features compete for each split."""
+    return isqrt(feature_count)
+
+
+def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Ascending thresholds that part the values into similar shares, padded with infinity."""
+    distinct, counts = np.unique(values, return_counts=True)
+    cuts = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) > max_bins:
+        # A very frequent value, usually 0, needs one bin and must not use up the others.
+        reached = np.minimum(counts, len(values) / max_bins).cumsum()[:-1]
+        quantiles = np.arange(1, max_bins) * reached[-1] / max_bins
+        cuts = cuts[np.unique(reached.searchsorted(quantiles))]
+    return np.append(cuts, np.full(max_bins - len(cuts), np.inf, np.float32))
+
+
+def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    draws = ((tallies >> _COUNTER_BITS) & MOST_ROWS).astype(np.float32)
+    return tallies & MOST_ROWS, draws, (tallies >> 2 * _COUNTER_BITS).astype(np.float32)
+
+
+def _best_cuts(histogram: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
+    """Per node of a (bin, tried feature, node) histogram: gain, bin, feature slot, left tally."""
+    for upper in range(1, len(histogram)):
+        histogram[upper] += histogram[upper - 1]
+    lefts = histogram[:-1].reshape(-1, histogram.shape[2])
+    all_rows, all_draws, all_ones = _unpack(histogram[-1, 0])
+    rows, draws, ones = _unpack(lefts)
+    # Up to a factor per node, this is the decrease in Gini impurity weighted by draws.
+    merit = np.square(ones * all_draws - all_ones * draws)
+    merit /= np.maximum(draws * (all_draws - draws), 1)
+    merit *= (rows >= min_leaf_rows) & (rows <= all_rows - min_leaf_rows)
+    best, nodes = merit.argmax(axis=0), np.arange(lefts.shape[1])
+    gain = 2 * merit[best, nodes] / all_draws
+    return gain, *np.divmod(best, histogram.shape[1]), lefts[best, nodes]
+
+
+def _grow_grove(
+    bins: np.ndarray,
+    cuts: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    max_depth: int,
+    min_leaf_rows: int,
+    random: np.random.Generator,
+) -> Grove:
+    (feature_count, size), flat_bins = bins.shape, bins.ravel()
+    tried_count = features_per_split(feature_count)
+    subsets_per_shuffle = feature_count // tried_count
+    drawn = random.integers(size, size=(trees, size)) + size * np.arange(trees)[:, None]
+    draws = np.bincount(drawn.ravel())
+    picked = np.flatnonzero(draws)
+    node, row = np.divmod(picked, size)
+    tally = 1 + ((draws[picked] * (1 + (labels[row] << _COUNTER_BITS))) << _COUNTER_BITS)
+    totals = np.zeros(trees, np.int64)
+    np.add.at(totals, node, tally)
+
+    levels, gains, start = [], np.zeros(feature_count), 0
+    while len(totals):
+        rows, weight, ones = _unpack(totals)
+        width = len(totals)
+        feature, threshold = np.zeros(width, np.int32), np.full(width, np.inf, np.float32)
+        child = np.arange(start, start + width, dtype=np.int32)
+        levels.append((feature, threshold, child, ones / weight))
+        start += width
+        growing = np.flatnonzero((rows >= 2 * min_leaf_rows) & (ones > 0) & (ones < weight))
+        if len(levels) > max_depth or not len(growing):
+            break
+
+        renumbered = np.full(width + 2, -1)
+        renumbered[growing] = np.arange(len(growing))
+        node = renumbered.take(node)
+        kept = np.flatnonzero(node >= 0)
+        node, row, tally = node.take(kept), row.take(kept), tally.take(kept)
+
+        shuffles = random.random((len(growing) // subsets_per_shuffle + 1, feature_count)).argsort()
+        tried = shuffles[:, : subsets_per_shuffle * tried_count].reshape(-1, tried_count)
+        tried = tried[: len(growing)].T
+        histogram = np.zeros((cuts.shape[1], *tried.shape), np.int64)
+        for slot, offsets in enumerate(tried * size):
+            cell = flat_bins.take(offsets.take(node) + row) * np.int64(tried.size) + node
+            np.add.at(histogram.ravel()[slot * len(growing) :], cell, tally)
+        gain, cut, slot, left = _best_cuts(histogram, min_leaf_rows)
+        chosen, splits = tried[slot, np.arange(len(growing))], gain > 0
+
+        parents, first_child = growing[splits], np.where(splits, 2 * splits.cumsum() - 2, -2)
+        feature[parents], threshold[parents] = chosen[splits], cuts[chosen, cut][splits]
+        child[parents] = start + first_child[splits]
+        gains += np.bincount(chosen, gain, feature_count)
+        goes_right = flat_bins.take((chosen * size).take(node) + row) > cut.take(node)
+        node = first_child.take(node) + goes_right
+        totals = np.stack([left, totals[growing] - left], axis=1)[splits].ravel()
+    return Grove(trees, *map(np.concatenate, zip(*levels)), gains)
+
+
+def grow_forest(
+    points: np.ndarray,
+    labels: np.ndarray,
+    seed: int,
+    trees: int,
+    max_depth: int,
+    min_leaf_rows: int,
+    max_bins: int,
+) -> Iterator[Grove]:
+    """A random forest over binned features, with bootstrap samples and Gini splits."""
+    random = np.random.default_rng(seed)
+    columns = np.ascontiguousarray(points.T)
+    cuts = np.stack([_cut_points(column, max_bins) for column in columns])
+    bins = np.array([own.searchsorted(column) for own, column in zip(cuts, columns)], np.uint8)
+    labels, per_grove = labels.astype(np.int64), max(1, _BATCH_CELLS // len(points))
+    for done in range(0, trees, per_grove):
+        count = min(per_grove, trees - done)
+        yield _grow_grove(bins, cuts, labels, count, max_depth, min_leaf_rows, random)
+
+
+def _leaves(grove: Grove, points: np.ndarray) -> np.ndarray:
+    """The leaf that each point reaches in each tree, as a (tree, point) array."""
+    feature, child = grove.feature.astype(np.intp), grove.child.astype(np.intp)
+    leaves = np.repeat(np.arange(grove.trees), len(points))
+    row_starts = np.tile(np.arange(len(points)) * points.shape[1], grove.trees)
+    moving = np.arange(len(leaves))
+    while len(moving):
+        node, row_start = leaves.take(moving), row_starts.take(moving)
+        for _ in range(_LEVELS_PER_STRIDE):
+            above = points.take(row_start + feature.take(node)) > grove.threshold.take(node)
+            node = child.take(node) + above
+        leaves[moving] = node
+        moving = moving.compress(child.take(node) != node)
+    return leaves.reshape(grove.trees, -1)
+
+
+def votes(grove: Grove, points: np.ndarray) -> np.ndarray:
+    """Per point, the sum over the grove's trees of its leaf's share of label 1."""
+    shares = np.rint(grove.value.astype(np.float64) * _VOTE_GRID) / _VOTE_GRID
+    stretch = max(_BATCH_CELLS, len(shares)) // grove.trees
+    parts = (points[start : start + stretch] for start in range(0, len(points), stretch))
+    return np.concatenate([shares.take(_leaves(grove, part)).sum(axis=0) for part in parts])
+
+
+def vote_changes(grove: Grove, points: np.ndarray) -> np.ndarray:
+    """Per point and feature, how far the splits on that feature moved its votes from the roots'."""
+    parent = np.arange(len(grove.child))
+    inner = np.flatnonzero(grove.child != parent)
+    parent[grove.child[inner]] = parent[grove.child[inner] + 1] = inner
+    change = grove.value.astype(np.float64) - grove.value[parent]
+    changes, node = np.zeros(points.size), _leaves(grove, points)
+    row_start = np.arange(len(points)) * points.shape[1]
+    while node.max() >= grove.trees:
+        cell = row_start + grove.feature[parent[node]]
+        np.add.at(changes, cell.ravel(), change[node].ravel())
+        node = parent[node]
+    return changes.reshape(points.shape)

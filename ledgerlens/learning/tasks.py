@@ -1,0 +1,105 @@
+"""What a Python task does with the Arrow rows that Spark has brought together for it."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ledgerlens.learning.groves import Grove, grow_forest, vote_changes, votes
+
+_NODE_ARRAYS = Grove._fields[1:]
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as a NumPy matrix."""
+    return np.asarray(pc.list_flatten(arrays)).reshape(len(arrays), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The rows of a NumPy matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def fit_team(rows: pa.Table, seed: int, **shape: int) -> Iterator[pa.RecordBatch]:
+    """Grow a forest for every bag that the rows ``(label, acct, features, bags)`` name."""
+    rows = rows.sort_by([("label", "descending"), ("acct", "ascending")]).combine_chunks()
+    points, labels = as_matrix(rows["features"]), np.asarray(rows["label"])
+    bags = np.asarray(pc.list_flatten(rows["bags"]))
+    owners = np.asarray(pc.list_parent_indices(rows["bags"]))
+    for bag in np.unique(bags).tolist():
+        own, first_tree = owners[bags == bag], 0
+        for grove in grow_forest(points[own], labels[own], seed + bag, **shape):
+            counters = {"bag": bag, "first_tree": first_tree, "trees": grove.trees}
+            yield pa.record_batch(
+                {name: pa.array([value], pa.int32()) for name, value in counters.items()}
+                | {name: as_arrays(getattr(grove, name)[None]) for name in _NODE_ARRAYS}
+            )
+            first_tree += grove.trees
+
+
+def _groves(table: pa.Table) -> Iterator[tuple[int, Grove]]:
+    for row in range(len(table)):
+        arrays = (np.asarray(table[name][row].values) for name in _NODE_ARRAYS)
+        yield table["bag"][row].as_py(), Grove(table["trees"][row].as_py(), *arrays)
+
+
+def _per_account(accounts: pa.Table, groves: pa.Table, columns: dict[int, np.ndarray]) -> pa.Table:
+    """Rows of ``(acct, trees, key, value)`` from one value per account under each key."""
+    values = np.array(list(columns.values())).reshape(len(columns), len(accounts)).T
+    return pa.table(
+        {
+            "acct": accounts["acct"],
+            "trees": np.full(len(accounts), np.asarray(groves["trees"]).sum(), np.int64),
+            "key": as_arrays(np.tile(np.array(list(columns), np.int32), (len(accounts), 1))),
+            "value": as_arrays(values),
+        }
+    )
+
+
+def vote_block(accounts: pa.Table, groves: pa.Table) -> pa.Table:
+    """Per account, the bags of these groves as ``key`` and their trees' votes as ``value``."""
+    sums = defaultdict(float)
+    if len(accounts):
+        points = as_matrix(accounts["features"])
+        for bag, grove in _groves(groves):
+            sums[bag] += votes(grove, points)
+    return _per_account(accounts, groves, sums)
+
+
+def explain_block(accounts: pa.Table, groves: pa.Table) -> pa.Table:
+    """Per account, the feature positions as ``key`` and the votes each added as ``value``."""
+    if not len(accounts) or not len(groves):
+        return _per_account(accounts, groves, {})
+    points = as_matrix(accounts["features"])
+    changes = sum(vote_changes(grove, points) for _, grove in _groves(groves))
+    return _per_account(accounts, groves, dict(enumerate(changes.T)))
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances as a (point, other) matrix."""
+    return np.square(points).sum(1)[:, None] + np.square(others).sum(1) - 2 * points @ others.T
+
+
+def border_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per point and cell, the distance to the plane between that cell and the point's own."""
+    squared = squared_distances(points, centres)
+    homes, home_of = np.unique(squared.argmin(axis=1), return_inverse=True)
+    apart = np.sqrt(np.maximum(squared_distances(centres[homes], centres), 1e-30))
+    return (squared - squared.min(axis=1, keepdims=True)) / (2 * apart[home_of])
+
+
+def nearest_in_block(queries: pa.Table, targets: pa.Table, count: int) -> pa.Table:
+    """``(acct, match, distance)`` for the ``count`` targets nearest to each query point."""
+    query = target = np.empty(0, np.intp)
+    distance = np.empty(0)
+    if len(queries) and len(targets):
+        points, others = as_matrix(queries["point"]), as_matrix(targets["point"])
+        count = min(count, len(others))
+        target = squared_distances(points, others).argpartition(count - 1)[:, :count].ravel()
+        query = np.repeat(np.arange(len(points)), count)
+        distance = np.linalg.norm(points[query] - others[target], axis=1)
+    accounts = {"acct": queries["acct"].take(query), "match": targets["acct"].take(target)}
+    return pa.table(accounts | {"distance": distance})
