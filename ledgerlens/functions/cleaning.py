@@ -32,12 +32,6 @@ def lenient_number(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
-def strict_number(text: Column, what: str) -> Column:
-    """The value of numeric text; null passes, and anything else fails the job."""
-    complaint = F.raise_error(F.concat(F.lit(f"{what} is not a number: "), text))
-    return F.when(~is_number(text), complaint).otherwise(text.try_cast("double"))
-
-
 def whole_number(value: Column) -> Column:
     """A double as a 32-bit integer, or null if it is fractional or out of range."""
     return F.when(value == F.rint(value), value.try_cast("int"))

@@ -47,7 +47,7 @@ def features_per_split(feature_count: int) -> int:
 
 def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Ascending thresholds that part the values into similar shares, padded with infinity."""
-    distinct, counts = np.unique(values, return_counts=True)
+    distinct, counts = np.unique(np.nan_to_num(values), return_counts=True)
     cuts = distinct[:-1] / 2 + distinct[1:] / 2
     if len(distinct) > max_bins:
         # A very frequent value, usually 0, needs one bin and must not use up the others.

@@ -14,25 +14,23 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cleaning import currency_or_unknown
 from ledgerlens.network.edges import between_accounts
 from ledgerlens.operators.joins import RepeatedLookup, lookup_join, mark_members
-from ledgerlens.sources.storage import materialize, materialize_counted
+from ledgerlens.sources.storage import materialize, materialize_measured
 
 _HOLDING = ["acct", "currency_type"]
 
-# Over an account's active days: the traced money left after each day, and the money paid out of it.
-_PASSAGE = """
-    aggregate(
-        days,
-        struct(0D AS held, CAST(array() AS ARRAY<STRUCT<day INT, traced_share DOUBLE>>) AS paid),
-        (so_far, today) -> struct(
-            (so_far.held + coalesce(arrivals[today.day], 0)) * (1 - today.outflow) AS held,
-            array_append(so_far.paid, struct(
-                today.day AS day,
-                try_divide((so_far.held + coalesce(arrivals[today.day], 0)) * today.outflow, today.paid)
-                    AS traced_share
-            )) AS paid
-        )
+# One pass over an account's active days, which gives the traced share of each day's payments.
+_AT_HAND = "(so_far.held + coalesce(arrivals[today.day], 0))"
+_DEPARTURES = f"""aggregate(
+    days,
+    struct(0D AS held, CAST(array() AS ARRAY<STRUCT<day INT, share DOUBLE>>) AS departures),
+    (so_far, today) -> struct(
+        {_AT_HAND} * (1 - today.outflow) AS held,
+        array_append(
+            so_far.departures,
+            struct(today.day AS day, try_divide({_AT_HAND} * today.outflow, today.paid) AS share)
+        ) AS departures
     )
-"""
+).departures"""
 
 
 def _daily_flows(ledger: DataFrame) -> DataFrame:
@@ -59,50 +57,57 @@ def _calendars(flows: DataFrame) -> DataFrame:
     return days.groupBy(*_HOLDING).agg(F.expr(f"sort_array(collect_list({today})) AS days"))
 
 
-def _by_holding(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*_HOLDING).agg(
-        F.expr("map_from_entries(collect_list(struct(day, amount))) AS arrivals"),
-        F.sum("amount").alias("arrived"),
-    )
+def _arrivals(moves: DataFrame) -> DataFrame:
+    """Per account and currency, the map of ``arrivals`` from day to traced amount."""
+    days = moves.groupBy(F.col("payee").alias("acct"), "currency_type", "day")
+    by_day = F.expr("map_from_entries(collect_list(struct(day, amount))) AS arrivals")
+    return days.agg(F.sum("amount").alias("amount")).groupBy(*_HOLDING).agg(by_day)
+
 
+def _stored_with_total(moves: DataFrame) -> tuple[DataFrame, float]:
+    stored, measured = materialize_measured(moves, total=F.expr("coalesce(sum(amount), 0)"))
+    return stored, measured["total"]
 
-def trace_funds(ledger: DataFrame, alerted: DataFrame, least_amount: float = 0.01) -> DataFrame:
-    """Per downstream account and currency: traced money ``received``, ``passed_on`` and ``retained``.
+
+def trace_funds(
+    ledger: DataFrame, alerted: DataFrame, tolerance: float = 0.001, max_hops: int = 100
+) -> DataFrame:
+    """Per downstream account and currency: traced money ``received``, ``passed_on``, ``retained``.
 
     All payments of alerted accounts are traced, so money that returns to one ends there. The trace
-    has no limit on hops: it ends where less than ``least_amount`` arrives, which counts as retained.
-    Per currency, ``retained`` therefore sums to what the alerted accounts paid out.
+    stops once less than ``tolerance`` of the money still moves; ``max_hops`` ends money that circles
+    within one day. What arrives last counts as retained, so in each currency ``retained`` sums to
+    what the alerted accounts paid out.
     """
     flows = materialize(_daily_flows(ledger))
-    calendars = materialize(_calendars(flows).join(alerted, "acct", "left_anti"))
-    moves = materialize(lookup_join(flows, alerted, "acct", "left_semi"))
-    hops = [moves]
+    calendars = _calendars(flows).where("exists(days, day -> day.paid > 0)")
+    calendars = materialize(calendars.join(alerted, "acct", "left_anti"))
+    moves, paid_out = _stored_with_total(lookup_join(flows, alerted, "acct", "left_semi"))
+    hops, moving = [moves], paid_out
     with (
         RepeatedLookup(calendars, _HOLDING) as holdings,
         RepeatedLookup(flows, [*_HOLDING, "day"]) as outgoing,
     ):
-        while True:
-            arrivals = moves.groupBy(F.col("payee").alias("acct"), "currency_type", "day")
-            arrivals = _by_holding(arrivals.agg(F.sum("amount").alias("amount")))
-            passing = holdings.join(arrivals.where(F.col("arrived") >= least_amount))
-            departures = passing.selectExpr(*_HOLDING, f"inline({_PASSAGE}.paid)")
-            onward = outgoing.join(departures.where("traced_share > 0"))
-            onward = onward.withColumn("amount", F.expr("amount * traced_share"))
-            moves, moving = materialize_counted(onward.select(*flows.columns))
-            if not moving:
-                break
+        while moving > tolerance * paid_out and len(hops) < max_hops:
+            departures = holdings.join(_arrivals(moves))
+            departures = departures.selectExpr(*_HOLDING, f"inline({_DEPARTURES})")
+            onward = outgoing.join(materialize(departures.where("share > 0")))
+            onward = onward.withColumn("amount", F.expr("amount * share")).drop("share")
+            moves, moving = _stored_with_total(onward)
             hops.append(moves)
     numbered = (hop.withColumn("hops", F.lit(n)) for n, hop in enumerate(hops, start=1))
-    sides = reduce(DataFrame.unionByName, numbered).selectExpr(
-        "stack(2, payee, amount, 0D, hops, day, acct, 0D, amount, NULL, NULL)"
-        " AS (acct, received, passed_on, hops, day)",
-        "currency_type",
-    )
-    traced = sides.groupBy(*_HOLDING).agg(
-        F.min("hops").alias("hops"),
-        F.min("day").alias("first_day"),
-        F.sum("received").alias("received"),
-        F.sum("passed_on").alias("passed_on"),
-        F.expr("greatest(sum(received) - sum(passed_on), 0) AS retained"),
+    moves = reduce(DataFrame.unionByName, numbered)
+    receipts = moves.selectExpr("payee AS acct", "currency_type", "hops", "day", "amount")
+    payments = moves.where("hops > 1").selectExpr(*_HOLDING, "amount AS passed_on")
+    traced = (
+        receipts.unionByName(payments, allowMissingColumns=True)
+        .groupBy(*_HOLDING)
+        .agg(
+            F.expr("min(hops) AS hops"),
+            F.expr("min(day) AS first_day"),
+            F.expr("sum(amount) AS received"),
+            F.expr("coalesce(sum(passed_on), 0) AS passed_on"),
+        )
+        .withColumn("retained", F.expr("greatest(received - passed_on, 0)"))
     )
     return mark_members(materialize(traced), "acct", alerted, "alerted")

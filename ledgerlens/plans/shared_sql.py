@@ -16,7 +16,7 @@ VALID_TIME = r"""(
     AND try_cast(split_part(txn_time, ':', 3) AS INT) <= 59)"""
 HOUR = f"CASE WHEN {VALID_TIME} THEN try_cast(split_part(txn_time, ':', 1) AS INT) ELSE -1 END"
 CHANNEL = "CASE WHEN regexp_full_match(channel_type, '0[0-9]') THEN channel_type[2] ELSE channel_type END"
-AMOUNT = "nullif(txn_amt, 'NaN'::DOUBLE)"
+AMOUNT = "CASE WHEN NOT isnan(txn_amt) THEN txn_amt END"
 WEEK = "(floor((txn_date - 1) / 7) + 1)::INT"
 
 TRANSFERS = "transfers AS (SELECT DISTINCT * FROM acct_transaction)"

@@ -1,0 +1,82 @@
+"""The trees that a task grows are sound decision trees. The data is random and made up."""
+
+import numpy as np
+import pytest
+
+from ledgerlens.learning.groves import grow_forest, vote_changes, votes
+
+
+def noisy_rule(size, seed):
+    """Points whose label mostly says whether exactly one of the first two features is high."""
+    random = np.random.default_rng(seed)
+    points = random.random((size, 6)).astype(np.float32)
+    points[:, 5] = 3
+    return points, (points[:, 0] > 0.5) ^ (points[:, 1] > 0.3) ^ (random.random(size) < 0.05)
+
+
+def forest(points, labels, **changes):
+    shape = {"seed": 1, "trees": 30, "max_depth": 20, "min_leaf_rows": 5, "max_bins": 32}
+    return list(grow_forest(points, labels, **shape | changes))
+
+
+def path(grove, node, point):
+    while grove.child[node] != node:
+        yield node
+        node = grove.child[node] + (point[grove.feature[node]] > grove.threshold[node])
+    yield node
+
+
+def test_a_forest_learns_a_rule_and_credits_its_features():
+    groves = forest(*noisy_rule(5000, seed=0))
+    points, labels = noisy_rule(2000, seed=1)
+    assert len(groves) > 1 and sum(grove.trees for grove in groves) == 30
+    assert np.mean((sum(votes(grove, points) for grove in groves) > 15) == labels) > 0.9
+    gain = sum(grove.gain for grove in groves)
+    assert gain[:2].sum() > 0.75 * gain.sum() and gain[5] == 0
+
+
+@pytest.mark.parametrize("max_depth, min_leaf_rows", [(3, 1), (20, 5), (20, 40)])
+def test_trees_respect_their_limits_and_vote_with_their_leaves(max_depth, min_leaf_rows):
+    points, labels = noisy_rule(300, seed=2)
+    (grove,) = forest(points, labels, max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    paths = [[list(path(grove, tree, point)) for point in points] for tree in range(grove.trees)]
+    leaves = np.array([[nodes[-1] for nodes in tree] for tree in paths])
+    assert max(len(nodes) for tree in paths for nodes in tree) <= max_depth + 1
+    assert np.unique(leaves, return_counts=True)[1].min() >= min_leaf_rows
+    assert votes(grove, points) == pytest.approx(grove.value[leaves].sum(axis=0), abs=1e-4)
+
+
+def test_the_first_split_is_the_best_by_brute_force():
+    random = np.random.default_rng(3)
+    values = random.integers(12, size=200).astype(np.float32)
+    labels = random.random(200) < values / 12
+    (grove,) = forest(values[:, None], labels, trees=1, max_depth=1)
+    drawn = np.random.default_rng(1).integers(200, size=200)
+
+    def impurity(rows):
+        return 2 * labels[rows].sum() * (1 - labels[rows].mean())
+
+    gains = {
+        cut: impurity(drawn) - impurity(drawn[values[drawn] < cut]) - impurity(drawn[values[drawn] > cut])
+        for cut in np.arange(0.5, 11)
+    }
+    assert grove.threshold[0] == max(gains, key=gains.get)
+    assert grove.gain[0] == pytest.approx(max(gains.values()), rel=1e-5)
+
+
+def test_changes_by_feature_add_up_to_the_votes():
+    points, labels = noisy_rule(300, seed=4)
+    (grove,) = forest(points, labels)
+    explained = grove.value[: grove.trees].sum() + vote_changes(grove, points).sum(axis=1)
+    assert explained == pytest.approx(votes(grove, points), abs=1e-4)
+
+
+def test_equal_points_give_trees_without_splits():
+    (grove,) = forest(np.ones((40, 3), np.float32), np.arange(40) % 2)
+    assert len(grove.child) == grove.trees and not grove.gain.any()
+
+
+def test_infinite_values_are_ordinary_extremes():
+    points = np.repeat(np.array([[-np.inf], [np.inf]], np.float32), 30, axis=0)
+    (grove,) = forest(points, points[:, 0] > 0)
+    assert votes(grove, points[[0, -1]]).tolist() == [0, 30]
