@@ -1,26 +1,19 @@
 """Behaviour types: k-means over the accounts' ratio features."""
 
-from math import ceil
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.ordering import in_fixed_order
 from ledgerlens.sources.storage import materialize, materialize_counted, materialize_measured
 
-_POINTS_PER_PARTITION = 100_000
-
 
 def fit_kmeans(points: DataFrame, size: int, **options: int | str) -> KMeansModel:
-    """Fit k-means to ``size`` rows with a ``point`` array, repeatably.
-
-    MLlib's seeding follows partition and position, so both are made to follow the points alone.
-    """
-    placed = points.repartition(ceil(size / _POINTS_PER_PARTITION), "point")
-    vectors = placed.sortWithinPartitions("point").withColumn("features", array_to_vector("point"))
-    return KMeans(**options).fit(vectors)
+    """Fit k-means to ``size`` rows with a ``point`` array, repeatably."""
+    ordered = in_fixed_order(points, size, ["point"])
+    return KMeans(**options).fit(ordered.withColumn("features", array_to_vector("point")))
 
 
 def _measured(assigned: DataFrame) -> DataFrame:

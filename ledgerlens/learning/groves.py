@@ -10,9 +10,10 @@ from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 
 # Rows times trees handled at once: enough to amortise NumPy's calls, few enough to stay in cache.
-_BATCH_CELLS = 100_000
+_BATCH_CELLS = 75_000
 _LEVELS_PER_STRIDE = 4
 
 # Votes are multiples of one over this number, so their sums are exact in whatever order they meet.
@@ -57,25 +58,55 @@ def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
     return np.append(cuts, np.full(max_bins - len(cuts), np.inf, np.float32))
 
 
-def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    draws = ((tallies >> _COUNTER_BITS) & MOST_ROWS).astype(np.float32)
-    return tallies & MOST_ROWS, draws, (tallies >> 2 * _COUNTER_BITS).astype(np.float32)
+def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct rows, draws, and draws with label 1."""
+    counters = (tallies, tallies >> _COUNTER_BITS, tallies >> 2 * _COUNTER_BITS)
+    return tuple((each.astype(np.int32) & MOST_ROWS).astype(np.float32) for each in counters)
 
 
-def _best_cuts(histogram: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
-    """Per node of a (bin, tried feature, node) histogram: gain, bin, feature slot, left tally."""
-    for upper in range(1, len(histogram)):
-        histogram[upper] += histogram[upper - 1]
-    lefts = histogram[:-1].reshape(-1, histogram.shape[2])
-    all_rows, all_draws, all_ones = _unpack(histogram[-1, 0])
-    rows, draws, ones = _unpack(lefts)
+def _bootstrap(labels: np.ndarray, trees: int, random: Generator) -> tuple[np.ndarray, ...]:
+    """Tree, row and tally of every row that a tree draws at least once, ordered by tree."""
+    size = len(labels)
+    drawn = random.integers(size, size=(trees, size)) + size * np.arange(trees)[:, None]
+    draws = np.bincount(drawn.ravel())
+    picked = np.flatnonzero(draws)
+    tree, row = np.divmod(picked, size)
+    return tree, row, 1 + (draws[picked] * (1 + (labels[row] << _COUNTER_BITS)) << _COUNTER_BITS)
+
+
+def _tried_features(feature_count: int, nodes: int, random: Generator) -> np.ndarray:
+    """A (slot, node) array of different random features per node; one shuffle serves several."""
+    tried = features_per_split(feature_count)
+    per_shuffle = feature_count // tried
+    shuffles = random.random((nodes // per_shuffle + 1, feature_count)).argsort()
+    return shuffles[:, : per_shuffle * tried].reshape(-1, tried)[:nodes].T
+
+
+def _left_tallies(
+    bins: np.ndarray, tried: np.ndarray, sizes: np.ndarray, row: np.ndarray, tally: np.ndarray
+) -> np.ndarray:
+    """Tallies up to each bin as a (bin, slot, node) array, for rows that lie node after node."""
+    bin_count = int(bins.max()) + 1
+    histograms = np.zeros((len(tried), len(sizes) * bin_count), np.int64)
+    first_bin = np.repeat(np.arange(len(sizes)) * bin_count, sizes)
+    for histogram, offsets in zip(histograms, tried * bins.shape[1]):
+        np.add.at(histogram, first_bin + bins.take(np.repeat(offsets, sizes) + row), tally)
+    lefts = np.ascontiguousarray(histograms.reshape(*tried.shape, -1).transpose(2, 0, 1))
+    for upper in range(1, bin_count):
+        lefts[upper] += lefts[upper - 1]
+    return lefts
+
+
+def _best_cuts(lefts: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
+    """Per node, the best split's gain (0 if there is none), bin, slot and left tally."""
+    all_rows, all_draws, all_ones = _unpack(lefts[-1, 0])
+    rows, draws, ones = _unpack(lefts.reshape(-1, len(all_rows)))
     # Up to a factor per node, this is the decrease in Gini impurity weighted by draws.
-    merit = np.square(ones * all_draws - all_ones * draws)
-    merit /= np.maximum(draws * (all_draws - draws), 1)
+    merit = np.square(ones * all_draws - all_ones * draws) / (draws * (all_draws - draws) + 1e-9)
     merit *= (rows >= min_leaf_rows) & (rows <= all_rows - min_leaf_rows)
-    best, nodes = merit.argmax(axis=0), np.arange(lefts.shape[1])
-    gain = 2 * merit[best, nodes] / all_draws
-    return gain, *np.divmod(best, histogram.shape[1]), lefts[best, nodes]
+    best, nodes = merit.argmax(axis=0), np.arange(len(all_rows))
+    cut, slot = np.divmod(best, lefts.shape[1])
+    return 2 * merit[best, nodes] / all_draws, cut, slot, lefts[cut, slot, nodes]
 
 
 def _grow_grove(
@@ -85,55 +116,43 @@ def _grow_grove(
     trees: int,
     max_depth: int,
     min_leaf_rows: int,
-    random: np.random.Generator,
+    random: Generator,
 ) -> Grove:
-    (feature_count, size), flat_bins = bins.shape, bins.ravel()
-    tried_count = features_per_split(feature_count)
-    subsets_per_shuffle = feature_count // tried_count
-    drawn = random.integers(size, size=(trees, size)) + size * np.arange(trees)[:, None]
-    draws = np.bincount(drawn.ravel())
-    picked = np.flatnonzero(draws)
-    node, row = np.divmod(picked, size)
-    tally = 1 + ((draws[picked] * (1 + (labels[row] << _COUNTER_BITS))) << _COUNTER_BITS)
-    totals = np.zeros(trees, np.int64)
-    np.add.at(totals, node, tally)
-
-    levels, gains, start = [], np.zeros(feature_count), 0
-    while len(totals):
-        rows, weight, ones = _unpack(totals)
-        width = len(totals)
-        feature, threshold = np.zeros(width, np.int32), np.full(width, np.inf, np.float32)
-        child = np.arange(start, start + width, dtype=np.int32)
-        levels.append((feature, threshold, child, ones / weight))
-        start += width
-        growing = np.flatnonzero((rows >= 2 * min_leaf_rows) & (ones > 0) & (ones < weight))
-        if len(levels) > max_depth or not len(growing):
-            break
-
-        renumbered = np.full(width + 2, -1)
-        renumbered[growing] = np.arange(len(growing))
-        node = renumbered.take(node)
-        kept = np.flatnonzero(node >= 0)
-        node, row, tally = node.take(kept), row.take(kept), tally.take(kept)
-
-        shuffles = random.random((len(growing) // subsets_per_shuffle + 1, feature_count)).argsort()
-        tried = shuffles[:, : subsets_per_shuffle * tried_count].reshape(-1, tried_count)
-        tried = tried[: len(growing)].T
-        histogram = np.zeros((cuts.shape[1], *tried.shape), np.int64)
-        for slot, offsets in enumerate(tried * size):
-            cell = flat_bins.take(offsets.take(node) + row) * np.int64(tried.size) + node
-            np.add.at(histogram.ravel()[slot * len(growing) :], cell, tally)
-        gain, cut, slot, left = _best_cuts(histogram, min_leaf_rows)
+    node, row, tally = _bootstrap(labels, trees, random)
+    totals, on_right = np.add.reduceat(tally, node.searchsorted(np.arange(trees))), node % 2 == 1
+    levels, gains, start = [], np.zeros(len(bins)), 0
+    while True:
+        rows, draws, ones = _unpack(totals)
+        feature, threshold = np.zeros(len(totals), np.int32), np.full_like(rows, np.inf)
+        child = np.arange(start, start + len(totals), dtype=np.int32)
+        levels.append((feature, threshold, child, ones / draws))
+        start += len(totals)
+        mixed = (rows >= 2 * min_leaf_rows) & (ones > 0) & (ones < draws)
+        if len(levels) > max_depth or not mixed.any():
+            return Grove(trees, *map(np.concatenate, zip(*levels)), gains)
+
+        # Taking all left nodes before all right ones keeps each node's rows together without a sort.
+        # Rows of a parent that did not split point at the two extra entries.
+        growing = _lefts_first(mixed, np.arange(len(mixed)) % 2 == 1)
+        kept = _lefts_first(np.append(mixed, [False, False]).take(node), on_right)
+        row, tally, sizes = row.take(kept), tally.take(kept), rows[growing].astype(np.intp)
+
+        tried = _tried_features(len(bins), len(growing), random)
+        lefts = _left_tallies(bins, tried, sizes, row, tally)
+        gain, cut, slot, left = _best_cuts(lefts, min_leaf_rows)
         chosen, splits = tried[slot, np.arange(len(growing))], gain > 0
-
         parents, first_child = growing[splits], np.where(splits, 2 * splits.cumsum() - 2, -2)
         feature[parents], threshold[parents] = chosen[splits], cuts[chosen, cut][splits]
         child[parents] = start + first_child[splits]
-        gains += np.bincount(chosen, gain, feature_count)
-        goes_right = flat_bins.take((chosen * size).take(node) + row) > cut.take(node)
-        node = first_child.take(node) + goes_right
+        gains += np.bincount(chosen, gain, len(bins))
+
+        on_right = bins.take(np.repeat(chosen * len(labels), sizes) + row) > np.repeat(cut, sizes)
+        node = np.repeat(first_child, sizes) + on_right
         totals = np.stack([left, totals[growing] - left], axis=1)[splits].ravel()
-    return Grove(trees, *map(np.concatenate, zip(*levels)), gains)
+
+
+def _lefts_first(wanted: np.ndarray, on_right: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(wanted & ~on_right), np.flatnonzero(wanted & on_right))
 
 
 def grow_forest(

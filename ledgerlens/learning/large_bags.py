@@ -3,16 +3,17 @@
 from functools import reduce
 from math import ceil
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerlens.learning.groves import features_per_split
+from ledgerlens.learning.tasks import GROVE_SCHEMA, pack_tree
+from ledgerlens.operators.ordering import in_fixed_order
 from ledgerlens.settings import ScoringSettings
 from ledgerlens.sources.storage import scratch_folder
 
-_VALUES_PER_PARTITION = 4_000_000
 # MLlib assembles a forest in one JVM, so a large one is fitted some trees at a time.
 _NODES_PER_FIT = 10_000_000
 
@@ -26,10 +27,7 @@ def fit_large_bag(
     rows: DataFrame, bag: int, bag_rows: int, feature_count: int, settings: ScoringSettings
 ) -> DataFrame:
     """Train one member on its rows ``(label, acct, features)`` and return it as grove rows."""
-    spark = rows.sparkSession
-    # MLlib's bootstrap follows partition and position, so both are made to follow the data alone.
-    partitions = ceil(bag_rows * feature_count / _VALUES_PER_PARTITION)
-    ordered = rows.repartition(partitions, "acct").sortWithinPartitions("label", "acct")
+    ordered = in_fixed_order(rows, bag_rows, ["acct", "label"])
     training = ordered.select("label", array_to_vector("features").alias("features"))
     per_fit = max(1, _NODES_PER_FIT // most_nodes(bag_rows, settings))
     parts = []
@@ -42,48 +40,26 @@ def fit_large_bag(
             featureSubsetStrategy=str(features_per_split(feature_count)),
             seed=settings.seed + bag + (first_tree << 32),
         )
-        path = scratch_folder(spark, "forest")
+        path = scratch_folder(rows.sparkSession, "forest")
         forest.fit(training).save(path)
-        saved = spark.read.parquet(f"{path}/data")
-        parts.append(saved.selectExpr(f"treeID + {first_tree} AS first_tree", "nodeData.*"))
-    return as_groves(reduce(DataFrame.unionByName, parts), bag, feature_count)
+        parts.append(_node_rows(rows.sparkSession.read.parquet(f"{path}/data"), first_tree))
 
+    def pack(nodes: pa.Table) -> pa.Table:
+        return pack_tree(nodes, bag, feature_count)
 
-def as_groves(nodes: DataFrame, bag: int, feature_count: int) -> DataFrame:
-    """The node rows of a saved MLlib forest as one grove per tree, with siblings side by side."""
-    splits = F.col("leftChild") >= 0
-    splits_so_far = F.count_if(splits).over(Window.partitionBy("first_tree").orderBy("id"))
-    nodes = nodes.withColumns(
-        {
-            "child": F.when(splits, 2 * splits_so_far - 1).cast("int"),
-            "draws": F.col("impurityStats")[0] + F.col("impurityStats")[1],
-        }
-    )
-    places = nodes.where(splits).selectExpr(
-        "first_tree", "stack(2, leftChild, child, rightChild, child + 1) AS (id, place)"
-    )
-    node = F.struct(
-        "place",
-        F.when(splits, F.col("split.featureIndex")).otherwise(0).alias("feature"),
-        F.when(splits, F.get("split.leftCategoriesOrThreshold", 0))
-        .otherwise(float("inf"))
-        .cast("float")
-        .alias("threshold"),
-        F.coalesce("child", "place").alias("child"),
-        F.expr("float(coalesce(try_divide(impurityStats[1], draws), 0.5))").alias("value"),
-    )
-    placed = nodes.join(places, ["first_tree", "id"], "left").fillna(0, ["place"])
-    trees = placed.groupBy("first_tree").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    gains = (
-        nodes.groupBy("first_tree", F.col("split.featureIndex").alias("feature"))
-        .agg(F.sum(F.col("gain") * F.col("draws")).alias("gain"))
-        .groupBy("first_tree")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "gain"))).alias("gains"))
-    )
-    return trees.join(gains, "first_tree").selectExpr(
-        f"{bag} AS bag",
-        "first_tree",
-        "1 AS trees",
-        *(f"nodes.{name} AS {name}" for name in ("feature", "threshold", "child", "value")),
-        f"transform(sequence(0, {feature_count - 1}), n -> coalesce(gains[n], 0D)) AS gain",
+    return reduce(DataFrame.union, parts).groupBy("tree").applyInArrow(pack, GROVE_SCHEMA)
+
+
+def _node_rows(saved: DataFrame, first_tree: int) -> DataFrame:
+    """What ``pack_tree`` needs of the node table of a saved MLlib forest."""
+    draws = "(impurityStats[0] + impurityStats[1])"
+    return saved.select("treeID", "nodeData.*").selectExpr(
+        f"treeID + {first_tree} AS tree",
+        "id",
+        "leftChild AS left",
+        "rightChild AS right",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), double('inf')) AS threshold",
+        f"coalesce(try_divide(impurityStats[1], {draws}), 0.5) AS value",
+        f"IF(leftChild < 0, 0, gain * {draws}) AS gain",
     )

@@ -2,7 +2,8 @@
 
 The targets are divided into cells. A query first searches its own cell, which bounds the distance
 to its last neighbour, and then every cell whose border lies within a fraction of that distance.
-Queries in crowded or ambiguous places thus search more, and no cell is skipped for its size.
+Queries in ambiguous places thus search more, and no cell is skipped for its size. The fraction is
+not fixed: it is the smallest that reaches the wanted recall on some queries searched exactly.
 """
 
 from math import ceil, isqrt
@@ -29,6 +30,8 @@ ship_with_tasks(groves, tasks)
 # The centres travel with every task, and the cell sizes are broadcast, so cells are limited.
 _MOST_CELLS = 2_048
 _POINTS_PER_BLOCK = 2_000
+_QUERIES_SEARCHED_EXACTLY = 500
+_FRACTION_STEPS = 20
 
 
 def _home_cell(centres: np.ndarray) -> Column:
@@ -39,14 +42,16 @@ def _home_cell(centres: np.ndarray) -> Column:
     return nearest_centre("point")
 
 
-def _cells_in_reach(centres: np.ndarray, reach: Column) -> Column:
+def _cells_in_reach(centres: np.ndarray, fraction: Column) -> Column:
+    """The cells within a fraction of a query's ``bound``; all of them if it has none."""
+
     @F.arrow_udf("array<int>")
     def cells_within(point: pa.Array, limit: pa.Array) -> pa.Array:
         near = border_distances(as_matrix(point), centres) <= np.asarray(limit)[:, None]
         offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32))
 
-    return cells_within("point", reach)
+    return cells_within("point", F.coalesce(F.col("bound") * fraction, F.lit(float("inf"))))
 
 
 def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
@@ -76,26 +81,41 @@ def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     return found.where("acct != match")
 
 
+def _best(found: DataFrame, count: int) -> DataFrame:
+    ranked = first_rows_per_group(found, ["acct"], ["distance", "match"], count, "match_rank")
+    return ranked.select("acct", "match", "match_rank", "distance")
+
+
+def _calibrated_fraction(
+    queries: DataFrame, targets: DataFrame, centres: np.ndarray, count: int, recall: float
+) -> float:
+    """The least fraction of the bound within which ``recall`` of some true neighbours are found."""
+    sample = materialize(queries.orderBy(F.xxhash64("acct")).limit(_QUERIES_SEARCHED_EXACTLY))
+    everywhere = sample.withColumn("cell", F.expr(f"explode(sequence(0, {len(centres) - 1}))"))
+    truth = _best(_search(everywhere, targets, count), count)
+    truth = truth.join(targets.selectExpr("acct AS match", "cell AS wanted"), "match")
+    tried = sample.withColumn("step", F.expr(f"explode(sequence(0, {_FRACTION_STEPS}))"))
+    tried = tried.withColumn("cells", _cells_in_reach(centres, F.col("step") / _FRACTION_STEPS))
+    found = F.expr("avg(int(array_contains(cells, wanted)))")
+    recalls = tried.join(truth, "acct").groupBy("step").agg(found).collect()
+    return min((step / _FRACTION_STEPS for step, share in recalls if share > recall), default=1.0)
+
+
 def nearest_accounts(
-    queries: DataFrame, targets: DataFrame, count: int = 5, thoroughness: float = 0.3
+    queries: DataFrame, targets: DataFrame, count: int = 5, recall: float = 0.95
 ) -> DataFrame:
     """``(acct, match, match_rank, distance)``: for each query, its ``count`` nearest other targets.
 
-    Both frames hold ``acct`` and ``point`` and are read more than once. ``thoroughness`` is the
-    fraction described above; at 1 the search is exact.
+    Both frames hold ``acct`` and ``point``. About ``recall`` of the matches are truly among the
+    nearest; at 1 the search is exact.
     """
     # Of many targets at one point, only the first few by name can ever be returned.
     targets = first_rows_per_group(targets, ["point"], ["acct"], count + 1, "copy")
     targets, size = materialize_counted(targets.select("acct", "point"))
     cells = min(_MOST_CELLS, isqrt(size), ceil(size / (10 * count)))
-
-    def best(found: DataFrame) -> DataFrame:
-        ranked = first_rows_per_group(found, ["acct"], ["distance", "match"], count, "match_rank")
-        return ranked.select("acct", "match", "match_rank", "distance")
-
     if cells < 2:
         queries, targets = (side.withColumn("cell", F.lit(0)) for side in (queries, targets))
-        return best(_search(queries, targets, count))
+        return _best(_search(materialize(queries), materialize(targets), count), count)
 
     model = fit_kmeans(targets, size, k=cells, seed=0, maxIter=5, initMode="random")
     centres = np.stack(model.clusterCenters())
@@ -103,13 +123,10 @@ def nearest_accounts(
         materialize(side.select("acct", "point", _home_cell(centres).alias("cell")))
         for side in (queries, targets)
     )
-    at_home = materialize(best(_search(queries, targets, count)))
-    bounds = at_home.where(F.col("match_rank") == count).select("acct", "distance")
-    reach = F.coalesce(F.col("distance") * thoroughness, F.lit(float("inf")))
-    visits = queries.join(bounds, "acct", "left").select(
-        "acct",
-        "point",
-        F.array_remove(_cells_in_reach(centres, reach), F.col("cell")).alias("cells"),
-    )
-    visits = materialize(visits).select("acct", "point", F.explode("cells").alias("cell"))
-    return best(at_home.drop("match_rank").unionByName(_search(visits, targets, count)))
+    at_home = materialize(_best(_search(queries, targets, count), count))
+    bounds = at_home.where(F.col("match_rank") == count).selectExpr("acct", "distance AS bound")
+    queries = queries.join(bounds, "acct", "left")
+    fraction = _calibrated_fraction(queries, targets, centres, count, recall)
+    others = F.array_remove(_cells_in_reach(centres, F.lit(fraction)), F.col("cell"))
+    visits = materialize(queries.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
+    return _best(at_home.drop("match_rank").union(_search(visits, targets, count)), count)

@@ -9,7 +9,12 @@ import pyarrow.compute as pc
 
 from ledgerlens.learning.groves import Grove, grow_forest, vote_changes, votes
 
-_NODE_ARRAYS = Grove._fields[1:]
+# Node arrays are stored as little-endian bytes, which Spark copies without visiting every node.
+_NODE_TYPES = {"feature": "<i4", "threshold": "<f4", "child": "<i4", "value": "<f4"}
+GROVE_SCHEMA = (
+    "bag int, first_tree int, trees int,"
+    " feature binary, threshold binary, child binary, value binary, gain array<double>"
+)
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -23,6 +28,23 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _grove_row(grove: Grove, bag: int, first_tree: int) -> pa.RecordBatch:
+    counters = {"bag": bag, "first_tree": first_tree, "trees": grove.trees}
+    nodes = {name: getattr(grove, name).astype(kind) for name, kind in _NODE_TYPES.items()}
+    return pa.record_batch(
+        {name: pa.array([value], pa.int32()) for name, value in counters.items()}
+        | {name: [values.tobytes()] for name, values in nodes.items()}
+        | {"gain": as_arrays(grove.gain[None])}
+    )
+
+
+def _groves(table: pa.Table) -> Iterator[tuple[int, Grove]]:
+    for batch in table.to_batches(max_chunksize=1):
+        for row in batch.to_pylist():
+            nodes = {name: np.frombuffer(row[name], kind) for name, kind in _NODE_TYPES.items()}
+            yield row["bag"], Grove(row["trees"], gain=np.array(row["gain"]), **nodes)
+
+
 def fit_team(rows: pa.Table, seed: int, **shape: int) -> Iterator[pa.RecordBatch]:
     """Grow a forest for every bag that the rows ``(label, acct, features, bags)`` name."""
     rows = rows.sort_by([("label", "descending"), ("acct", "ascending")]).combine_chunks()
@@ -32,18 +54,21 @@ def fit_team(rows: pa.Table, seed: int, **shape: int) -> Iterator[pa.RecordBatch
     for bag in np.unique(bags).tolist():
         own, first_tree = owners[bags == bag], 0
         for grove in grow_forest(points[own], labels[own], seed + bag, **shape):
-            counters = {"bag": bag, "first_tree": first_tree, "trees": grove.trees}
-            yield pa.record_batch(
-                {name: pa.array([value], pa.int32()) for name, value in counters.items()}
-                | {name: as_arrays(getattr(grove, name)[None]) for name in _NODE_ARRAYS}
-            )
+            yield _grove_row(grove, bag, first_tree)
             first_tree += grove.trees
 
 
-def _groves(table: pa.Table) -> Iterator[tuple[int, Grove]]:
-    for row in range(len(table)):
-        arrays = (np.asarray(table[name][row].values) for name in _NODE_ARRAYS)
-        yield table["bag"][row].as_py(), Grove(table["trees"][row].as_py(), *arrays)
+def pack_tree(nodes: pa.Table, bag: int, feature_count: int) -> pa.Table:
+    """The grove row of one tree, given as a row per node that names its ``left`` and ``right``."""
+    nodes = nodes.sort_by("id")
+    column = {name: np.asarray(nodes[name]) for name in nodes.column_names}
+    inner = np.flatnonzero(column["left"] >= 0)
+    order = np.append(0, np.stack([column["left"][inner], column["right"][inner]], axis=1))
+    column["child"] = order.argsort()
+    column["child"][inner] = 1 + 2 * np.arange(len(inner))
+    gain = np.bincount(column["feature"], column["gain"], feature_count)
+    grove = Grove(1, gain=gain, **{name: column[name][order] for name in _NODE_TYPES})
+    return pa.Table.from_batches([_grove_row(grove, bag, column["tree"][0])])
 
 
 def _per_account(accounts: pa.Table, groves: pa.Table, columns: dict[int, np.ndarray]) -> pa.Table:

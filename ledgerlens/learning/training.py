@@ -6,13 +6,11 @@ anywhere: each of those members is trained across the cluster. Both ways give th
 """
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +19,10 @@ from ledgerlens.learning.ensemble import Ensemble
 from ledgerlens.learning.groves import MOST_ROWS
 from ledgerlens.learning.large_bags import fit_large_bag
 from ledgerlens.learning.matrix import FeatureMatrix
-from ledgerlens.learning.tasks import fit_team
-from ledgerlens.session import task_values
+from ledgerlens.learning.tasks import GROVE_SCHEMA, fit_team
+from ledgerlens.session import CONCURRENT_JOBS, map_concurrently, task_values
 from ledgerlens.settings import ScoringSettings
 
-_GROVE_SCHEMA = (
-    "bag int, first_tree int, trees int, feature array<int>, threshold array<float>,"
-    " child array<int>, value array<float>, gain array<double>"
-)
-_CONCURRENT_LARGE_FITS = 4
 _MEMBERS_PER_CORE_AND_STEP = 15
 
 
@@ -56,7 +49,7 @@ class TrainingSet:
     def members_per_step(self) -> int:
         """How many members keep the cluster busy between two saves of a resumable run."""
         if not self._members_per_task:
-            return _CONCURRENT_LARGE_FITS
+            return CONCURRENT_JOBS
         return _MEMBERS_PER_CORE_AND_STEP * self._cores
 
     def train(self) -> Ensemble:
@@ -114,16 +107,14 @@ class TrainingSet:
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return fit_team(pa.Table.from_batches(batches), **options)
 
-        return needed.repartitionById(count, "team").groupBy("team").applyInArrow(fit, _GROVE_SCHEMA)
+        return needed.repartitionById(count, "team").groupBy("team").applyInArrow(fit, GROVE_SCHEMA)
 
     def _fit_across_tasks(self, rows: DataFrame, members: Sequence[int]) -> DataFrame:
-        @inheritable_thread_target(rows.sparkSession)
         def fit(bag: int) -> DataFrame:
             sample = rows.where(self.bags.trains_on(F.lit(bag)))
             return fit_large_bag(sample, bag, self._bag_rows, len(self.matrix.names), self.settings)
 
-        with ThreadPoolExecutor(_CONCURRENT_LARGE_FITS) as pool:
-            return reduce(DataFrame.unionByName, pool.map(fit, members))
+        return reduce(DataFrame.union, map_concurrently(rows.sparkSession, fit, members))
 
 
 def out_of_bag(member_scores: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.network.edges import counted_edges, degrees, with_ends
-from ledgerlens.operators.joins import HotKeys, lookup_join, mark_members, prefilter
+from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members, prefilter
 from ledgerlens.sources.storage import materialize
 
 
@@ -50,7 +50,8 @@ def short_cycles(ledger: DataFrame, listed: DataFrame, alerted: DataFrame) -> Da
     """
     edges = materialize(counted_edges(ledger))
     nodes = degrees(edges).where("outgoing > 0 AND incoming > 0")
-    nodes = mark_members(mark_members(nodes, "node", listed, "listed"), "node", alerted, "alerted")
+    for mark, accounts in (("listed", listed), ("alerted", alerted)):
+        nodes = mark_members(nodes, "node", accounts, mark, NO_HOT_KEYS)
     nodes = nodes.selectExpr("node", "outgoing + incoming AS degree", "listed", "alerted")
     ranked = materialize(with_ends(edges, materialize(nodes)))
     rises = F.expr("(src_degree, src) < (dst_degree AS src_degree, dst AS src)")

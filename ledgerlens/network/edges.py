@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import HotKeys, lookup_join, mark_members
+from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize
 
 
@@ -65,7 +65,7 @@ def final_groups(levels: list[DataFrame]) -> DataFrame:
 def summarise_groups(members: DataFrame, alerted: DataFrame, noun: str) -> DataFrame:
     """Per ``group`` of stored members: ``<noun>_id``, its least account, its size and its alerts."""
     return (
-        mark_members(members, "acct", alerted, "alerted")
+        mark_members(members, "acct", alerted, "alerted", NO_HOT_KEYS)
         .groupBy("group")
         .agg(
             F.min("acct").alias(f"{noun}_id"),

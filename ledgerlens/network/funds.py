@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import currency_or_unknown
 from ledgerlens.network.edges import between_accounts
-from ledgerlens.operators.joins import RepeatedLookup, lookup_join, mark_members
+from ledgerlens.operators.joins import NO_HOT_KEYS, RepeatedLookup, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize, materialize_measured
 
 _HOLDING = ["acct", "currency_type"]
@@ -110,4 +110,4 @@ def trace_funds(
         )
         .withColumn("retained", F.expr("greatest(received - passed_on, 0)"))
     )
-    return mark_members(materialize(traced), "acct", alerted, "alerted")
+    return mark_members(traced, "acct", alerted, "alerted", NO_HOT_KEYS)

@@ -52,13 +52,13 @@ def _reads_little(frame: DataFrame) -> bool:
 class HotKeys:
     """The most frequent rows of a frame of join keys, measured once and only if a join asks."""
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame | None) -> None:
         self._keys = keys
 
     @cached_property
     def negligible(self) -> bool:
         """Whether the keys come from so little data that they need not be measured."""
-        return _reads_little(self._keys)
+        return self._keys is None or _reads_little(self._keys)
 
     @cached_property
     def hashes(self) -> list[int]:
@@ -77,6 +77,10 @@ class HotKeys:
         return F.expr(f"IF({hot}, {shuffle_partitions(self._keys.sparkSession)}, 1)")
 
 
+# For rows that are known to have each key only once or a few times.
+NO_HOT_KEYS = HotKeys(None)
+
+
 def _dealt(rows: DataFrame, slices: Column) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.hash("*"), slices))
 

@@ -1,6 +1,7 @@
 """Positions and running totals over a whole table, without sorting it in one task."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
 
+_FEWEST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 50_000
+
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position in ``order``, from 1 and without gaps.
@@ -61,6 +65,15 @@ def running_totals(
     )
 
 
+def in_fixed_order(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
+    """``size`` rows in partitions and an order that follow from their unique ``key`` alone.
+
+    MLlib's random choices depend on a row's partition and position, so this makes them repeatable.
+    """
+    partitions = max(_FEWEST_PARTITIONS, ceil(size / _ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def first_rows(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1; no task hands on more than that."""
     first = rows.orderBy(*order).limit(count)

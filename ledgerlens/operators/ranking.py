@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import lookup_join, mark_members
+from ledgerlens.operators.joins import NO_HOT_KEYS, lookup_join, mark_members
 from ledgerlens.operators.ordering import (
     first_rows,
     first_rows_per_group,
@@ -153,7 +153,8 @@ def run_agreement(run_scores: DataFrame, top_n: int) -> DataFrame:
 
 def sweep_cutoffs(scores: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Precision, recall and F1 of labelling the top 1, 2, 3... against the confirmed accounts."""
-    marked = mark_members(scores.select("acct", "probability"), "acct", confirmed, "confirmed")
+    scores = scores.select("acct", "probability")
+    marked = mark_members(scores, "acct", confirmed, "confirmed", NO_HOT_KEYS)
     totals = {"top_n": F.lit(1), "hits": F.col("confirmed").cast("int")}
     return running_totals(marked, by_score(), totals).selectExpr(
         "top_n",

@@ -15,7 +15,7 @@ from ledgerlens.jobs.scoring import ScoringRun, score_with_saved
 from ledgerlens.learning import diagnostics
 from ledgerlens.learning.bags import draw_bags
 from ledgerlens.learning.clusters import cluster_points
-from ledgerlens.learning.evaluation import Backtest
+from ledgerlens.learning.evaluation import Backtest, size_sweep
 from ledgerlens.learning.matrix import matrix_from_ledger
 from ledgerlens.learning.training import TrainingSet, out_of_bag
 from ledgerlens.operators.audits import trainable_accounts
@@ -110,6 +110,14 @@ def out_of_bag_scores(
     return out_of_bag(member_probabilities(spark, data_dir, settings))
 
 
+def ensemble_size_sweep(
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+) -> DataFrame:
+    """How many members the ranking needs: what changes with a half, a quarter... of them."""
+    scores = member_probabilities(spark, data_dir, settings)
+    return size_sweep(scores, settings.members, settings.top_n)
+
+
 def feature_group_importances(
     spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
 ) -> DataFrame:

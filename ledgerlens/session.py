@@ -1,15 +1,18 @@
 """Spark sessions and the few session settings that the library consults."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from types import ModuleType
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_VALUES_SETTING = "spark.ledgerlens.taskValues"
 _DEFAULT_TASK_VALUES = 32_000_000
 
+CONCURRENT_JOBS = 4
+
 
 def build_session(
     app_name: str = "ledgerlens", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -37,6 +40,13 @@ def ship_with_tasks(*modules: ModuleType) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply a Spark action to each item, a few at a time, so that one's idle cores serve another."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in jobs]
+
+
 @contextmanager
 def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

@@ -157,6 +157,15 @@ def test_member_scores_agree_with_the_mean_the_bags_and_the_out_of_bag_scores(sp
             assert row[f"probability_{side}"] == mean
 
 
+def test_the_size_sweep_compares_the_first_members_with_all(spark, odd_dir):
+    members = scoring.member_probabilities(spark, odd_dir, SMALL).toPandas()
+    means = {n: members[members.bag < n].groupby("acct").probability.mean() for n in (1, 3, 6)}
+    tops = {n: set(own.nlargest(SMALL.top_n).index) for n, own in means.items()}
+    changes = {n: (own - means[6]).abs() for n, own in means.items()}
+    expected = [(n, len(tops[n] & tops[6]), own.mean(), own.max()) for n, own in changes.items()]
+    assert_same_rows(scoring.ensemble_size_sweep(spark, odd_dir, SMALL), expected)
+
+
 def test_importances_cover_every_feature_and_group(spark, tiny_dir):
     features = scoring.export_feature_importances(spark, tiny_dir, SMALL).collect()
     assert sorted(row.feature for row in features) == list(selected_features())
