@@ -17,9 +17,9 @@ _TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 _PADDED_DIGITS = tuple(f"0{digit}" for digit in range(10))
 
 
-def null_if_missing(text: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+def null_if_missing(text: Column) -> Column:
     """The text, or null where it only says that the value is missing."""
-    return F.when(~text.isin(*null_tokens), text)
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def is_number(text: Column) -> Column:

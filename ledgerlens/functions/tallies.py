@@ -75,9 +75,9 @@ class Tally:
 
     def _sums(self) -> dict[str, str]:
         return _SUMS | {
-            dimension.feature(value, "count"): f"count_if({dimension.column} = {value!r})"
-            for dimension in self.dimensions
-            for value in dimension.values
+            each.feature(value, "count"): f"count(1) FILTER (WHERE {each.column} = {value!r})"
+            for each in self.dimensions
+            for value in each.values
         }
 
     @property

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.lists import both_lists
-from ledgerlens.operators.relation_reports import relation_sizes
-from ledgerlens.operators.relations import expand_links, linked_legs, relation_links
+from ledgerlens.operators.relations import relation_links, view_rows
 from ledgerlens.schema import LIST_NAMES, LISTED_PAYEE
 from ledgerlens.sources.csv_files import export_csv
 from ledgerlens.sources.inputs import (
@@ -18,7 +17,7 @@ from ledgerlens.sources.inputs import (
     read_roster,
     view_export_name,
 )
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -43,21 +42,24 @@ def export_views(
 ) -> ViewExport:
     """Write ``acct_alert_view_export`` and ``acct_predict_view_export`` into ``output_dir``.
 
-    The ledger is reduced once for both lists, and all inputs are checked before anything is
+    The ledger is expanded once for both lists, and all inputs are checked before anything is
     written. A rerun replaces the earlier exports.
     """
     transfers = read_ledger(spark, ledger)
     lists = both_lists(read_alerts(spark, alerts), read_roster(spark, roster))
-    links = relation_links(transfers, lists, to_before)
-    legs = materialize(linked_legs(transfers, links))
-    rows = expand_links(links, legs)
-
-    sizes = relation_sizes(links, legs).groupBy("list_name").sum("rows_before", "rows_after")
-    export = ViewExport(rows, {}, {}, {})
-    for name, before, after in sizes.collect():
-        export.rows_before[name], export.rows_after[name] = before, after
-        logger.info("%s view: %d rows, %d without repeated transfers", name, before, after)
+    rows = view_rows(transfers, relation_links(transfers, lists, to_before), "copies")
+    sizes = {
+        name: F.expr(
+            f"struct(coalesce(sum(IF(list_name = '{name}', copies, 0)), 0),"
+            f" count_if(list_name = '{name}'))"
+        )
+        for name in LIST_NAMES
+    }
+    rows, sizes = materialize_measured(rows, **sizes)
+    export = ViewExport(rows.drop("copies"), {}, {}, {})
     for name in LIST_NAMES:
-        own = rows.where(F.col("list_name") == name).drop("list_name")
+        own = export.rows.where(F.col("list_name") == name).drop("list_name")
         export.folders[name] = export_csv(own, str(output_dir), view_export_name(name))
+        export.rows_before[name], export.rows_after[name] = sizes[name]
+        logger.info("%s view: %d rows, %d without repeated transfers", name, *sizes[name])
     return export

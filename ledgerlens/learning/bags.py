@@ -38,7 +38,8 @@ class Bags:
 
     def draws(self, bag: Column) -> Column:
         """Whether a bag drew the candidate in column ``acct``."""
-        cutoffs = F.from_json(F.lit(json.dumps(self.cutoffs)), "array<struct<lot long, acct string>>")
+        document = F.lit(json.dumps(self.cutoffs))
+        cutoffs = F.from_json(document, "array<struct<lot long, acct string>>")
         return _draw(self.seed, bag) <= cutoffs[bag]
 
     def trains_on(self, bag: Column) -> Column:
@@ -74,6 +75,7 @@ def draw_bags(accounts: DataFrame, members: int, seed: int) -> Bags:
     bands = draws.groupBy("bag", "band").count().withColumn("wanted", positives - ahead)
     last_bands = F.broadcast(bands.where("wanted BETWEEN 1 AND count"))
     place = F.row_number().over(Window.partitionBy("bag").orderBy("draw"))
-    last = draws.join(last_bands, ["bag", "band"]).withColumn("place", place).where("place = wanted")
-    cutoffs = tuple(row.draw.asDict() for row in sorted(last.select("bag", "draw").collect()))
+    placed = draws.join(last_bands, ["bag", "band"]).withColumn("place", place)
+    last = placed.where("place = wanted").select("bag", "draw")
+    cutoffs = tuple(row.draw.asDict() for row in sorted(last.collect()))
     return Bags(seed, positives, candidates, cutoffs)

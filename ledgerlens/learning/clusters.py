@@ -27,9 +27,9 @@ def _measured(assigned: DataFrame) -> DataFrame:
     )
     number = F.row_number().over(Window.orderBy(F.desc("size"), "cluster")) - 1
     squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
-    return assigned.join(F.broadcast(means.withColumn("cluster_id", number)), "cluster").selectExpr(
-        "point", "weight", "cluster_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
+    centred = assigned.join(F.broadcast(means.withColumn("cluster_id", number)), "cluster")
+    return centred.selectExpr("point", "weight", "cluster_id", distance)
 
 
 def cluster_points(rows: DataFrame, clusters: int = 8, seed: int = 42) -> DataFrame:
@@ -43,9 +43,8 @@ def cluster_points(rows: DataFrame, clusters: int = 8, seed: int = 42) -> DataFr
     wanted = min(clusters, size)
     assigned = points.withColumn("cluster", F.lit(0))
     if wanted > 1:
-        model = fit_kmeans(
-            points, size, k=wanted, seed=seed, maxIter=50, weightCol="weight", predictionCol="cluster"
-        )
+        model = fit_kmeans(points, size, k=wanted, seed=seed, maxIter=50, weightCol="weight")
+        model.setPredictionCol("cluster")
         assigned = model.transform(points.withColumn("features", array_to_vector("point")))
     while True:
         measured, found = materialize_measured(
@@ -56,4 +55,5 @@ def cluster_points(rows: DataFrame, clusters: int = 8, seed: int = 42) -> DataFr
         # k-means left a cluster empty, so the worst-fitting point founds one.
         outlier = measured.orderBy(F.desc("distance"), "point").head().point
         moved = F.when(F.col("point") == F.lit(outlier), found["clusters"])
-        assigned = measured.select("point", "weight", moved.otherwise(F.col("cluster_id")).alias("cluster"))
+        cluster = moved.otherwise(F.col("cluster_id")).alias("cluster")
+        assigned = measured.select("point", "weight", cluster)

@@ -25,8 +25,11 @@ from ledgerlens.sources.stored_table import StoredTable
 
 ship_with_tasks(groves, tasks)
 
+_Task = Callable[[pa.Table, pa.Table], pa.Table]
+
 _DESCRIPTION = "ensemble.json"
 _VALUES_PER_NODE = 4
+_VALUES_PER_VOTE = 7
 _MOST_SCORING_TASKS = 100_000
 
 
@@ -47,7 +50,7 @@ class Ensemble:
 
     def member_probabilities(self, matrix: FeatureMatrix) -> DataFrame:
         """``(bag, acct, probability)``: every member's class 1 probability for every account."""
-        votes = _unnested(self._apply(tasks.vote_block, matrix, self.settings.members))
+        votes = _unnested(self._apply(tasks.vote_block, matrix))
         probability = (F.sum("value") / self.settings.trees).alias("probability")
         return votes.groupBy(F.col("key").alias("bag"), "acct").agg(probability)
 
@@ -57,7 +60,7 @@ class Ensemble:
         The negatives in training are merely unlabelled, so this ranks accounts but is no
         calibrated chance of fraud.
         """
-        votes = self._apply(tasks.vote_block, matrix, self.settings.members)
+        votes = self._apply(tasks.vote_block, matrix)
         return votes.groupBy("acct").agg(
             F.expr("sum(aggregate(value, 0D, (a, b) -> a + b)) / sum(trees) AS probability"),
             F.expr(f"int(sum(trees) DIV {self.settings.trees}) AS members_averaged"),
@@ -69,8 +72,8 @@ class Ensemble:
         An account's contributions sum to its probability minus the trees' starting value, which
         balanced samples put near one half.
         """
-        width = len(self.names) + self.settings.trees
-        changes = _unnested(self._apply(tasks.explain_block, matrix, width))
+        workspace = 4 * len(self.names) + 10 * self.settings.trees
+        changes = _unnested(self._apply(tasks.explain_block, matrix, workspace))
         trees = self.settings.members * self.settings.trees
         sums = changes.groupBy("acct", "key").agg((F.sum("value") / trees).alias("contribution"))
         feature = F.lit(list(self.names))[F.col("key")].alias("feature")
@@ -134,22 +137,25 @@ class Ensemble:
             description["bag_rows"],
         )
 
-    def _apply(
-        self, task: Callable[[pa.Table, pa.Table], pa.Table], matrix: FeatureMatrix, width: int
-    ) -> DataFrame:
-        """Run ``task`` on every block and team; it holds ``width`` results per account."""
+    def _grid(self, accounts: int, workspace: int) -> tuple[int, int]:
+        """How many teams of trees and blocks of accounts keep tasks small and all cores busy."""
+        spark, members = self.groves.sparkSession, self.settings.members
+        trees, budget = members * self.settings.trees, task_values(spark)
+        teams = ceil(trees * most_nodes(self.bag_rows, self.settings) * _VALUES_PER_NODE / budget)
+        per_account = len(self.names) + workspace + _VALUES_PER_VOTE * (members // teams + 2)
+        blocks = max(1, ceil(accounts * per_account / budget))
+        per_wave = ceil(spark.sparkContext.defaultParallelism / blocks)
+        return min(trees, ceil(teams / per_wave) * per_wave), blocks
+
+    def _apply(self, task: _Task, matrix: FeatureMatrix, workspace: int = 0) -> DataFrame:
+        """Run ``task``, which needs ``workspace`` values per account, on every block and team."""
         if list(matrix.names) != list(self.names):
             differing = sorted(set(matrix.names) ^ set(self.names)) or ["their order"]
             raise InputError(
                 f"the features differ from those of the ensemble: {', '.join(differing)}"
             )
-        matrix, spark = matrix.stored(), self.groves.sparkSession
-        trees, budget = self.settings.members * self.settings.trees, task_values(spark)
-        blocks = max(1, ceil(matrix.size * (len(self.names) + 3 * width) / budget))
-        model_values = trees * most_nodes(self.bag_rows, self.settings) * _VALUES_PER_NODE
-        idle_cores = ceil(spark.sparkContext.defaultParallelism / blocks)
-        teams = min(trees, ceil(model_values / budget / idle_cores) * idle_cores)
-
+        matrix, trees = matrix.stored(), self.settings.members * self.settings.trees
+        teams, blocks = self._grid(matrix.size, workspace)
         block = f"pmod(xxhash64(acct), {blocks})"
         team = f"(bigint(bag) * {self.settings.trees} + first_tree) * {teams} DIV {trees}"
         accounts = matrix.rows.selectExpr(

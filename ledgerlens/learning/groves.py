@@ -131,7 +131,7 @@ def _grow_grove(
         if len(levels) > max_depth or not mixed.any():
             return Grove(trees, *map(np.concatenate, zip(*levels)), gains)
 
-        # Taking all left nodes before all right ones keeps each node's rows together without a sort.
+        # Taking all left nodes before all right ones keeps a node's rows together without a sort.
         # Rows of a parent that did not split point at the two extra entries.
         growing = _lefts_first(mixed, np.arange(len(mixed)) % 2 == 1)
         kept = _lefts_first(np.append(mixed, [False, False]).take(node), on_right)

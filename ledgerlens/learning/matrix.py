@@ -72,12 +72,12 @@ def assemble(
     flags are dropped, and an account without rows under a flag gets zeros there.
     """
     names = selected_features(settings.feature_groups)
-    values = ", ".join(f"nanvl(coalesce(double({name}), 0D), 0D)" for name in names)
+    values = f"transform(array({', '.join(names)}), value -> nanvl(coalesce(value, 0D), 0D))"
     rows = features.where(F.col("list_name").isin(*LIST_NAMES)).selectExpr(
         f"int(list_name = '{ALERT}') AS label",
         "acct",
         *(["flag"] if settings.by_flag else []),
-        f"array({values}) AS features",
+        f"{values} AS features",
     )
     if not settings.by_flag:
         return FeatureMatrix(rows, names)

@@ -89,16 +89,17 @@ def _best(found: DataFrame, count: int) -> DataFrame:
 def _calibrated_fraction(
     queries: DataFrame, targets: DataFrame, centres: np.ndarray, count: int, recall: float
 ) -> float:
-    """The least fraction of the bound within which ``recall`` of some true neighbours are found."""
+    """The least fraction of the bound that beats ``recall`` by two standard errors on a sample."""
     sample = materialize(queries.orderBy(F.xxhash64("acct")).limit(_QUERIES_SEARCHED_EXACTLY))
     everywhere = sample.withColumn("cell", F.expr(f"explode(sequence(0, {len(centres) - 1}))"))
     truth = _best(_search(everywhere, targets, count), count)
     truth = truth.join(targets.selectExpr("acct AS match", "cell AS wanted"), "match")
     tried = sample.withColumn("step", F.expr(f"explode(sequence(0, {_FRACTION_STEPS}))"))
     tried = tried.withColumn("cells", _cells_in_reach(centres, F.col("step") / _FRACTION_STEPS))
-    found = F.expr("avg(int(array_contains(cells, wanted)))")
-    recalls = tried.join(truth, "acct").groupBy("step").agg(found).collect()
-    return min((step / _FRACTION_STEPS for step, share in recalls if share > recall), default=1.0)
+    share = "avg(int(array_contains(cells, wanted)))"
+    assured = F.expr(f"{share} - 2 * sqrt({share} * (1 - {share}) * {count} / count(*))")
+    recalls = tried.join(truth, "acct").groupBy("step").agg(assured).collect()
+    return min((step / _FRACTION_STEPS for step, least in recalls if least > recall), default=1.0)
 
 
 def nearest_accounts(
@@ -106,8 +107,8 @@ def nearest_accounts(
 ) -> DataFrame:
     """``(acct, match, match_rank, distance)``: for each query, its ``count`` nearest other targets.
 
-    Both frames hold ``acct`` and ``point``. About ``recall`` of the matches are truly among the
-    nearest; at 1 the search is exact.
+    Both frames hold ``acct`` and ``point``. Very probably, at least ``recall`` of the matches are
+    truly among the nearest; at 1 the search is exact.
     """
     # Of many targets at one point, only the first few by name can ever be returned.
     targets = first_rows_per_group(targets, ["point"], ["acct"], count + 1, "copy")

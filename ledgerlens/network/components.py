@@ -15,7 +15,7 @@ from ledgerlens.network.edges import (
     with_ends,
 )
 from ledgerlens.network.spreading import spread
-from ledgerlens.operators.joins import HotKeys, lookup_join
+from ledgerlens.operators.joins import HotKeys, lookup_join, prefilter
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.storage import materialize, materialize_counted
 
@@ -30,7 +30,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     edges, levels = materialize(both_ways(edges).where("src != dst").distinct()), []
     while True:
         neighbour, itself = (
-            f"struct(xxhash64({len(levels)}, {end}) AS lot, {end} AS node)" for end in ("dst", "src")
+            f"struct(xxhash64({len(levels)}, {end}), {end} AS node)" for end in ("dst", "src")
         )
         leader = F.expr(f"least(min({neighbour}), {itself}).node")
         levels.append(materialize(edges.groupBy("src").agg(leader).toDF("node", "group")))
@@ -41,11 +41,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 def account_rings(ledger: DataFrame, accounts: DataFrame, alerted: DataFrame) -> DataFrame:
     """Each of the distinct ``accounts`` with the ring that payments among them tie it into."""
-    ties = payment_edges(ledger)
+    among = prefilter(prefilter(ledger, accounts.toDF("from_acct")), accounts.toDF("to_acct"))
+    ties = payment_edges(among)
     for end, column in (("src", "from_acct"), ("dst", "to_acct")):
-        ties = lookup_join(ties, accounts.toDF(end), end, "left_semi", HotKeys(ledger.select(column)))
+        hubs = HotKeys(ledger.select(column))
+        ties = lookup_join(ties, accounts.toDF(end), end, "left_semi", hubs)
     tied = connected_groups(ties).toDF("acct", "group")
-    members = accounts.join(tied, "acct", "left").selectExpr("acct", "coalesce(group, acct) AS group")
+    members = accounts.join(tied, "acct", "left").withColumn("group", F.coalesce("group", "acct"))
     return describe_members(members, alerted, "ring")
 
 
@@ -75,7 +77,8 @@ def strongly_connected_groups(edges: DataFrame) -> DataFrame:
     cheap search. In each later pass, every remaining node is a pivot.
     """
     busiest_first = [F.expr("-floor(log2(least(outgoing, incoming)))"), F.xxhash64("node"), "node"]
-    numbers = materialize(number_rows(_passing_nodes(edges), busiest_first, "id").select("node", "id"))
+    numbers = number_rows(_passing_nodes(edges), busiest_first, "id")
+    numbers = materialize(numbers.select("node", "id"))
     edges = materialize(renamed(edges, numbers))
     pivots, groups = numbers.where("id = 1").selectExpr("id AS node"), []
     while True:

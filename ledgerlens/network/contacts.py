@@ -15,9 +15,8 @@ def exposure(ledger: DataFrame, accounts: DataFrame, alerted: DataFrame) -> Data
     contact settles that, so the contacts of a hub are never paired with each other.
     """
     edges = materialize(counted_edges(ledger))
-    ends = edges.selectExpr(
-        "stack(2, src, dst, transfers, 0L, dst, src, 0L, transfers) AS (acct, contact, sent, received)"
-    )
+    both_ends = "stack(2, src, dst, transfers, 0L, dst, src, 0L, transfers)"
+    ends = edges.selectExpr(f"{both_ends} AS (acct, contact, sent, received)")
     hubs = HotKeys(ends.select("acct"))
     of_alerted = lookup_join(ends, alerted, "acct", "left_semi", hubs)
     alerts_near = of_alerted.groupBy("contact").agg(F.count_distinct("acct").alias("alerts_near"))

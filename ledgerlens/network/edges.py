@@ -63,7 +63,7 @@ def final_groups(levels: list[DataFrame]) -> DataFrame:
 
 
 def summarise_groups(members: DataFrame, alerted: DataFrame, noun: str) -> DataFrame:
-    """Per ``group`` of stored members: ``<noun>_id``, its least account, its size and its alerts."""
+    """Per ``group``: its least account as ``<noun>_id``, its size and its number of alerts."""
     return (
         mark_members(members, "acct", alerted, "alerted", NO_HOT_KEYS)
         .groupBy("group")

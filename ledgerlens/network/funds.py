@@ -2,7 +2,7 @@
 
 An account's balance in a currency is estimated day by day from its own transfers, with a day's
 receipts counted before its payments. Payments that take some share of the balance take the same
-share of the traced money in it, and divide that by their amounts. Traced money therefore never moves
+share of the traced money in it, and divide that by their amounts. Traced money thus never moves
 back in time, never exceeds a payment, and is never lost. Currencies are traced separately.
 """
 
@@ -75,9 +75,9 @@ def trace_funds(
     """Per downstream account and currency: traced money ``received``, ``passed_on``, ``retained``.
 
     All payments of alerted accounts are traced, so money that returns to one ends there. The trace
-    stops once less than ``tolerance`` of the money still moves; ``max_hops`` ends money that circles
-    within one day. What arrives last counts as retained, so in each currency ``retained`` sums to
-    what the alerted accounts paid out.
+    stops once less than ``tolerance`` of the money still moves; ``max_hops`` ends money that
+    circles within one day. What arrives last counts as retained, so in each currency ``retained``
+    sums to what the alerted accounts paid out.
     """
     flows = materialize(_daily_flows(ledger))
     calendars = _calendars(flows).where("exists(days, day -> day.paid > 0)")

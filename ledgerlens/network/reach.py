@@ -13,8 +13,8 @@ _FEWEST_HOPS = Rule(
     shortcut={"hops": "first.hops + hops"},
 )
 
-# A value is 2 * day for money paid by an alerted account itself and 2 * day + 1 for money passed on,
-# so the least value is the earliest day, and on that day a direct payment wins.
+# A value is 2 * day for money paid by an alerted account itself and 2 * day + 1 for money passed
+# on, so the least value is the earliest day, and on that day a direct payment wins.
 _ORIGIN = -(1 << 40)
 _EARLIEST_DAY = Rule(
     offer=f"IF(value <= 2L * departs + 1, 2L * arrives + int(relayed OR value > {_ORIGIN}), NULL)",
@@ -54,8 +54,8 @@ def propagate_risk(
 ) -> DataFrame:
     """``(acct, alerted, risk)``: PageRank that restarts at the alerted accounts; sums to 1.
 
-    In each step an account passes ``damping`` of its risk to its payees, in proportion to the number
-    of transfers to each. All the rest returns to the alerted accounts in equal parts.
+    In each step an account passes ``damping`` of its risk to its payees, in proportion to the
+    number of transfers to each. All the rest returns to the alerted accounts in equal parts.
     """
     alerted, alert_count = materialize_counted(alerted)
     if not alert_count:

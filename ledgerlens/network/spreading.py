@@ -20,7 +20,7 @@ class Rule:
     """How a value travels, in SQL.
 
     Attributes:
-        offer: what an edge offers its ``dst``, given the ``value`` of its ``src``; null for nothing.
+        offer: what an edge offers its ``dst`` given the ``value`` of its ``src``, or null.
         shortcut: each further edge column of one edge that stands for two in a row. The columns of
             the first edge are in the struct ``first``, and those of the second are plain.
         passable: whether anything can travel along both of those edges.

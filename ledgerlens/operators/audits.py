@@ -76,7 +76,8 @@ def audit_values(ledger: DataFrame) -> DataFrame:
 
     verdicts = (part for name in TRANSFER_COLUMNS for part in verdict(name))
     stacked = F.stack(F.lit(len(TRANSFER_COLUMNS)), *verdicts)
-    cells = count_copies(ledger).select(stacked.alias("column_name", "missing", "unknown"), "copies")
+    cell = stacked.alias("column_name", "missing", "unknown")
+    cells = count_copies(ledger).select(cell, "copies")
     values = cells.groupBy("column_name", "missing", "unknown").agg(
         F.count("*").alias("transfers"), F.sum("copies").alias("copies")
     )

@@ -68,9 +68,8 @@ def heavy_accounts(ledger: DataFrame, share: float = 0.001) -> DataFrame:
     spark, sides = ledger.sparkSession, ("payer", "payee")
     ends = ledger.selectExpr("from_acct AS payer", "to_acct AS payee")
     found = zip(sides, ends.stat.freqItems(list(sides), share / 2).head())
-    suspects = literal_table(
-        spark, ((side, acct) for side, accounts in found for acct in accounts), "side string, acct string"
-    )
+    named = ((side, account) for side, accounts in found for account in accounts)
+    suspects = literal_table(spark, named, "side string, acct string")
     total = ledger.count()
     counts = (
         ends.unpivot([], list(sides), "side", "acct")
@@ -101,7 +100,7 @@ def amount_quantiles(
     return ranked.groupBy(*by).agg(
         F.sum("weight").alias("amount_count"),
         *(
-            F.expr(f"min(amount) FILTER (WHERE reached >= {quantile} * reached_overall)").alias(name)
-            for name, quantile in quantiles.items()
+            F.expr(f"min(amount) FILTER (WHERE reached >= {share} * reached_overall)").alias(name)
+            for name, share in quantiles.items()
         ),
     )

@@ -8,6 +8,7 @@ therefore broadcast a side whose size has been checked, and otherwise spread hot
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,40 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _CELL_OUTPUT_FACTOR = 40
 _LONGEST_SEQUENCE = 10_000
 
+# A Bloom filter gets one 64-bit word for about every eight keys, up to this many words.
+_MOST_FILTER_WORDS = 1 << 22
+_KEY_BYTES_PER_FILTER_WORD = 128
+
+
+def _sql_conf(spark: SparkSession) -> Any:
+    """The session's SQL settings, with sizes such as ``10MB`` already parsed."""
+    return spark._jsparkSession.sessionState().conf()
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_conf(spark).autoBroadcastJoinThreshold()
 
 
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size statistics put a frame within the session's broadcast threshold."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(frame.sparkSession)
+    return _estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
+def across_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are costly to process, dealt out by ``key`` if their scan leaves cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) > cores * _sql_conf(spark).filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(cores, key)
 
 
 def _reads_little(frame: DataFrame) -> bool:
@@ -181,14 +203,31 @@ def fanout_join(
     return left_cells.join(right_cells, [*keys, *cell]).drop(*cell)
 
 
+def can_prefilter(wanted: DataFrame) -> bool:
+    """Whether some keys are few enough for ``prefilter`` to have any effect."""
+    limit = _broadcast_limit(wanted.sparkSession)
+    most_bytes = max(limit, 4 * _MOST_FILTER_WORDS * _KEY_BYTES_PER_FILTER_WORD)
+    return limit >= 0 and _estimated_bytes(wanted) <= most_bytes
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip, before any shuffle, rows whose key is not in ``wanted``, if that can be broadcast.
+    """Skip, before any shuffle, rows whose key is not in ``wanted``, as far as that is cheap.
 
-    Otherwise all rows pass, so this is only for rows that a later join would drop anyway.
+    Few keys are broadcast. Up to about a hundred million are condensed into a Bloom filter of
+    bounded size, which lets some other rows through. Beyond that all rows pass. So this is only for
+    rows that a later join would drop anyway.
     """
-    if not fits_broadcast(wanted):
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if not can_prefilter(wanted):
         return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    words = min(_MOST_FILTER_WORDS, _estimated_bytes(wanted) // _KEY_BYTES_PER_FILTER_WORD + 1)
+    key = f"xxhash64({', '.join(wanted.columns)})"
+    word = F.expr(f"pmod(shiftright({key}, 18), {words}) AS filter_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in (0, 6, 12))
+    bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word")
+    return probed.where(f"({bits}) & ~filter_bits = 0").drop(*bloom.columns)
 
 
 def mark_members(
@@ -208,7 +247,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def possible_matches(seen: DataFrame, rows: DataFrame) -> DataFrame:
-    """``seen`` in the columns of ``rows``, thinned out to its likely matches if ``rows`` are few."""
+    """``seen`` in the columns of ``rows``, thinned out to likely matches if ``rows`` are few."""
     fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
     matches = prefilter(seen.select(*rows.columns, fingerprint), rows.select(fingerprint))
     return matches.drop("fingerprint")

@@ -111,7 +111,7 @@ def label_distribution(run_scores: DataFrame, run_log: DataFrame) -> DataFrame:
 
 
 def _run_pairs(scores: DataFrame) -> DataFrame:
-    """``(run_a, run_b, a, b)`` for each two runs that scored an account: one array entry per run."""
+    """``(run_a, run_b, a, b)`` for each two of the few runs that scored an account."""
     entries = F.sort_array(F.collect_list(F.struct("run_timestamp", "probability")))
     firsts = scores.groupBy("acct").agg(entries.alias("runs"))
     firsts = firsts.select("runs", F.posexplode("runs").alias("n", "one"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.tallies import Tally
-from ledgerlens.operators.joins import HotKeys, fits_broadcast, lookup_join, mark_members, prefilter
+from ledgerlens.operators.joins import HotKeys, can_prefilter, lookup_join, mark_members, prefilter
 from ledgerlens.operators.lists import listed_accounts
 from ledgerlens.operators.ordering import first_rows_per_group
 from ledgerlens.operators.relations import (
@@ -26,21 +26,21 @@ from ledgerlens.sources.storage import materialize
 def listed_transfers(ledger: DataFrame, lists: DataFrame) -> DataFrame:
     """Per list, each distinct transfer whose payer or payee is on it, and which of the two is."""
     seeds, rows = listed_accounts(lists), ledger.select(*TRANSFER_COLUMNS)
-    # Small lists filter the scan before anything is shuffled. With large ones, copies go first.
-    filter_first = fits_broadcast(memberships(seeds, "acct", "lists"))
-    if not filter_first:
-        rows = rows.distinct()
+    wanted = lists.selectExpr("acct AS via")
+    if can_prefilter(wanted):
+        rows = prefilter(legs(rows, "*"), wanted).drop(*LEG_KEY)
+    rows = rows.distinct()
     for end, name in (("from_acct", "payer_lists"), ("to_acct", "payee_lists")):
-        rows = lookup_join(rows, memberships(seeds, end, name), end, "left", HotKeys(ledger.select(end)))
+        hubs = HotKeys(ledger.select(end))
+        rows = lookup_join(rows, memberships(seeds, end, name), end, "left", hubs)
         rows = rows.withColumn(name, F.coalesce(name, F.array()))
     per_list = rows.withColumn("list_name", F.explode(F.array_union("payer_lists", "payee_lists")))
-    marked = per_list.selectExpr(
+    return per_list.selectExpr(
         "list_name",
         "array_contains(payer_lists, list_name) AS payer_listed",
         "array_contains(payee_lists, list_name) AS payee_listed",
         *TRANSFER_COLUMNS,
     )
-    return marked.distinct() if filter_first else marked
 
 
 def payee_pairs(ledger: DataFrame, lists: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def case_files(
             F.count_if(F.col("side") == RECEIVED).alias("received"),
         )
     )
-    dealings = lookup_join(dealings, wanted, "via", "left_semi", HotKeys(legs(ledger).select("via")))
+    hubs = HotKeys(legs(ledger).select("via"))
+    dealings = lookup_join(dealings, wanted, "via", "left_semi", hubs)
     dealings = materialize(dealings.withColumnRenamed("via", "acct"))
     contact = F.when(F.col("alerted") & (F.col("other") != F.col("acct")), F.col("other"))
     traffic = (
@@ -157,7 +158,9 @@ def case_files(
         .join(payees, "acct", "left")
         .selectExpr(
             *cases.columns,
-            *(f"coalesce({name}, 0) AS {name}" for name in ("sent_count", "received_count")),
-            *(f"coalesce({name}, array()) AS {name}" for name in ("main_payees", "alerted_contacts")),
+            "coalesce(sent_count, 0) AS sent_count",
+            "coalesce(received_count, 0) AS received_count",
+            "coalesce(main_payees, array()) AS main_payees",
+            "coalesce(alerted_contacts, array()) AS alerted_contacts",
         )
     )

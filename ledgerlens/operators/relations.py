@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.tallies import Tally, quoted
 from ledgerlens.operators.joins import (
     HotKeys,
+    can_prefilter,
     fanout_join,
-    fits_broadcast,
     lookup_join,
     prefilter,
     repeat_rows,
@@ -63,9 +63,7 @@ def _counterparties(ledger: DataFrame, seeds: DataFrame, own: str, other: str) -
     return lookup_join(pairs, seeds, "acct", hot=HotKeys(ledger.select(own)))
 
 
-def as_links(
-    rows: DataFrame, via: str, flags: str, keep: Sequence[str] = tuple(SEED_COLUMNS)
-) -> DataFrame:
+def _as_links(rows: DataFrame, keep: Sequence[str], via: str, flags: str) -> DataFrame:
     """One link to the account in column ``via`` for each flag in the SQL array ``flags``."""
     side = f"IF(flag IN ('FROM', 'FROM_NEXT'), '{PAID}', '{RECEIVED}') AS side"
     flagged = rows.selectExpr(*keep, f"explode({flags}) AS flag", f"{via} AS via")
@@ -73,8 +71,14 @@ def as_links(
 
 
 def own_links(seeds: DataFrame) -> DataFrame:
-    """The ``FROM`` and ``TO`` links of ``listed_accounts``, which no transfer has to establish."""
-    return as_links(seeds, "acct", "array('FROM', 'TO')")
+    """The ``FROM`` and ``TO`` links of some accounts, which no transfer has to establish."""
+    return _as_links(seeds, seeds.columns, "acct", "array('FROM', 'TO')")
+
+
+def payee_links(payees: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A ``FROM_NEXT`` link to each payee ``via``, and a ``TO_BEFORE`` link if ``payee_listed``."""
+    flags = "IF(payee_listed, array('FROM_NEXT', 'TO_BEFORE'), array('FROM_NEXT'))"
+    return _as_links(payees, keep, "via", flags)
 
 
 def neighbour_links(
@@ -86,11 +90,10 @@ def neighbour_links(
     payees = _counterparties(ledger, seeds, "from_acct", "to_acct")
     if to_before == LISTED_PAYEE:
         payees = with_payee_listed(payees, "via", seeds, HotKeys(ledger.select("to_acct")))
-        flags = "IF(payee_listed, array('FROM_NEXT', 'TO_BEFORE'), array('FROM_NEXT'))"
-        return as_links(payees, "via", flags)
+        return payee_links(payees, seeds.columns)
     payers = _counterparties(ledger, seeds, "to_acct", "from_acct")
-    return as_links(payees, "via", "array('FROM_NEXT')").unionByName(
-        as_links(payers, "via", "array('TO_BEFORE')")
+    return _as_links(payees, seeds.columns, "via", "array('FROM_NEXT')").unionByName(
+        _as_links(payers, seeds.columns, "via", "array('TO_BEFORE')")
     )
 
 
@@ -133,9 +136,8 @@ def linked_legs(ledger: DataFrame, links: DataFrame) -> DataFrame:
     others = [name for name in ledger.columns if name.lower() not in DETAIL_COLUMNS]
     identity = [F.col(quoted(name)).alias(f"identity_{n}") for n, name in enumerate(others)]
     wanted = links.select(*LEG_KEY)
-    if fits_broadcast(wanted):
-        rows = legs(ledger, *DETAIL_COLUMNS, *identity)
-        rows = rows.join(F.broadcast(wanted), LEG_KEY, "left_semi")
+    if can_prefilter(wanted):
+        rows = prefilter(legs(ledger, *DETAIL_COLUMNS, *identity), wanted)
         return count_copies(rows).select(*LEG_KEY, *DETAIL_COLUMNS, "copies")
     transfers = count_copies(ledger.select("from_acct", "to_acct", *DETAIL_COLUMNS, *identity))
     return legs(transfers, *DETAIL_COLUMNS, "copies")
@@ -146,21 +148,15 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
-def expand_links(
-    links: DataFrame, transfer_legs: DataFrame, leg_keys: DataFrame | None = None
-) -> DataFrame:
-    """View rows for some links and legs; a link counts once per listing of its account.
+def view_rows(ledger: DataFrame, links: DataFrame, *also: str) -> DataFrame:
+    """The view rows that links draw from a ledger, once per listing of each link's account.
 
-    ``leg_keys`` is a cheaper frame than ``transfer_legs`` on which to find the hubs.
+    ``also`` names further columns of the links or legs to keep.
     """
     repeated = materialize(repeat_rows(links, "listings"))
-    rows = fanout_join(repeated, transfer_legs, LEG_KEY, leg_keys)
-    return rows.select("list_name", *(F.col(name).alias(name.upper()) for name in VIEW_COLUMNS))
-
-
-def view_rows(ledger: DataFrame, links: DataFrame) -> DataFrame:
-    """The view rows that some links draw from a ledger."""
-    return expand_links(links, linked_legs(ledger, links), legs(ledger))
+    rows = fanout_join(repeated, linked_legs(ledger, links), LEG_KEY, right_keys=legs(ledger))
+    columns = (F.col(name).alias(name.upper()) for name in VIEW_COLUMNS)
+    return rows.select("list_name", *columns, *also)
 
 
 def relation_view(ledger: DataFrame, lists: DataFrame, to_before: str = LISTED_PAYEE) -> DataFrame:

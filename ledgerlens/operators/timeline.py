@@ -9,9 +9,10 @@ from ledgerlens.operators.joins import HotKeys, lookup_join, prefilter
 from ledgerlens.operators.lists import listed_accounts
 from ledgerlens.operators.relations import (
     LEG_KEY,
-    as_links,
     linked_legs,
     merge_over_links,
+    own_links,
+    payee_links,
     relation_links,
 )
 from ledgerlens.schema import require_columns
@@ -61,9 +62,9 @@ def stats_until_alert(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
         "left",
         HotKeys(ledger.select("to_acct")),
     )
-    flags = "IF(payee_cutoff_day <= cutoff_day, array('FROM_NEXT', 'TO_BEFORE'), array('FROM_NEXT'))"
-    own = as_links(cutoffs, "acct", "array('FROM', 'TO')", cutoffs.columns)
-    links = materialize(own.unionByName(as_links(payees, "via", flags, cutoffs.columns)))
+    payees = payees.withColumn("payee_listed", F.expr("payee_cutoff_day <= cutoff_day"))
+    links = own_links(cutoffs).unionByName(payee_links(payees, cutoffs.columns))
+    links = materialize(links)
 
     tally, key = Tally(), ["acct", "flag", "cutoff_day"]
     days = linked_legs(dated, links).groupBy(*LEG_KEY, "txn_date").agg(*tally.of_rows())
@@ -122,10 +123,11 @@ def _payments_around(payments: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def onward_timing(ledger: DataFrame, lists: DataFrame) -> DataFrame:
-    """For each listed account and payee, how the payee's payments lie around the first one to it."""
+    """Per listed account and payee, how the payee's payments lie around the first one to it."""
     seeds = listed_accounts(lists).drop("listings")
     timed = ledger.withColumn("moment", moment(F.col("txn_date"), F.col("txn_time")))
-    paid = timed.selectExpr("from_acct AS acct", "to_acct AS payee", "moment").where("acct != payee")
+    paid = timed.where("from_acct != to_acct")
+    paid = paid.selectExpr("from_acct AS acct", "to_acct AS payee", "moment")
     firsts = prefilter(paid, seeds.select("acct")).groupBy("acct", "payee")
     firsts = firsts.agg(F.min("moment").alias("first_paid")).dropna()
     pairs = materialize(lookup_join(firsts, seeds, "acct", hot=HotKeys(ledger.select("from_acct"))))

@@ -10,7 +10,7 @@ from ledgerlens.schema import TRANSFER_COLUMNS
 
 
 def check_training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats, overlap and idle accounts of both lists, and whether balanced samples can be drawn."""
+    """Repeats, overlap and idle accounts of both lists, and whether samples can be balanced."""
     bank = Bank(spark, data_dir)
     return audits.check_lists(bank.ledger, bank.lists)
 
@@ -31,7 +31,7 @@ figures AS (
     FROM (VALUES ('alert'), ('predict')) names(list_name) LEFT JOIN marked USING (list_name)
     GROUP BY list_name)
 SELECT *, (SELECT with_transfers FROM figures WHERE list_name = 'alert')
-          BETWEEN 1 AND (SELECT with_transfers FROM figures WHERE list_name = 'predict') AS trainable
+    BETWEEN 1 AND (SELECT with_transfers FROM figures WHERE list_name = 'predict') AS trainable
 FROM figures
 """
 
@@ -80,7 +80,8 @@ usual AS (
     SELECT dimension, category, count(*) / (SELECT count(*) FROM dated) AS usual_share
     FROM cells GROUP BY dimension, category),
 counts AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL)
-SELECT week_no, dimension, txn_count, sum(abs(coalesce(n, 0) / txn_count - usual_share)) / 2 AS drift
+SELECT week_no, dimension, txn_count,
+       sum(abs(coalesce(n, 0) / txn_count - usual_share)) / 2 AS drift
 FROM weeks JOIN usual USING (dimension) LEFT JOIN counts USING (week_no, dimension, category)
 GROUP BY week_no, dimension, txn_count
 """

@@ -22,8 +22,8 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per list, relation and currency."""
-    bank = Bank(spark, data_dir)
-    return estimates.amount_quantiles(bank.ledger, bank.lists, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    bank, quantiles = Bank(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return estimates.amount_quantiles(bank.ledger, bank.lists, quantiles)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,19 @@ from ledgerlens.sources.inputs import parse_and_report
 def ingest_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transfer files into a typed table, setting aside any file with a defect."""
     bank = Bank(spark, data_dir)
-    return FileIntake(spark, bank.output_dir("ledger"), LEDGER_FILE).load(bank.table("ledger_files"))
+    intake = FileIntake(spark, bank.output_dir("ledger"), LEDGER_FILE)
+    return intake.load(bank.table("ledger_files"))
 
 
 def ingest_view_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load view files in UTF-8 or Big5 into a typed table, reading their numbers leniently."""
     bank = Bank(spark, data_dir)
-    return FileIntake(spark, bank.output_dir("views"), VIEW_FILE).load(bank.table("view_files"))
+    intake = FileIntake(spark, bank.output_dir("views"), VIEW_FILE)
+    return intake.load(bank.table("view_files"))
 
 
 def ingest_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read roster files whatever their encoding and key header, keeping the order of their lines."""
+    """Read roster files whatever their encoding and key header, keeping their lines in order."""
     return roster_lines(parse_and_report(Bank(spark, data_dir).table("roster_files"), ROSTER_FILE))
 
 

@@ -113,7 +113,8 @@ def seed_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEED_ORDINALS_SQL = f"""
 WITH {sql.LISTS}
-SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY acct NULLS LAST) AS group_p, acct
+SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY acct NULLS LAST) AS group_p,
+       acct
 FROM lists
 """
 
@@ -178,7 +179,7 @@ weeks AS (
 SELECT w.*, coalesce(p.txn_count, 0) AS previous_count,
        w.txn_count / sum(w.txn_count) OVER (PARTITION BY w.list_name, w.acct, w.flag) AS week_share
 FROM weeks w LEFT JOIN weeks p
-    ON p.list_name = w.list_name AND p.acct = w.acct AND p.flag = w.flag AND p.week_no = w.week_no - 1
+    ON (p.list_name, p.acct, p.flag, p.week_no) = (w.list_name, w.acct, w.flag, w.week_no - 1)
 """
 
 
@@ -197,7 +198,8 @@ payees AS (
 related AS (
     SELECT acct, 'FROM' AS flag, cutoff_day, t.* FROM cutoffs JOIN transfers t ON from_acct = acct
     UNION ALL SELECT acct, 'TO', cutoff_day, t.* FROM cutoffs JOIN transfers t ON to_acct = acct
-    UNION ALL SELECT acct, 'FROM_NEXT', cutoff_day, t.* FROM payees JOIN transfers t ON from_acct = payee
+    UNION ALL SELECT acct, 'FROM_NEXT', cutoff_day, t.*
+    FROM payees JOIN transfers t ON from_acct = payee
     UNION ALL SELECT p.acct, 'TO_BEFORE', p.cutoff_day, t.*
     FROM payees p JOIN transfers t ON to_acct = payee
     JOIN cutoffs c ON c.acct = payee AND c.cutoff_day <= p.cutoff_day)

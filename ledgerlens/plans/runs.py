@@ -19,7 +19,8 @@ _SCORES = "run_scores"
 _VALID = """valid AS (
     SELECT DISTINCT * FROM run_scores WHERE acct IS NOT NULL AND probability BETWEEN 0 AND 1),
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY run_timestamp ORDER BY probability DESC, acct) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY run_timestamp ORDER BY probability DESC, acct) AS place
     FROM valid)"""
 
 
@@ -87,7 +88,8 @@ WITH lines AS ({EXPORT_BLENDED_SUBMISSION_SQL})
 SELECT * FROM (
     SELECT 'head' AS preview, roster_position::INT AS preview_rank, * FROM lines
     UNION ALL
-    SELECT 'top', row_number() OVER (ORDER BY probability DESC, acct NULLS LAST, roster_position)::INT, *
+    SELECT 'top',
+           row_number() OVER (ORDER BY probability DESC, acct NULLS LAST, roster_position)::INT, *
     FROM lines)
 WHERE preview_rank <= 5
 """

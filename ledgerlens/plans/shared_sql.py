@@ -15,7 +15,7 @@ VALID_TIME = r"""(
     AND try_cast(split_part(txn_time, ':', 2) AS INT) <= 59
     AND try_cast(split_part(txn_time, ':', 3) AS INT) <= 59)"""
 HOUR = f"CASE WHEN {VALID_TIME} THEN try_cast(split_part(txn_time, ':', 1) AS INT) ELSE -1 END"
-CHANNEL = "CASE WHEN regexp_full_match(channel_type, '0[0-9]') THEN channel_type[2] ELSE channel_type END"
+CHANNEL = "if(regexp_full_match(channel_type, '0[0-9]'), channel_type[2], channel_type)"
 AMOUNT = "CASE WHEN NOT isnan(txn_amt) THEN txn_amt END"
 WEEK = "(floor((txn_date - 1) / 7) + 1)::INT"
 
@@ -77,7 +77,7 @@ def view_of(transfers: str = "transfers", lists: str = "lists", upstream: bool =
 def cleaned(rows: str, textual: bool = False) -> str:
     """A statement for view rows as typed model input."""
     numbers = "".join(
-        f", CASE WHEN regexp_full_match({name}, {NUMBER}) THEN try_cast({name} AS DOUBLE) END AS {name}"
+        f", if(regexp_full_match({name}, {NUMBER}), try_cast({name} AS DOUBLE), NULL) AS {name}"
         for name in ("txn_amt", "txn_date")
     )
     return f"""SELECT * RENAME (txn_time AS txn_hour) FROM (SELECT * REPLACE (

@@ -41,7 +41,7 @@ def ship_with_tasks(*modules: ModuleType) -> None:
 
 
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply a Spark action to each item, a few at a time, so that one's idle cores serve another."""
+    """Apply a Spark action to each item, a few at a time, so that they share idle cores."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]

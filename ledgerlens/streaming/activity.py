@@ -1,4 +1,4 @@
-"""Monitors of the feed itself: account statistics, hourly volumes, quick forwards and alert hits."""
+"""Monitors of the feed itself: account statistics, hourly volume, quick forwards, alert hits."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class HourlyChannelVolume(_RunningAggregate):
         self.grace_days = grace_days
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        timed = feed.where(F.col("txn_date").isNotNull() & cleaning.is_time_of_day(F.col("txn_time")))
+        timed = feed.dropna(subset=["txn_date"]).where(cleaning.is_time_of_day(F.col("txn_time")))
         # A transfer is counted once as such, and once more if any of its deliveries was in time.
         # The late ones are the difference, whichever delivery is seen first.
         in_time = f"bigint(delivery_day) - txn_date <= {self.grace_days}"
@@ -68,7 +68,7 @@ class HourlyChannelVolume(_RunningAggregate):
             cleaning.unpadded_channel(F.col("channel_type")).alias("channel_type"),
             cleaning.known_amount(F.col("txn_amt")).alias("txn_amt"),
             "in_time",
-            per=("in_time",),
+            per="in_time",
         )
         return sightings.groupBy(*self.key).agg(
             F.expr("count_if(NOT in_time) AS txn_count"),
@@ -112,7 +112,10 @@ class QuickForwards(Monitor):
         last_receipt = F.max("receipt").over(before.rowsBetween(Window.unboundedPreceding, -1))
         gaps = seconds.withColumn("gap", F.col("moment") - last_receipt)
         quick = gaps.where(f"payments > 0 AND gap <= {SECONDS_PER_HOUR}").selectExpr(
-            *self._HOUR, "payments AS quick_forwards", "gap AS shortest_gap", "moment AS first_forward"
+            *self._HOUR,
+            "payments AS quick_forwards",
+            "gap AS shortest_gap",
+            "moment AS first_forward",
         )
         self._hours.add(self._summed(quick, self._HOUR), name)
 

@@ -1,7 +1,10 @@
 """What all streaming jobs share: the feed, exactly-once batches and restarts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,15 +35,22 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def first_sightings(feed: DataFrame, *columns: str | Column, per: tuple[str, ...] = ()) -> DataFrame:
-    """``columns`` of each transfer once (``per`` some further columns), however far apart it recurs.
+def first_sightings(feed: DataFrame, *columns: str | Column, per: str = "true") -> DataFrame:
+    """``columns`` of each transfer once (``per`` value of a column), however far apart it recurs.
 
     The state holds a 32-byte digest per transfer instead of its ten columns.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     # Adding 0 turns -0.0 into the 0.0 that it equals.
-    fields = (f"{name} + 0D AS {name}" if name == "txn_amt" else name for name in TRANSFER_COLUMNS)
-    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join((*fields, *per))})), 256)) AS digest")
-    return feed.select(*columns, digest).dropDuplicates(["digest"]).drop("digest")
+    fields = ", ".join(f"{name} + 0D" if name == "txn_amt" else name for name in TRANSFER_COLUMNS)
+    digest = F.expr(f"unhex(sha2(to_json(struct({fields}, {per})), 256)) AS digest")
+    rows = feed.select(*columns, digest)
+    # Streaming deduplication has no map side, so a flood of copies would all go to one task.
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 class Monitor(ABC):
@@ -79,8 +89,8 @@ class Monitor(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        chosen = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_STORE.items()}
-        with overridden(self.spark, chosen):
+        unset = {k: v for k, v in _STATE_STORE.items() if self.spark.conf.get(k, None) is None}
+        with overridden(self.spark, unset):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

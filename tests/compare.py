@@ -20,7 +20,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     """Sort by the exact values first, so that tiny float differences cannot change the pairing."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [f"{value + 0:.6e}" for value in row if isinstance(value, float)], [v is None for v in row]
+    rough = [f"{value + 0:.6e}" for value in row if isinstance(value, float)]
+    return exact, rough, [value is None for value in row]
 
 
 def _close(one: object, other: object) -> bool:

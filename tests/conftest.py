@@ -44,7 +44,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Forbid broadcasts and call five rows hot, so that small tables take the plans of large ones."""
+    """Forbid broadcasts and call five rows hot, so small tables take the plans of large ones."""
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
     with overridden(spark, conf):
         yield

@@ -114,7 +114,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         amounts = [None, float("nan"), 0.0, -50.0, 278_528_000.25, 100.0]
         amount = pick([*amounts, *(rng.randrange(1, 40_000) / 4 for _ in range(8))])
         day = pick([None, 0, -3, 95, *range(1, 17)])
-        return payer, kind(), payee, kind(), pick(["Y", "N", "UNK", "y", None]), amount, day, *codes()
+        own = pick(["Y", "N", "UNK", "y", None])
+        return payer, kind(), payee, kind(), own, amount, day, *codes()
 
     ledger = [any_transfer(["hub"]) for _ in range(400)]
     ledger += [*rng.sample(ledger, 30), *[ledger[0]] * 60, *[(None,) * 10] * 2]

@@ -1,4 +1,4 @@
-"""Delivered CSV files are decoded, judged and loaded. All files here, broken ones too, are made up."""
+"""Delivered CSV files are decoded, checked and loaded. All files, broken ones too, are made up."""
 
 import csv
 import io
@@ -96,7 +96,8 @@ def test_view_files_read_alike_in_both_encodings(spark, tmp_path, caplog):
 
 
 def test_roster_files_keep_their_order_and_find_their_key(spark, tmp_path, caplog):
-    contents = [b'ACCT,acct\nx,b\ny,\n\n""\n', b"acct\na,b\n", "帳號,級\n甲,1\n".encode("big5"), b"n,ACCT\n1,a"]
+    in_big5 = "帳號,級\n甲,1\n".encode("big5")
+    contents = [b'ACCT,acct\nx,b\ny,\n\n""\n', b"acct\na,b\n", in_big5, b"n,ACCT\n1,a"]
     folder = write_tables(tmp_path, {"roster_files": file_rows(contents)[::-1]})
     expected = [(0, 1, 1, "b"), (0, 2, 2, None), (0, 3, 3, None), (2, 1, 4, "甲"), (3, 1, 5, "a")]
     assert_same_rows(ingestion.ingest_roster_files(spark, folder), expected)

@@ -28,7 +28,7 @@ def pairwise_auc(scores, targets):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Made-up features: 60 alerts, and 200 candidates of which the ``hidden`` ones resemble them."""
+    """Made-up features: 60 alerts, and 200 candidates of which the ``hidden`` resemble them."""
     random = np.random.default_rng(0)
     kinds = [(1, "alert", 60, 2.5), (0, "hidden", 20, 2.5), (0, "plain", 178, 0.0)]
     rows = [
@@ -121,7 +121,8 @@ def test_bags_are_balanced_uniform_and_independent(spark, small_dir):
     draws = Counter(account for _, label, account in rows if not label)
     share = len(positives) / len(candidates)
     assert draws.keys() == candidates
-    assert np.std(list(draws.values())) == pytest.approx((240 * share * (1 - share)) ** 0.5, rel=0.15)
+    binomial_deviation = (240 * share * (1 - share)) ** 0.5
+    assert np.std(list(draws.values())) == pytest.approx(binomial_deviation, rel=0.15)
 
 
 def labelled(spark, positives, candidates):

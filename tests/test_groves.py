@@ -57,7 +57,9 @@ def test_the_first_split_is_the_best_by_brute_force():
         return 2 * labels[rows].sum() * (1 - labels[rows].mean())
 
     gains = {
-        cut: impurity(drawn) - impurity(drawn[values[drawn] < cut]) - impurity(drawn[values[drawn] > cut])
+        cut: impurity(drawn)
+        - impurity(drawn[values[drawn] < cut])
+        - impurity(drawn[values[drawn] > cut])
         for cut in np.arange(0.5, 11)
     }
     assert grove.threshold[0] == max(gains, key=gains.get)

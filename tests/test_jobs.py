@@ -166,7 +166,8 @@ def test_a_run_without_positives_fails_clearly(spark, empty_dir, by_flag):
 
 def test_delivered_view_files_are_scored_along_their_roster(spark, tiny_dir, tmp_path):
     scores = scoring.score_view_files(spark, tiny_dir, SMALL)
-    roster = ingestion.ingest_roster_files(spark, tiny_dir).selectExpr("roster_position AS line_no", "acct")
+    roster = ingestion.ingest_roster_files(spark, tiny_dir)
+    roster = roster.withColumnRenamed("roster_position", "line_no")
     views = ingestion.ingest_view_files(spark, tiny_dir)
     expected = ScoringRun(spark, tmp_path, SMALL).from_views(views, roster).lines
     assert_same_rows(scores, expected.drop("scored", "members_averaged"))
@@ -183,7 +184,8 @@ def test_recording_a_run_twice_logs_it_once(spark, tmp_path):
 
 def test_every_route_on_the_command_line_gives_the_same_scores(spark, tiny_dir, tmp_path):
     ledger, alerts, roster = Bank(spark, tiny_dir).job_inputs
-    lists, size = f"--alerts {alerts} --roster {roster}", f"--members 3 --trees 5 --timestamp {STAMP}"
+    lists = f"--alerts {alerts} --roster {roster}"
+    size = f"--members 3 --trees 5 --timestamp {STAMP}"
     transfers = (row.values() for row in read_rows(tiny_dir, "acct_transaction"))
     delivered = write_csv(tmp_path / "delivered.csv", TRANSFER_COLUMNS, transfers)
     commands = {

@@ -9,6 +9,7 @@ from ledgerlens.operators.joins import (
     RepeatedLookup,
     fanout_join,
     lookup_join,
+    prefilter,
     repeat_rows,
     unseen_rows,
 )
@@ -63,6 +64,14 @@ def test_fanout_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("threshold, most", [("10MB", 2000), ("1KB", 9000), ("-1", 40_000)])
+def test_prefilter_keeps_all_wanted_rows_and_few_others(spark, threshold, most):
+    rows, wanted = spark.range(40_000), spark.range(0, 40_000, 20)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = prefilter(rows, wanted)
+    assert wanted.subtract(kept).isEmpty() and kept.count() <= most
+
+
 def test_rows_repeat_beyond_the_length_of_one_sequence(spark):
     rows = spark.createDataFrame([(1,), (10_000,), (25_001,)], "times long")
     counts = repeat_rows(rows, "times").distinct().groupBy("times").count()

@@ -42,16 +42,16 @@ def brute_force(transfers, listed, to_before):
 )
 def test_ten_transfers_by_hand(spark, to_before, of_s, of_t):
     numbers = {
-        ("predict", "S"): {"FROM": [1, 3, 8], "TO": [5, 6], "FROM_NEXT": [4, 5, 10], "TO_BEFORE": of_s},
-        ("predict", "T"): {"FROM": [10], "TO": [8, 9, 10], "FROM_NEXT": [10], "TO_BEFORE": of_t},
-        ("alert", "V"): {"FROM": [7], "FROM_NEXT": [6]},
-        ("alert", "W"): {"FROM": [9], "FROM_NEXT": [10]},
+        "S": {"FROM": [1, 3, 8], "TO": [5, 6], "FROM_NEXT": [4, 5, 10], "TO_BEFORE": of_s},
+        "T": {"FROM": [10], "TO": [8, 9, 10], "FROM_NEXT": [10], "TO_BEFORE": of_t},
+        "V": {"FROM": [7], "FROM_NEXT": [6]},
+        "W": {"FROM": [9], "FROM_NEXT": [10]},
     }
     expected = [
-        (name, flag, account, *details(TEN_TRANSFERS[number - 1]))
-        for (name, account), flags in numbers.items()
+        ("alert" if account in "VW" else "predict", flag, account, *details(TEN_TRANSFERS[n - 1]))
+        for account, flags in numbers.items()
         for flag in flags
-        for number in flags[flag]
+        for n in flags[flag]
     ]
     lists = both_lists(accounts_of(spark, "VW"), accounts_of(spark, "TZS"))
     assert_same_rows(relation_view(ledger_of(spark, TEN_TRANSFERS), lists, to_before), expected)

@@ -98,7 +98,7 @@ def test_rescoring_ends_at_the_scores_of_the_merged_ledger(spark, bank, tmp_path
     roster = bank.lists.where("list_name = 'predict'")
     merged = bank.ledger.union(bank.table(DELIVERIES).select(*TRANSFER_COLUMNS))
     before, after = (
-        {row.acct: row.total_txn_count for row in ledger_features(each, roster, dimensions=()).collect()}
+        {row.acct: row.total_txn_count for row in ledger_features(each, roster).collect()}
         for each in (bank.ledger, merged)
     )
     matrix = matrix_from_ledger(merged, roster, settings, monitor.ensemble.flags)
