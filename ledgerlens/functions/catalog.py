@@ -37,14 +37,16 @@ UNKNOWN = "UNK"
 UNKNOWN_HOUR = -1
 
 # The codes that get a feature. Any other value is in no count but still weighs on every ratio.
-CURRENCIES = "AUD CAD CHF CNY EUR GBP HKD JPY NZD SGD THB TWD USD ZAR UNK"
+CURRENCIES = (
+    "AUD", "CAD", "CHF", "CNY", "EUR", "GBP", "HKD", "JPY", "NZD", "SGD", "THB", "TWD", "USD", "ZAR"
+)
 DIMENSIONS = (
     Dimension("IS_SELF_TXN", ("UNK", "N", "Y")),
     Dimension("TO_ACCT_TYPE", ("01", "02")),
     Dimension("FROM_ACCT_TYPE", ("01", "02")),
     Dimension("CHANNEL_TYPE", ("1", "2", "3", "4", "5", "6", "7", "99", "UNK")),
     Dimension("txn_hour", (*range(24), UNKNOWN_HOUR)),
-    Dimension("currency_type", tuple(CURRENCIES.split())),
+    Dimension("currency_type", (*CURRENCIES, "UNK")),
 )
 
 AMOUNT_FEATURES = ("txn_amt_mean", "txn_amt_std", "txn_amt_max", "txn_amt_min")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import prefilter
 from ledgerlens.schema import InputError
 from ledgerlens.sources.storage import child_names, exists
 
@@ -58,15 +59,15 @@ class StoredTable:
         self.path = path
         self.key = list(key)
         self.combine = list(combine)
+        self._finished: dict[str, Batch] = {}
 
     def batches(self) -> list[Batch]:
         """The finished batches, oldest first."""
-        found = []
-        for folder in child_names(self.spark, self.path):
+        for folder in set(child_names(self.spark, self.path)) - self._finished.keys():
             parts, path = _BATCH_FOLDER.fullmatch(folder), f"{self.path}/{folder}"
             if parts and exists(self.spark, f"{path}/_SUCCESS"):
-                found.append(Batch(int(parts[1]), parts[2] == "whole", parts[3], path))
-        return sorted(found)
+                self._finished[folder] = Batch(int(parts[1]), parts[2] == "whole", parts[3], path)
+        return sorted(self._finished.values())
 
     def names(self) -> list[str]:
         """The names of the finished batches, oldest first."""
@@ -83,18 +84,28 @@ class StoredTable:
                 self._write(self.read(), batches, None, whole=True)
         return self.spark.read.schema(rows.schema).parquet(stored.path)
 
-    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those it had before a named batch was added.
-
-        ``like`` gives the columns, so that a table without batches can be read as empty.
+    def read(
+        self,
+        before: str | None = None,
+        like: DataFrame | None = None,
+        needed: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows.
+
+        Args:
+            before: read the table as it was before the batch of this name was added.
+            like: a frame with the table's columns, so that it can be read while it has no batch.
+            needed: keys that the caller will join to; other rows may be skipped at the scan.
         """
-        batches = takewhile(lambda batch: batch.name != before, self.batches())
-        return self._scan(_in_force(list(batches)), like)
+        batches = _in_force(list(takewhile(lambda batch: batch.name != before, self.batches())))
+        rows = self._scan(batches, like)
+        if needed is not None:
+            rows = prefilter(rows, needed)
+        return self._merged(rows) if self.key and len(batches) > 1 else rows.drop(_BATCH_NUMBER)
 
     def read_from(self, name: str) -> DataFrame:
-        """The rows of a named batch and of all later ones."""
-        batches = self.batches()
-        return self._scan(batches[[batch.name for batch in batches].index(name) :], None)
+        """The rows of a named batch and of all later ones, in a table without a key."""
+        return self._scan(self.batches()[self.names().index(name) :], None)
 
     def _write(self, rows: DataFrame, batches: list[Batch], name: str | None, whole: bool) -> Batch:
         number = batches[-1].number + 1 if batches else 1
@@ -109,20 +120,16 @@ class StoredTable:
         return Batch(number, whole, name, path)
 
     def _scan(self, batches: list[Batch], like: DataFrame | None) -> DataFrame:
-        if not batches:
-            if like is None:
-                raise InputError(f"nothing is stored at {self.path} yet")
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read
-        if like is not None and not self.key:
-            reader = reader.schema(like.schema)
-        rows = reader.parquet(*(batch.path for batch in batches))
-        columns = [name for name in rows.columns if name != _BATCH_NUMBER]
-        if not self.key or len(batches) == 1:
-            return rows.drop(_BATCH_NUMBER)
+        if batches:
+            return self.spark.read.parquet(*(batch.path for batch in batches))
+        if like is None:
+            raise InputError(f"nothing is stored at {self.path} yet")
+        return like.limit(0)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         if self.combine:
             return rows.groupBy(*self.key).agg(*self.combine)
+        columns = rows.drop(_BATCH_NUMBER).columns
         values = F.struct(*(name for name in columns if name not in self.key))
         latest = rows.groupBy(*self.key).agg(F.max_by(values, _BATCH_NUMBER).alias("latest"))
         return latest.select(*self.key, "latest.*").select(*columns)

@@ -1,5 +1,7 @@
 """Monitors of the feed itself: account statistics, hourly volume, quick forwards, alert hits."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ledgerlens.functions import cleaning
 from ledgerlens.functions.cleaning import SECONDS_PER_HOUR
 from ledgerlens.functions.tallies import Tally
 from ledgerlens.network.edges import between_accounts
-from ledgerlens.operators.joins import lookup_join, unseen_rows
+from ledgerlens.operators.joins import lookup_join, prefilter, unseen_rows
 from ledgerlens.operators.lists import list_rows
 from ledgerlens.operators.relation_reports import listed_transfers
 from ledgerlens.operators.relations import PAID, RECEIVED, legs
@@ -23,7 +25,7 @@ class _RunningAggregate(Monitor):
     output_mode = "update"
     key: tuple[str, ...]
 
-    @property
+    @cached_property
     def _table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/results", self.key)
 
@@ -101,9 +103,12 @@ class QuickForwards(Monitor):
         new = store_stateful(self._transfers, batch, name)
         events = self._events(new)
         if self._transfers.names()[0] != name:
-            earlier = self._events(self._transfers.read(before=name))
+            first, last = new.selectExpr("min(moment)", "max(moment)").head()
+            reach = F.lit(2 * SECONDS_PER_HOUR)
+            near = F.col("moment").between(F.lit(first) - reach, F.lit(last) + reach)
             touched = events.select(*self._HOUR).distinct()
-            events = events.unionByName(lookup_join(earlier, touched, self._HOUR, "left_semi"))
+            old = prefilter(self._events(self._transfers.read(before=name).where(near)), touched)
+            events = events.unionByName(lookup_join(old, touched, self._HOUR, "left_semi"))
         seconds = events.groupBy(*self._HOUR, "moment").agg(
             F.expr(f"count_if(side = '{PAID}') AS payments"),
             F.expr(f"max(IF(side = '{RECEIVED}', moment, NULL)) AS receipt"),

@@ -2,9 +2,11 @@
 
 import csv
 import io
+import re
 
 import pytest
 
+from ledgerlens.functions.cleaning import NULL_TOKENS
 from ledgerlens.jobs.ingest import FileIntake
 from ledgerlens.plans import ingestion
 from ledgerlens.schema import TRANSFER_COLUMNS, VIEW_COLUMNS
@@ -105,12 +107,61 @@ def test_roster_files_keep_their_order_and_find_their_key(spark, tmp_path, caplo
     assert "in 1 roster file(s) the first column stands in" in caplog.text
 
 
+def lines_by_hand(text):
+    """The fields of each non-empty line, found without the ``csv`` module."""
+    lines, line = [], []
+    for field, end in re.findall(r'("(?:[^"]|"")*"|[^,\n]*?)(,|\r?\n)', text + "\n"):
+        if field or line or end == ",":
+            line.append(field[1:-1].replace('""', '"') if field.startswith('"') else field)
+        if line and end != ",":
+            lines, line = [*lines, line], []
+    return lines
+
+
+def number_by_hand(text):
+    try:
+        return float(text) if set(text or "x") <= set("0123456789+-.eE ") else None
+    except ValueError:
+        return None
+
+
+def records_by_hand(kind, content):
+    """A file's typed records; none if it is to be rejected."""
+    texts = {code: content.decode(code, "replace") for code in ("utf-8-sig", "big5")}
+    valid = [code for code, text in texts.items() if "\N{REPLACEMENT CHARACTER}" not in text]
+    if not valid or (kind, valid[0]) == ("ledger", "big5"):
+        return []
+    header, *lines = lines_by_hand(texts[valid[0]]) or [[""]]
+    header = [name.lower() for name in header] if kind == "view" else header
+    key = next((name for name in ("acct", "ACCT") if name in header), header[0])
+    columns = {"ledger": TRANSFER_COLUMNS, "view": VIEW_COLUMNS, "roster": [key]}[kind]
+    if set(columns) - set(header) or any(len(line) > len(header) for line in lines):
+        return []
+    records = []
+    for line in lines:
+        given = {name: text for name, text in zip(header, line) if text not in NULL_TOKENS}
+        amount, day = (number_by_hand(given.get(name)) for name in ("txn_amt", "txn_date"))
+        if kind == "ledger" and amount is None and "txn_amt" in given:
+            return []
+        if kind == "ledger" and day is not None:
+            day = int(day) if day.is_integer() and -(2**31) <= day < 2**31 else None
+        records.append(tuple(map((given | {"txn_amt": amount, "txn_date": day}).get, columns)))
+    return records
+
+
 @pytest.mark.parametrize("kind", ["ledger", "view", "roster"])
 @pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
-def test_the_audit_predicts_what_is_loaded(spark, request, tables, kind):
+def test_supplied_files_load_as_read_by_hand_and_as_audited(spark, request, tables, kind):
     folder = request.getfixturevalue(tables)
-    audit = ingestion.audit_input_files(spark, folder).where(f"file_kind = '{kind}'")
-    assert audit.count() == len(read_rows(folder, f"{kind}_files"))
+    files = read_rows(folder, f"{kind}_files")
+    expected = [
+        (file["file_id"], record_no, *record)
+        for file in files
+        for record_no, record in enumerate(records_by_hand(kind, file["file_bytes"]), start=1)
+    ]
     loaded = getattr(ingestion, f"ingest_{kind}_files")(spark, folder)
+    assert_same_rows(loaded.drop("list_name", "roster_position"), expected)
+    audit = ingestion.audit_input_files(spark, folder).where(f"file_kind = '{kind}'")
+    assert audit.count() == len(files)
     promised = audit.where("record_count > 0").select("file_id", "record_count")
     assert_same_rows(loaded.groupBy("file_id").count(), promised)
