@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.learning import groves, tasks
@@ -20,7 +20,7 @@ from ledgerlens.operators.ordering import first_rows
 from ledgerlens.schema import InputError
 from ledgerlens.session import ship_with_tasks, task_values
 from ledgerlens.settings import ScoringSettings
-from ledgerlens.sources.storage import exists, publish, read_json, write_json
+from ledgerlens.sources.storage import child_names, exists, publish, read_json, write_json
 from ledgerlens.sources.stored_table import StoredTable
 
 ship_with_tasks(groves, tasks)
@@ -99,13 +99,15 @@ class Ensemble:
 
     def save(self, folder: str) -> "Ensemble":
         """Store the trees, the settings and the ordered feature names; return the stored copy."""
-        spark = self.groves.sparkSession
+        spark, folder = self.groves.sparkSession, str(folder).rstrip("/")
+        if child_names(spark, folder) and not Ensemble.is_saved(spark, folder):
+            raise InputError(f"{folder} is in use and holds no ensemble")
 
         def write(staged: str) -> None:
             stored_groves(spark, staged).add(self.groves)
             self.mark_complete(staged)
 
-        parent, _, name = str(folder).rstrip("/").rpartition("/")
+        parent, _, name = folder.rpartition("/")
         return Ensemble.load(spark, publish(spark, parent or ".", name, write))
 
     def mark_complete(self, folder: str) -> None:
@@ -156,28 +158,27 @@ class Ensemble:
             )
         matrix, trees = matrix.stored(), self.settings.members * self.settings.trees
         teams, blocks = self._grid(matrix.size, workspace)
-        block = f"pmod(xxhash64(acct), {blocks})"
-        team = f"(bigint(bag) * {self.settings.trees} + first_tree) * {teams} DIV {trees}"
         accounts = matrix.rows.selectExpr(
-            f"explode(sequence({block}, {teams * blocks - 1}, {blocks}L)) AS cell",
             "acct",
             "CAST(features AS ARRAY<FLOAT>) AS features",
+            f"pmod(xxhash64(acct), {blocks}) AS block",
+            f"explode(sequence(0, {teams - 1})) AS team",
         )
         forests = self.groves.selectExpr(
-            f"explode(sequence(({team}) * {blocks}, ({team} + 1) * {blocks} - 1)) AS cell", "*"
-        )
-        partitions = min(teams * blocks, _MOST_SCORING_TASKS)
-        accounts, forests = (
-            side.withColumn("cell", F.col("cell").cast("int"))
-            .repartitionById(partitions, "cell")
-            .groupBy("cell")
-            for side in (accounts, forests)
-        )
-        account_type = matrix.rows.schema["acct"].dataType.simpleString()
-        return accounts.cogroup(forests).applyInArrow(
-            task, f"acct {account_type}, trees long, key array<int>, value array<double>"
+            "*",
+            f"explode(sequence(0, {blocks - 1})) AS block",
+            f"(bigint(bag) * {self.settings.trees} + first_tree) * {teams} DIV {trees} AS team",
         )
 
+        def by_cell(side: DataFrame) -> GroupedData:
+            cells = side.withColumn("cell", F.expr(f"int(team * {blocks} + block)"))
+            partitions = min(teams * blocks, _MOST_SCORING_TASKS)
+            return cells.repartitionById(partitions, "cell").groupBy("cell")
+
+        key_type = dict(accounts.dtypes)["acct"]
+        schema = f"acct {key_type}, trees long, key array<int>, value array<double>"
+        return by_cell(accounts).cogroup(by_cell(forests)).applyInArrow(task, schema)
+
 
 def _unnested(results: DataFrame) -> DataFrame:
     return results.select("acct", F.inline(F.arrays_zip("key", "value")))

@@ -15,7 +15,8 @@ from ledgerlens.network.edges import (
     with_ends,
 )
 from ledgerlens.network.spreading import spread
-from ledgerlens.operators.joins import HotKeys, lookup_join, prefilter
+from ledgerlens.operators.filters import prefilter
+from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.storage import materialize, materialize_counted
 

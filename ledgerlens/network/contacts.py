@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.network.edges import counted_edges, degrees, with_ends
-from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members, prefilter
+from ledgerlens.operators.filters import prefilter
+from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize
 
 

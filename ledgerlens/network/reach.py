@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.network.edges import between_accounts, counted_edges, payment_edges
+from ledgerlens.network.edges import between_accounts, counted_edges, payment_edges, with_ends
 from ledgerlens.network.spreading import Rule, spread
-from ledgerlens.operators.joins import RepeatedLookup, lookup_join
+from ledgerlens.operators.joins import RepeatedLookup
 from ledgerlens.sources.storage import materialize, materialize_counted, materialize_measured
 
 _FEWEST_HOPS = Rule(
@@ -57,26 +57,30 @@ def propagate_risk(
     In each step an account passes ``damping`` of its risk to its payees, in proportion to the
     number of transfers to each. All the rest returns to the alerted accounts in equal parts.
     """
-    alerted, alert_count = materialize_counted(alerted)
-    if not alert_count:
-        return alerted.selectExpr("acct", "true AS alerted", "0D AS risk")
     edges = materialize(counted_edges(ledger))
-    paid = edges.groupBy("src").agg(F.sum("transfers").alias("paid"))
-    shares = lookup_join(edges, paid, "src").selectExpr("src", "dst", "transfers / paid AS share")
+    ends = "stack(2, src, transfers, dst, 0L) AS (node, paid)"
+    mentions = edges.selectExpr(ends, "false AS alerted")
+    nodes = mentions.union(alerted.selectExpr("acct", "0L", "true")).groupBy("node")
+    nodes = nodes.agg(F.sum("paid").alias("paid"), F.max("alerted").alias("alerted"))
+    # The steps shuffle short numbers instead of account names.
+    nodes = nodes.withColumn("id", F.monotonically_increasing_id())
+    nodes, alert_count = materialize_counted(nodes, where="alerted")
+    if not alert_count:
+        return nodes.selectExpr("node AS acct", "alerted", "0D AS risk").limit(0)
+    homes = materialize(nodes.where("alerted").select("id"))
+    shares = with_ends(edges, nodes).selectExpr(
+        "src_id AS id", "dst_id", f"{damping}D * transfers / src_paid AS share"
+    )
 
     def returned(total: float) -> DataFrame:
-        return alerted.select("acct", F.lit(total / alert_count).alias("risk"))
+        return homes.withColumn("risk", F.lit(total / alert_count))
 
     risk = returned(1.0)
-    with RepeatedLookup(materialize(shares), "src") as outgoing:
+    with RepeatedLookup(materialize(shares), "id") as outgoing:
         for _ in range(steps):
-            flows = outgoing.join(risk.toDF("src", "risk")).groupBy(F.col("dst").alias("acct"))
-            flows = flows.agg(F.expr(f"{damping}D * sum(risk * share) AS risk"))
+            flows = outgoing.join(risk).groupBy(F.col("dst_id").alias("id"))
+            flows = flows.agg(F.expr("sum(risk * share) AS risk"))
             flows, passed = materialize_measured(flows, total=F.expr("coalesce(sum(risk), 0)"))
             risk = flows.union(returned(max(0.0, 1 - passed["total"])))
-    parts = (
-        risk.selectExpr("acct", "false AS alerted", "risk")
-        .union(alerted.selectExpr("acct", "true", "0D"))
-        .union(edges.selectExpr("explode(array(src, dst))", "false", "0D"))
-    )
-    return parts.groupBy("acct").agg(F.max("alerted").alias("alerted"), F.sum("risk").alias("risk"))
+    final = nodes.join(risk.groupBy("id").agg(F.sum("risk").alias("risk")), "id", "left")
+    return final.selectExpr("node AS acct", "alerted", "coalesce(risk, 0) AS risk")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import cleaning
 from ledgerlens.functions.catalog import DIMENSIONS
 from ledgerlens.operators.features import clean_rows
-from ledgerlens.operators.joins import prefilter
+from ledgerlens.operators.filters import prefilter
 from ledgerlens.operators.relations import count_copies
 from ledgerlens.schema import ALERT, LIST_NAMES, PREDICT, TRANSFER_COLUMNS, require_columns
 from ledgerlens.sources.literals import literal_table

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import currency_or_unknown, known_amount
-from ledgerlens.operators.joins import HotKeys, lookup_join, prefilter
+from ledgerlens.operators.filters import prefilter
+from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.lists import distinct_accounts, listed_accounts
 from ledgerlens.operators.ordering import running_totals
 from ledgerlens.operators.relation_reports import link_loads

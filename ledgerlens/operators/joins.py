@@ -2,22 +2,20 @@
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
 which is not so when one side is an aggregate by the join key, the usual case here. These joins
-therefore broadcast a side whose size has been checked, and otherwise spread hot keys themselves.
+therefore leave a small side to be broadcast, and otherwise spread the hot keys themselves.
 """
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
-from typing import Any
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import shuffle_partitions
-from ledgerlens.sources.storage import materialize
-
-HOT_KEY_ROWS_SETTING = "spark.ledgerlens.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+from ledgerlens.operators.sizes import fits_broadcast, reads_little
+from ledgerlens.session import hot_key_rows, shuffle_partitions
+from ledgerlens.sources.storage import materialize, materialize_counted
 
 # Only this many keys are spread; each of the others holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
@@ -25,51 +23,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 # A cell of a many-to-many join may yield this many times the rows that make a key hot.
 _CELL_OUTPUT_FACTOR = 40
+_MOST_BROADCAST_ROWS = 1_000_000
 _LONGEST_SEQUENCE = 10_000
 
-# A Bloom filter gets one 64-bit word for about every eight keys, up to this many words.
-_MOST_FILTER_WORDS = 1 << 22
-_KEY_BYTES_PER_FILTER_WORD = 128
-
-
-def _sql_conf(spark: SparkSession) -> Any:
-    """The session's SQL settings, with sizes such as ``10MB`` already parsed."""
-    return spark._jsparkSession.sessionState().conf()
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return _sql_conf(spark).autoBroadcastJoinThreshold()
-
-
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size statistics put a frame within the session's broadcast threshold."""
-    return _estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
-
-
-def across_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Rows that are costly to process, dealt out by ``key`` if their scan leaves cores idle."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) > cores * _sql_conf(spark).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, key)
-
-
-def _reads_little(frame: DataFrame) -> bool:
-    """Whether every input of a frame is so small that no key of it can overload a task."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _broadcast_limit(frame.sparkSession)
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return all(int(str(size)) <= limit for size in sizes)
-
 
 class HotKeys:
     """The most frequent rows of a frame of join keys, measured once and only if a join asks."""
@@ -80,12 +36,12 @@ class HotKeys:
     @cached_property
     def negligible(self) -> bool:
         """Whether the keys come from so little data that they need not be measured."""
-        return self._keys is None or _reads_little(self._keys)
+        return self._keys is None or reads_little(self._keys)
 
     @cached_property
     def hashes(self) -> list[int]:
         """Hashes of the hot keys. The sample steers only where rows go, never which rows join."""
-        hot_rows = _hot_key_rows(self._keys.sparkSession)
+        hot_rows = hot_key_rows(self._keys.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         counts = self._keys.sample(fraction, seed=0).select(F.xxhash64("*").alias("key"))
         hot = counts.groupBy("key").count().where(F.col("count") >= hot_rows * fraction)
@@ -163,6 +119,22 @@ class RepeatedLookup(AbstractContextManager):
             self._placed.unpersist()
 
 
+def _grids(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    """The keys too large for one cell, with the ``left_bands`` and ``right_bands`` they need."""
+    spark = left_keys.sparkSession
+    band_rows = isqrt(_CELL_OUTPUT_FACTOR * hot_key_rows(spark))
+    origins = left_keys.withColumn("origin", F.lit("left")).unionByName(
+        right_keys.withColumn("origin", F.lit("right"))
+    )
+
+    def bands(side: str) -> Column:
+        needed = f"count_if(origin = '{side}') DIV {band_rows} + 1"
+        return F.expr(f"least({needed}, {shuffle_partitions(spark)}) AS {side}_bands")
+
+    grids = origins.groupBy(*left_keys.columns).agg(bands("left"), bands("right"))
+    return grids.where("left_bands * right_bands > 1")
+
+
 def fanout_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], right_keys: DataFrame | None = None
 ) -> DataFrame:
@@ -172,22 +144,11 @@ def fanout_join(
     joined by different tasks. ``right_keys`` is a cheaper frame to count the right side's keys on.
     """
     keys = list(on)
-    if fits_broadcast(left):
+    left, left_rows = materialize_counted(left)
+    if left_rows <= _MOST_BROADCAST_ROWS and fits_broadcast(left):
         return F.broadcast(left).join(right, keys)
-    spark = left.sparkSession
-    cell_side = (_CELL_OUTPUT_FACTOR * _hot_key_rows(spark)) ** 0.5
-    counted = right if right_keys is None else right_keys
-    sides = left.select(*keys, F.lit("left").alias("origin")).unionByName(
-        counted.select(*keys, F.lit("right").alias("origin"))
-    )
-    bands = [
-        F.least(
-            F.floor(F.count_if(F.col("origin") == side) / cell_side) + 1,
-            F.lit(shuffle_partitions(spark)),
-        ).alias(f"{side}_bands")
-        for side in ("left", "right")
-    ]
-    grids = materialize(sides.groupBy(*keys).agg(*bands).where("left_bands * right_bands > 1"))
+    right_keys = (right if right_keys is None else right_keys).select(*keys)
+    grids = materialize(_grids(left.select(*keys), right_keys))
 
     def in_cells(rows: DataFrame, own: str, other: str, hot: HotKeys | None) -> DataFrame:
         sized = lookup_join(rows, grids, keys, "left", hot).fillna(1, ["left_bands", "right_bands"])
@@ -199,37 +160,10 @@ def fanout_join(
 
     cell = ["left_band", "right_band"]
     left_cells = in_cells(left, "left", "right", None)
-    right_cells = in_cells(right, "right", "left", HotKeys(counted.select(*keys)))
+    right_cells = in_cells(right, "right", "left", HotKeys(right_keys))
     return left_cells.join(right_cells, [*keys, *cell]).drop(*cell)
 
 
-def can_prefilter(wanted: DataFrame) -> bool:
-    """Whether some keys are few enough for ``prefilter`` to have any effect."""
-    limit = _broadcast_limit(wanted.sparkSession)
-    most_bytes = max(limit, 4 * _MOST_FILTER_WORDS * _KEY_BYTES_PER_FILTER_WORD)
-    return limit >= 0 and _estimated_bytes(wanted) <= most_bytes
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip, before any shuffle, rows whose key is not in ``wanted``, as far as that is cheap.
-
-    Few keys are broadcast. Up to about a hundred million are condensed into a Bloom filter of
-    bounded size, which lets some other rows through. Beyond that all rows pass. So this is only for
-    rows that a later join would drop anyway.
-    """
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    if not can_prefilter(wanted):
-        return rows
-    words = min(_MOST_FILTER_WORDS, _estimated_bytes(wanted) // _KEY_BYTES_PER_FILTER_WORD + 1)
-    key = f"xxhash64({', '.join(wanted.columns)})"
-    word = F.expr(f"pmod(shiftright({key}, 18), {words}) AS filter_word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in (0, 6, 12))
-    bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word")
-    return probed.where(f"({bits}) & ~filter_bits = 0").drop(*bloom.columns)
-
-
 def mark_members(
     rows: DataFrame, column: str, accounts: DataFrame, mark: str, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -244,22 +178,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     end = F.least(F.col(times), F.col("repeat_no") + (_LONGEST_SEQUENCE - 1))
     stretches = rows.withColumn("repeat_no", F.explode(starts))
     return stretches.withColumn("repeat_no", F.explode(F.sequence("repeat_no", end)))
-
-
-def possible_matches(seen: DataFrame, rows: DataFrame) -> DataFrame:
-    """``seen`` in the columns of ``rows``, thinned out to likely matches if ``rows`` are few."""
-    fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
-    matches = prefilter(seen.select(*rows.columns, fingerprint), rows.select(fingerprint))
-    return matches.drop("fingerprint")
-
-
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``seen`` lacks, nulls counting as equal.
-
-    Unlike in an anti-join, the copies on both sides collapse before the shuffle.
-    """
-    both = rows.withColumn("seen", F.lit(False)).unionByName(
-        possible_matches(seen, rows).withColumn("seen", F.lit(True))
-    )
-    grouped = both.groupBy(*rows.columns).agg(F.max("seen").alias("seen"))
-    return grouped.where("NOT seen").drop("seen")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.tallies import Tally
-from ledgerlens.operators.joins import HotKeys, can_prefilter, lookup_join, mark_members, prefilter
+from ledgerlens.operators.filters import can_prefilter, prefilter
+from ledgerlens.operators.joins import HotKeys, lookup_join, mark_members
 from ledgerlens.operators.lists import listed_accounts
 from ledgerlens.operators.ordering import first_rows_per_group
 from ledgerlens.operators.relations import (

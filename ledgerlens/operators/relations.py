@@ -22,15 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.tallies import Tally, quoted
-from ledgerlens.operators.joins import (
-    HotKeys,
-    can_prefilter,
-    fanout_join,
-    lookup_join,
-    prefilter,
-    repeat_rows,
-    unseen_rows,
-)
+from ledgerlens.operators.filters import can_prefilter, prefilter, unseen_rows
+from ledgerlens.operators.joins import HotKeys, fanout_join, lookup_join, repeat_rows
 from ledgerlens.operators.lists import listed_accounts
 from ledgerlens.schema import (
     DETAIL_COLUMNS,
@@ -49,8 +42,6 @@ RECEIVED = "received"
 LEG_KEY = ["via", "side"]
 SEED_COLUMNS = ["list_name", "acct", "listings"]
 
-_MOST_DAYS = 1_000
-
 
 def legs(transfers: DataFrame, *columns: str | Column) -> DataFrame:
     """``(via, side, *columns)``: every row once for its payer and once for its payee."""
@@ -58,15 +49,6 @@ def legs(transfers: DataFrame, *columns: str | Column) -> DataFrame:
     return transfers.select(ends, *columns).where(F.col("via").isNotNull())
 
 
-def on_same_days(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The part of a ledger that can hold some transfers, as a filter that reaches the scan."""
-    days = [row.txn_date for row in transfers.select("txn_date").distinct().take(_MOST_DAYS + 1)]
-    if len(days) > _MOST_DAYS:
-        return ledger
-    dated = F.col("txn_date").isin([day for day in days if day is not None])
-    return ledger.where(dated | F.col("txn_date").isNull() if None in days else dated)
-
-
 def _counterparties(ledger: DataFrame, seeds: DataFrame, own: str, other: str) -> DataFrame:
     """The seeds, each with every distinct account ``via`` at the other end of its transfers."""
     pairs = ledger.select(F.col(own).alias("acct"), F.col(other).alias("via")).dropna()
@@ -164,7 +146,7 @@ def view_rows(ledger: DataFrame, links: DataFrame, *also: str) -> DataFrame:
 
     ``also`` names further columns of the links or legs to keep.
     """
-    repeated = materialize(repeat_rows(links, "listings"))
+    repeated = repeat_rows(links, "listings")
     rows = fanout_join(repeated, linked_legs(ledger, links), LEG_KEY, right_keys=legs(ledger))
     columns = (F.col(name).alias(name.upper()) for name in VIEW_COLUMNS)
     return rows.select("list_name", *columns, *also)

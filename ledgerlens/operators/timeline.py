@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import SECONDS_PER_DAY, moment, week_of
 from ledgerlens.functions.tallies import Tally
-from ledgerlens.operators.joins import HotKeys, lookup_join, prefilter
+from ledgerlens.operators.filters import prefilter
+from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.lists import listed_accounts
 from ledgerlens.operators.relations import (
     LEG_KEY,

@@ -8,6 +8,9 @@ from types import ModuleType
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+HOT_KEY_ROWS_SETTING = "spark.ledgerlens.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 100_000
+
 TASK_VALUES_SETTING = "spark.ledgerlens.taskValues"
 _DEFAULT_TASK_VALUES = 32_000_000
 
@@ -29,6 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a join key is spread over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def task_values(spark: SparkSession) -> int:
     """The most four-byte values that one Python task may be given to hold as a matrix or model."""
     return int(spark.conf.get(TASK_VALUES_SETTING, str(_DEFAULT_TASK_VALUES)))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import prefilter
+from ledgerlens.operators.filters import prefilter
 from ledgerlens.schema import InputError
 from ledgerlens.sources.storage import child_names, exists
 

@@ -9,7 +9,8 @@ from ledgerlens.functions import cleaning
 from ledgerlens.functions.cleaning import SECONDS_PER_HOUR
 from ledgerlens.functions.tallies import Tally
 from ledgerlens.network.edges import between_accounts
-from ledgerlens.operators.joins import lookup_join, prefilter, unseen_rows
+from ledgerlens.operators.filters import prefilter, unseen_rows
+from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.lists import list_rows
 from ledgerlens.operators.relation_reports import listed_transfers
 from ledgerlens.operators.relations import PAID, RECEIVED, legs

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from ledgerlens.operators.joins import HOT_KEY_ROWS_SETTING
-from ledgerlens.session import build_session, overridden
+from ledgerlens.session import HOT_KEY_ROWS_SETTING, build_session, overridden
 from tests.samples import odd_tables, write_tables
 
 

@@ -4,19 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import (
-    HOT_KEY_ROWS_SETTING,
-    RepeatedLookup,
-    fanout_join,
-    lookup_join,
-    prefilter,
-    repeat_rows,
-    unseen_rows,
-)
+from ledgerlens.operators.filters import prefilter, unseen_rows
+from ledgerlens.operators.joins import RepeatedLookup, fanout_join, lookup_join, repeat_rows
 from ledgerlens.operators.ordering import number_rows, running_totals
 from ledgerlens.operators.ranking import MOST_GATHERED, label_top
 from ledgerlens.schema import InputError
-from ledgerlens.session import overridden
+from ledgerlens.session import HOT_KEY_ROWS_SETTING, overridden
 from tests.compare import assert_same_rows
 
 
@@ -64,7 +57,7 @@ def test_fanout_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert largest_share(joined) < 0.3
 
 
-@pytest.mark.parametrize("threshold, most", [("10MB", 2000), ("1KB", 9000), ("-1", 40_000)])
+@pytest.mark.parametrize("threshold, most", [("10MB", 2000), ("1KB", 2000), ("-1", 40_000)])
 def test_prefilter_keeps_all_wanted_rows_and_few_others(spark, threshold, most):
     rows, wanted = spark.range(40_000), spark.range(0, 40_000, 20)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
