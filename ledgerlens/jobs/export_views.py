@@ -10,13 +10,7 @@ from ledgerlens.operators.lists import both_lists
 from ledgerlens.operators.relations import relation_links, view_rows
 from ledgerlens.schema import LIST_NAMES, LISTED_PAYEE
 from ledgerlens.sources.csv_files import export_csv
-from ledgerlens.sources.inputs import (
-    Source,
-    read_alerts,
-    read_ledger,
-    read_roster,
-    view_export_name,
-)
+from ledgerlens.sources.inputs import Inputs, Source, view_export_name
 from ledgerlens.sources.storage import materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -45,8 +39,9 @@ def export_views(
     The ledger is expanded once for both lists, and all inputs are checked before anything is
     written. A rerun replaces the earlier exports.
     """
-    transfers = read_ledger(spark, ledger)
-    lists = both_lists(read_alerts(spark, alerts), read_roster(spark, roster))
+    inputs = Inputs(spark)
+    transfers = inputs.ledger(ledger)
+    lists = both_lists(inputs.alerts(alerts), inputs.roster(roster))
     rows = view_rows(transfers, relation_links(transfers, lists, to_before), "copies")
     sizes = {
         name: F.expr(

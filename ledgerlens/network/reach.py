@@ -11,6 +11,7 @@ from ledgerlens.sources.storage import materialize, materialize_counted, materia
 _FEWEST_HOPS = Rule(
     offer="struct(value.hops + hops AS hops, value.nearest_alert)",
     shortcut={"hops": "first.hops + hops"},
+    improvable="false",
 )
 
 # A value is 2 * day for money paid by an alerted account itself and 2 * day + 1 for money passed
@@ -20,6 +21,7 @@ _EARLIEST_DAY = Rule(
     offer=f"IF(value <= 2L * departs + 1, 2L * arrives + int(relayed OR value > {_ORIGIN}), NULL)",
     shortcut={"departs": "first.departs", "arrives": "arrives", "relayed": "true"},
     passable="first.arrives <= departs",
+    improvable="2L * arrives < value",
 )
 
 

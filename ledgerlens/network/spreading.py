@@ -24,11 +24,13 @@ class Rule:
         shortcut: each further edge column of one edge that stands for two in a row. The columns of
             the first edge are in the struct ``first``, and those of the second are plain.
         passable: whether anything can travel along both of those edges.
+        improvable: whether an edge could still lower the ``value`` that its ``dst`` has got.
     """
 
     offer: str = "value"
     shortcut: Mapping[str, str] = field(default_factory=dict)
     passable: str = "true"
+    improvable: str = "true"
 
 
 def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -49,6 +51,8 @@ def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame
                     return _least(found)
                 found.append(frontier)
         found, steps = [materialize(_least(found))], _STEPS_BETWEEN_SHORTCUTS
+        targeted = lookup_join(edges, found[0].toDF("dst", "value"), "dst", "left")
+        edges = materialize(targeted.where(f"value IS NULL OR {rule.improvable}").drop("value"))
         edges = materialize(_with_shortcuts(edges, frontier, rule))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.schema import ALERT, PREDICT, require_columns
+from ledgerlens.sources.storage import materialize
 
 
 def list_rows(accounts: DataFrame, list_name: str) -> DataFrame:
@@ -31,7 +32,8 @@ def distinct_accounts(accounts: DataFrame) -> DataFrame:
 
 def number_accounts(accounts: DataFrame) -> DataFrame:
     """``(group_p, acct)``: the position of every list row in account order, nulls last."""
-    # The tie-breaker lets the rows of a much repeated account fall into several ranges.
-    rows = accounts.select("acct", F.monotonically_increasing_id().alias("tie_breaker"))
-    order = [F.asc_nulls_last("acct"), "tie_breaker"]
+    # The tie-breaker lets the rows of a much repeated account fall into several ranges. It is
+    # stored first, so that a retried task cannot send a row to another range than before.
+    rows = materialize(accounts.select("acct", F.monotonically_increasing_id().alias("tie")))
+    order = [F.asc_nulls_last("acct"), "tie"]
     return number_rows(rows, order, "group_p").select("group_p", "acct")

@@ -93,7 +93,7 @@ def neighbour_links(
 def memberships(seeds: DataFrame, account: str, lists: str) -> DataFrame:
     """One row per listed account, as column ``account``, with the array of ``lists`` it is on."""
     grouped = seeds.groupBy(F.col("acct").alias(account))
-    return grouped.agg(F.collect_set("list_name").alias(lists))
+    return grouped.agg(F.sort_array(F.collect_set("list_name")).alias(lists))
 
 
 def with_payee_listed(pairs: DataFrame, payee: str, seeds: DataFrame, hot: HotKeys) -> DataFrame:

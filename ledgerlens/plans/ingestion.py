@@ -8,29 +8,30 @@ from ledgerlens.sources.file_tables import (
     LEDGER_FILE,
     ROSTER_FILE,
     VIEW_FILE,
+    FileKind,
     audit_files,
     roster_lines,
 )
-from ledgerlens.sources.inputs import parse_and_report
+
+
+def _ingested(bank: Bank, kind: FileKind) -> DataFrame:
+    intake = FileIntake(bank.spark, bank.output_dir(kind.name), kind)
+    return intake.load(bank.table(f"{kind.name}_files"))
 
 
 def ingest_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transfer files into a typed table, setting aside any file with a defect."""
-    bank = Bank(spark, data_dir)
-    intake = FileIntake(spark, bank.output_dir("ledger"), LEDGER_FILE)
-    return intake.load(bank.table("ledger_files"))
+    return _ingested(Bank(spark, data_dir), LEDGER_FILE)
 
 
 def ingest_view_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load view files in UTF-8 or Big5 into a typed table, reading their numbers leniently."""
-    bank = Bank(spark, data_dir)
-    intake = FileIntake(spark, bank.output_dir("views"), VIEW_FILE)
-    return intake.load(bank.table("view_files"))
+    return _ingested(Bank(spark, data_dir), VIEW_FILE)
 
 
 def ingest_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read roster files whatever their encoding and key header, keeping their lines in order."""
-    return roster_lines(parse_and_report(Bank(spark, data_dir).table("roster_files"), ROSTER_FILE))
+    """Load roster files whatever their encoding and key header, keeping their lines in order."""
+    return roster_lines(_ingested(Bank(spark, data_dir), ROSTER_FILE))
 
 
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ class HourlyChannelVolume(_RunningAggregate):
 class QuickForwards(Monitor):
     """Per account, the payments that left it within an hour after money came in.
 
-    A receipt can arrive long after the payment that it precedes, so each batch judges anew the
+    A receipt can arrive long after the payment that it precedes, so each batch works out anew the
     account-hours that it touches. Joining receipts to payments would pair them all; here a payment
     only looks back to the last receipt, in a window of at most two hours' seconds.
     """

@@ -106,6 +106,12 @@ def test_a_saved_ensemble_refuses_other_features(spark, ensemble, planted, tmp_p
         Ensemble.load(spark, str(tmp_path))
 
 
+def test_an_ensemble_is_not_saved_over_other_files(ensemble, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(InputError, match="is in use"):
+        ensemble.save(str(tmp_path))
+
+
 def test_bags_are_balanced_uniform_and_independent(spark, small_dir):
     rows = rows_of(scoring.balanced_bags(spark, small_dir))
     active = "acct IN (SELECT unnest([from_acct, to_acct]) FROM acct_transaction)"

@@ -175,6 +175,16 @@ def test_delivered_view_files_are_scored_along_their_roster(spark, tiny_dir, tmp
     assert all((row.probability > 0) == (row.acct in candidates) for row in scores.collect())
 
 
+def test_a_run_lists_every_delivered_file_that_it_left_out(spark, small_dir, tmp_path):
+    bank, run = Bank(spark, small_dir), ScoringRun(spark, tmp_path, SMALL, STAMP)
+    run.from_views(bank.path("view_files"), bank.path("roster_files"), member_budget=0)
+    audit = ingestion.audit_input_files(spark, small_dir)
+    rejected = audit.where("file_kind != 'ledger' AND status != 'ok'")
+    _, records = read_export(tmp_path / f"run_{STAMP}" / "files_left_out")
+    assert records
+    assert_same_rows(records, rejected.selectExpr("file_kind || ' file ' || file_id", "status"))
+
+
 def test_recording_a_run_twice_logs_it_once(spark, tmp_path):
     log = RunLog(spark, str(tmp_path))
     for top_n in (1, 2):
