@@ -5,15 +5,16 @@ All trees of a grove advance together, one level at a time, so there is no Pytho
 nodes or trees. Spark decides which rows and groves meet in which task; see ``ensemble``.
 """
 
-from collections.abc import Iterator
-from math import isqrt
+from collections.abc import Iterable, Iterator
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
 from numpy.random import Generator
 
-# Rows times trees handled at once: enough to amortise NumPy's calls, few enough to stay in cache.
+# How much is handled at once: enough to amortise NumPy's calls, few enough to stay in cache.
 _BATCH_CELLS = 75_000
+_POINTS_AT_ONCE = 2_000
 _LEVELS_PER_STRIDE = 4
 
 # Votes are multiples of one over this number, so their sums are exact in whatever order they meet.
@@ -52,9 +53,9 @@ def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
     cuts = distinct[:-1] / 2 + distinct[1:] / 2
     if len(distinct) > max_bins:
         # A very frequent value, usually 0, needs one bin and must not use up the others.
-        reached = np.minimum(counts, len(values) / max_bins).cumsum()[:-1]
+        reached = np.minimum(counts, len(values) / max_bins).cumsum()
         quantiles = np.arange(1, max_bins) * reached[-1] / max_bins
-        cuts = cuts[np.unique(reached.searchsorted(quantiles))]
+        cuts = np.unique(cuts.take(reached.searchsorted(quantiles), mode="clip"))
     return np.append(cuts, np.full(max_bins - len(cuts), np.inf, np.float32))
 
 
@@ -177,26 +178,33 @@ def grow_forest(
 
 def _leaves(grove: Grove, points: np.ndarray) -> np.ndarray:
     """The leaf that each point reaches in each tree, as a (tree, point) array."""
-    feature, child = grove.feature.astype(np.intp), grove.child.astype(np.intp)
     leaves = np.repeat(np.arange(grove.trees), len(points))
     row_starts = np.tile(np.arange(len(points)) * points.shape[1], grove.trees)
     moving = np.arange(len(leaves))
     while len(moving):
         node, row_start = leaves.take(moving), row_starts.take(moving)
         for _ in range(_LEVELS_PER_STRIDE):
-            above = points.take(row_start + feature.take(node)) > grove.threshold.take(node)
-            node = child.take(node) + above
+            above = points.take(row_start + grove.feature.take(node)) > grove.threshold.take(node)
+            node = grove.child.take(node) + above
         leaves[moving] = node
-        moving = moving.compress(child.take(node) != node)
+        moving = moving.compress(grove.child.take(node) != node)
     return leaves.reshape(grove.trees, -1)
 
 
-def votes(grove: Grove, points: np.ndarray) -> np.ndarray:
-    """Per point, the sum over the grove's trees of its leaf's share of label 1."""
-    shares = np.rint(grove.value.astype(np.float64) * _VOTE_GRID) / _VOTE_GRID
-    stretch = max(_BATCH_CELLS, len(shares)) // grove.trees
-    parts = (points[start : start + stretch] for start in range(0, len(points), stretch))
-    return np.concatenate([shares.take(_leaves(grove, part)).sum(axis=0) for part in parts])
+def votes(forest: Iterable[Grove], points: np.ndarray) -> np.ndarray:
+    """Per point, the sum over all trees of its leaf's share of label 1."""
+    groves = [
+        grove._replace(
+            feature=grove.feature.astype(np.intp),
+            child=grove.child.astype(np.intp),
+            value=np.rint(grove.value.astype(np.float64) * _VOTE_GRID) / _VOTE_GRID,
+        )
+        for grove in forest
+    ]
+    parts = np.array_split(points, ceil(len(points) / _POINTS_AT_ONCE))
+    return np.concatenate(
+        [sum(each.value.take(_leaves(each, part)).sum(axis=0) for each in groves) for part in parts]
+    )
 
 
 def vote_changes(grove: Grove, points: np.ndarray) -> np.ndarray:

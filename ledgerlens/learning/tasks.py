@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,17 @@ def _grove_row(grove: Grove, bag: int, first_tree: int) -> pa.RecordBatch:
     )
 
 
-def _groves(table: pa.Table) -> Iterator[tuple[int, Grove]]:
-    for batch in table.to_batches(max_chunksize=1):
-        for row in batch.to_pylist():
-            nodes = {name: np.frombuffer(row[name], kind) for name, kind in _NODE_TYPES.items()}
-            yield row["bag"], Grove(row["trees"], gain=np.array(row["gain"]), **nodes)
+def _forests(table: pa.Table) -> dict[int, list[Grove]]:
+    """The groves of each bag, as views of the table's memory."""
+    forests = defaultdict(list)
+    for row in range(len(table)):
+        nodes = {
+            name: np.frombuffer(table[name][row].as_buffer(), kind)
+            for name, kind in _NODE_TYPES.items()
+        }
+        trees, gain = table["trees"][row].as_py(), np.asarray(table["gain"][row].values)
+        forests[table["bag"][row].as_py()].append(Grove(trees, gain=gain, **nodes))
+    return forests
 
 
 def fit_team(rows: pa.Table, seed: int, **shape: int) -> Iterator[pa.RecordBatch]:
@@ -86,11 +93,10 @@ def _per_account(accounts: pa.Table, groves: pa.Table, columns: dict[int, np.nda
 
 def vote_block(accounts: pa.Table, groves: pa.Table) -> pa.Table:
     """Per account, the bags of these groves as ``key`` and their trees' votes as ``value``."""
-    sums = defaultdict(float)
-    if len(accounts):
-        points = as_matrix(accounts["features"])
-        for bag, grove in _groves(groves):
-            sums[bag] += votes(grove, points)
+    if not len(accounts):
+        return _per_account(accounts, groves, {})
+    points = as_matrix(accounts["features"])
+    sums = {bag: votes(forest, points) for bag, forest in _forests(groves).items()}
     return _per_account(accounts, groves, sums)
 
 
@@ -99,7 +105,7 @@ def explain_block(accounts: pa.Table, groves: pa.Table) -> pa.Table:
     if not len(accounts) or not len(groves):
         return _per_account(accounts, groves, {})
     points = as_matrix(accounts["features"])
-    changes = sum(vote_changes(grove, points) for _, grove in _groves(groves))
+    changes = sum(vote_changes(grove, points) for grove in chain(*_forests(groves).values()))
     return _per_account(accounts, groves, dict(enumerate(changes.T)))
 
 

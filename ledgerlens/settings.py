@@ -1,9 +1,14 @@
 """Everything that decides the outcome of a scoring run."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import SparkSession
 
 from ledgerlens.functions.catalog import DEFAULT_GROUPS, FEATURE_GROUPS
 from ledgerlens.schema import LISTED_PAYEE, TO_BEFORE_READINGS, InputError
+from ledgerlens.sources.storage import read_json, write_json
+
+_DOCUMENT = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -58,3 +63,11 @@ class ScoringSettings:
     def flipping(self, group: str) -> "ScoringSettings":
         """The same settings with one feature group switched the other way."""
         return replace(self, feature_groups=tuple(set(self.feature_groups) ^ {group}))
+
+    def claim(self, spark: SparkSession, folder: str) -> None:
+        """Note these settings in a job's folder, or fail if it was begun with others."""
+        recorded = read_json(spark, folder, _DOCUMENT)
+        if recorded is None:
+            write_json(spark, folder, _DOCUMENT, asdict(self))
+        elif ScoringSettings(**recorded) != self:
+            raise InputError(f"{folder} was begun with different settings: {recorded}")

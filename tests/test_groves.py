@@ -30,7 +30,7 @@ def test_a_forest_learns_a_rule_and_credits_its_features():
     groves = forest(*noisy_rule(5000, seed=0))
     points, labels = noisy_rule(2000, seed=1)
     assert len(groves) > 1 and sum(grove.trees for grove in groves) == 30
-    assert np.mean((sum(votes(grove, points) for grove in groves) > 15) == labels) > 0.9
+    assert np.mean((votes(groves, points) > 15) == labels) > 0.9
     gain = sum(grove.gain for grove in groves)
     assert gain[:2].sum() > 0.75 * gain.sum() and gain[5] == 0
 
@@ -43,7 +43,7 @@ def test_trees_respect_their_limits_and_vote_with_their_leaves(max_depth, min_le
     leaves = np.array([[nodes[-1] for nodes in tree] for tree in paths])
     assert max(len(nodes) for tree in paths for nodes in tree) <= max_depth + 1
     assert np.unique(leaves, return_counts=True)[1].min() >= min_leaf_rows
-    assert votes(grove, points) == pytest.approx(grove.value[leaves].sum(axis=0), abs=1e-4)
+    assert votes([grove], points) == pytest.approx(grove.value[leaves].sum(axis=0), abs=1e-4)
 
 
 def test_the_first_split_is_the_best_by_brute_force():
@@ -70,7 +70,7 @@ def test_changes_by_feature_add_up_to_the_votes():
     points, labels = noisy_rule(300, seed=4)
     (grove,) = forest(points, labels)
     explained = grove.value[: grove.trees].sum() + vote_changes(grove, points).sum(axis=1)
-    assert explained == pytest.approx(votes(grove, points), abs=1e-4)
+    assert explained == pytest.approx(votes([grove], points), abs=1e-4)
 
 
 def test_equal_points_give_trees_without_splits():
@@ -81,4 +81,4 @@ def test_equal_points_give_trees_without_splits():
 def test_infinite_values_are_ordinary_extremes():
     points = np.repeat(np.array([[-np.inf], [np.inf]], np.float32), 30, axis=0)
     (grove,) = forest(points, points[:, 0] > 0)
-    assert votes(grove, points[[0, -1]]).tolist() == [0, 30]
+    assert votes([grove], points[[0, -1]]).tolist() == [0, 30]
