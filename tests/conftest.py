@@ -4,16 +4,27 @@ import os
 
 import pytest
 
-from ledgerlens.session import HOT_KEY_ROWS_SETTING, build_session, overridden
-from tests.samples import odd_tables, write_tables
+from ledgerlens.session import build_session, overridden
+from tests.samples import AS_IF_LARGE, odd_tables, write_tables
+
+# The tests run thousands of tiny jobs. These settings cut the cost of each and change no plan.
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **LOW_OVERHEAD,
     }
     session = build_session("ledgerlens-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,9 +54,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Forbid broadcasts and call five rows hot, so small tables take the plans of large ones."""
-    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
-    with overridden(spark, conf):
+    """Let small tables take the plans of large ones."""
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS
 from ledgerlens.schema import DETAIL_COLUMNS, TRANSFER_COLUMNS
+from ledgerlens.session import HOT_KEY_ROWS_SETTING
+
+# No broadcasts, and five rows make a key hot, so that small tables take the plans of large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
 
 TEXT, INT, LONG, DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
 _LEDGER = dict.fromkeys(TRANSFER_COLUMNS, TEXT) | {"txn_amt": DOUBLE, "txn_date": INT}
