@@ -80,11 +80,6 @@ class Tally:
             for value in each.values
         }
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the tally's columns."""
-        return [*self._sums(), *_EXTREMES]
-
     def of_rows(self) -> list[Column]:
         """Aggregates that tally cleaned transfer rows."""
         extremes = {name: f"{pick}({value})" for name, (pick, value) in _EXTREMES.items()}

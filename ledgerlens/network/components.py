@@ -78,8 +78,7 @@ def strongly_connected_groups(edges: DataFrame) -> DataFrame:
     cheap search. In each later pass, every remaining node is a pivot.
     """
     busiest_first = [F.expr("-floor(log2(least(outgoing, incoming)))"), F.xxhash64("node"), "node"]
-    numbers = number_rows(_passing_nodes(edges), busiest_first, "id")
-    numbers = materialize(numbers.select("node", "id"))
+    numbers = number_rows(_passing_nodes(edges), busiest_first, "id").select("node", "id")
     edges = materialize(renamed(edges, numbers))
     pivots, groups = numbers.where("id = 1").selectExpr("id AS node"), []
     while True:

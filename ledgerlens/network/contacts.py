@@ -22,7 +22,7 @@ def exposure(ledger: DataFrame, accounts: DataFrame, alerted: DataFrame) -> Data
     of_alerted = lookup_join(ends, alerted, "acct", "left_semi", hubs)
     alerts_near = of_alerted.groupBy("contact").agg(F.count_distinct("acct").alias("alerts_near"))
 
-    own = mark_members(accounts, "acct", alerted, "itself_alerted")
+    own = mark_members(accounts, "acct", alerted, "itself_alerted", NO_HOT_KEYS)
     contacts = prefilter(ends, accounts).groupBy("acct", "contact")
     contacts = contacts.agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
     contacts = lookup_join(contacts, own, "acct", hot=hubs)

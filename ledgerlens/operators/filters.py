@@ -22,11 +22,12 @@ def can_prefilter(wanted: DataFrame) -> bool:
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Skip most rows whose key is not in ``wanted``; only for rows that a later join would drop.
 
-    The keys, of the same names and types in both frames, are condensed into a Bloom filter: each
-    sets three bits of one word. What is broadcast is therefore bounded however many keys there
-    really are. If they would fill the filter, all rows pass.
+    The keys are condensed into a Bloom filter, in which each sets three bits of one word. What is
+    broadcast is therefore bounded however many keys there really are. All rows pass if the keys
+    would fill the filter, or if their types differ between the frames and so would their hashes.
     """
-    if not can_prefilter(wanted):
+    own, others = (side.select(*wanted.columns).dtypes for side in (rows, wanted))
+    if [kind for _, kind in own] != [kind for _, kind in others] or not can_prefilter(wanted):
         return rows
     words = min(_MOST_WORDS, _FEWEST_WORDS + estimated_bytes(wanted) // _KEY_BYTES_PER_WORD)
     key = f"xxhash64({', '.join(wanted.columns)})"

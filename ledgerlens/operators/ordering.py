@@ -1,6 +1,8 @@
 """Positions and running totals over a whole table, without sorting it in one task."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,17 +22,16 @@ _ROWS_PER_PARTITION = 50_000
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position in ``order``, from 1 and without gaps.
 
-    Every range of the order is sorted and counted by its own task. The only thing gathered and
-    broadcast is one row count per range.
+    Every range of the order is sorted and counted by its own task. The only thing gathered is one
+    row count per range.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
-    stored = stored.withColumn("range_no", F.shiftright(name, _ROW_BITS))
-    sizes = stored.groupBy("range_no").count()
-    ahead = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
-    offsets = F.broadcast(sizes.select("range_no", ahead.alias("rows_ahead")))
-    position = F.col("rows_ahead") + F.col(name) % (1 << _ROW_BITS) + 1
-    return stored.join(offsets, "range_no").select(*rows.columns, position.alias(name))
+    range_no, within_range = F.shiftright(name, _ROW_BITS), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(stored.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<long>")[range_no.cast("int")]
+    return stored.withColumn(name, start + within_range)
 
 
 def running_totals(

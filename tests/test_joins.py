@@ -65,6 +65,11 @@ def test_prefilter_keeps_all_wanted_rows_and_few_others(spark, threshold, most):
     assert wanted.subtract(kept).isEmpty() and kept.count() <= most
 
 
+def test_prefilter_loses_nothing_when_key_types_differ(spark):
+    rows = spark.range(100)
+    assert prefilter(rows, rows.selectExpr("int(id) AS id")).count() == 100
+
+
 def test_rows_repeat_beyond_the_length_of_one_sequence(spark):
     rows = spark.createDataFrame([(1,), (10_000,), (25_001,)], "times long")
     counts = repeat_rows(rows, "times").distinct().groupBy("times").count()
