@@ -17,11 +17,10 @@ from ledgerlens.operators.sizes import fits_broadcast, reads_little
 from ledgerlens.session import hot_key_rows, shuffle_partitions
 from ledgerlens.sources.storage import materialize, materialize_counted
 
-# Only this many keys are spread; each of the others holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_FEWEST_ROWS_TO_SPREAD = 500
+_SAMPLED_ROWS_PER_HOT_KEY = 25
 
-# A cell of a many-to-many join may yield this many times the rows that make a key hot.
+# A cell of a many-to-many join may yield this many times the rows that make a key large.
 _CELL_OUTPUT_FACTOR = 40
 _MOST_BROADCAST_ROWS = 1_000_000
 _LONGEST_SEQUENCE = 10_000
@@ -40,12 +39,19 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        """Hashes of the hot keys. The sample steers only where rows go, never which rows join."""
-        hot_rows = hot_key_rows(self._keys.sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        counts = self._keys.sample(fraction, seed=0).select(F.xxhash64("*").alias("key"))
-        hot = counts.groupBy("key").count().where(F.col("count") >= hot_rows * fraction)
-        return [row.key for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+        """Hashes of all keys with over half the rows of an average task.
+
+        There are thus at most two per shuffle partition. The sample that finds them steers only
+        where rows go, never which rows join.
+        """
+        spark = self._keys.sparkSession
+        fewest_rows = min(_FEWEST_ROWS_TO_SPREAD, hot_key_rows(spark))
+        most_keys = 2 * shuffle_partitions(spark)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / fewest_rows)
+        sample = self._keys.sample(fraction, seed=0).select(F.xxhash64("*").alias("key"))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
+        least = max(counts.pop(None, 0) / most_keys, fewest_rows * fraction)
+        return [key for key, count in counts.items() if count >= least]
 
     def slices(self, columns: Sequence[str]) -> Column:
         """Over how many tasks the key in these columns is spread: all if it is hot, else one."""
