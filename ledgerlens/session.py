@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from types import ModuleType
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -33,7 +34,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a join key is spread over several tasks."""
+    """The number of rows that make a join key large, whatever its share of the table."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -51,7 +52,10 @@ def ship_with_tasks(*modules: ModuleType) -> None:
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply a Spark action to each item, a few at a time, so that they share idle cores."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in jobs]
 
 

@@ -3,9 +3,11 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 EARLIER_VERSIONS = "_earlier"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+# The path that ``materialize`` made up for each of its tables. No other path is ever deleted.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -128,7 +133,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[stored] = path
+    _scope.get([]).append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned; any other frame is left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialised in a block, but for those passed to the function it gives."""
+    made: list[DataFrame] = []
+    outer, token = _scope.get([]), _scope.set(made)
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            outer.append(table)
+        return table
+
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*made)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
