@@ -2,22 +2,22 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 PATH_BITS = 192
 
 # Element names, by how HTML lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "canvas iframe noframes noscript object script style svg template title".split()
-)
+_UNSEEN = frozenset("audio canvas iframe noframes noscript object svg template video".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_CONTROLS = frozenset("button label select".split())
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
     "dd": ("dd", "dt"),
@@ -33,7 +33,7 @@ _ENDED_BY = {
 # Names of elements, and words in a class, id or role, by which pages say what a part is for.
 CONTENT_CUES = tuple("<article> <main> article content entry main post story".split())
 FURNITURE_CUES = tuple(
-    "<aside> <button> <dialog> <footer> <form> <header> <nav> <select> <textarea> ad ads advert "
+    "<aside> <button> <dialog> <footer> <form> <header> <nav> <select> ad ads advert "
     "advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter "
     "notice popup promo related replies share sidebar social sponsor sponsored subscribe "
@@ -47,6 +47,19 @@ _OWN_BITS = {
     token: bit for bit, token in enumerate((*CONTENT_CUES, *FURNITURE_CUES, *_COMMON_ELEMENTS))
 }
 
+# Whatever begins like markup matches, if need be up to the end of the page, so nothing backtracks.
+_MARKUP = re.compile(
+    r"""<(?:
+        (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
+      | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+      | !(?=--) .*? (?:-->|\Z)
+      | [!?/] [^>]* >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# A reference beyond the last code point, whose digits could be too many to convert.
+_OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{8})\d*|&#0+(?=\d)", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -89,90 +102,97 @@ class _Element(NamedTuple):
     unseen: bool
 
 
-class BlockReader(HTMLParser):
-    """Reads pages one after another, in time linear in their size however badly they nest."""
+class BlockReader:
+    """Reads pages one after another, in time linear in their size however malformed they are."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self._own_path = lru_cache(4_096)(self._path_of_element)
+        self._described = lru_cache(4_096)(_describe)
 
     def read(self, html: str) -> list[Block]:
         """The non-empty blocks of a page, with references decoded and white space collapsed."""
-        self.reset()
-        self.feed(html)
-        self.close()
-        self._end_block()
-        return self._blocks
-
-    def reset(self) -> None:
-        super().reset()
+        page, (leading, *parts) = _Page(), _MARKUP.split(html)
+        page.add_text(leading.removeprefix("\N{BYTE ORDER MARK}"))
+        for _, closing, tag, attributes, text in batched(parts, 5):
+            if closing:
+                page.end(tag.lower())
+            elif tag:
+                page.start(tag := tag.lower(), *self._described(tag, attributes))
+                if tag in _UNSEEN and attributes.endswith("/"):
+                    page.end(tag)
+            if text:
+                page.add_text(text)
+        page.end_block()
+        return page.blocks
+
+
+def _describe(tag: str, attributes: str) -> tuple[int, bool]:
+    """An element's own part of the path, and whether it is hidden from a reader."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    # The classes of these two describe the whole page, as in "has-sidebar".
+    names = () if tag in ("html", "body") else ("class", "id", "role")
+    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in names))
+    hidden = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    return path_of(f"<{tag}>", *map(str.lower, words)), bool(hidden)
+
+
+class _Page:
+    """The finished blocks of a page, the text of the next one, and the elements still open."""
+
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
         self._stack = [_Element("", "", 0, 0, False)]
-        self._open: Counter[str] = Counter()
-        self._blocks: list[Block] = []
+        self._open: defaultdict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._linked = self._shared = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        unseen, names = tag in _UNSEEN, ""
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                names += f" {value}"
-            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
-                unseen = True
+    def start(self, tag: str, own: int, unseen: bool) -> None:
         breaks = tag not in _INLINE and tag not in _UNSEEN
-        if breaks:
-            self._end_block()
-            while tag not in _VOID and self._is_ended_by(tag):
-                self.handle_endtag(self._stack[-1].block_tag)
+        if breaks and not self._stack[-1].unseen:
+            self.end_block()
         if tag in _VOID:
             return
+        while breaks and self._ends_open_block(tag):
+            self.end(self._stack[-1].block_tag)
         _, block_tag, path, depth, within_unseen = self._stack[-1]
         if breaks:
-            own = self._own_path(tag, names)
             # The header of an article is its headline, and not the page's.
             own &= ~_HEADER if (path | own) & _ARTICLE else own
-            block_tag, path, depth = tag, path | own, depth + 1
+            path, depth = path | own, depth + 1
+        block_tag = block_tag if tag in _INLINE else tag
         self._stack.append(_Element(tag, block_tag, path, depth, unseen or within_unseen))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self._end_block()
+    def end(self, tag: str) -> None:
         while self._open[tag]:
-            if self._stack[-1].depth > self._stack[-2].depth:
-                self._end_block()
-            ended = self._stack.pop().tag
-            self._open[ended] -= 1
-            self._shared = min(self._shared, self._stack[-1].depth)
-            if ended == tag:
+            outer, inner = self._stack[-2:]
+            if inner.depth > outer.depth and not inner.unseen:
+                self.end_block()
+                self._shared = min(self._shared, outer.depth)
+            self._open[self._stack.pop().tag] -= 1
+            if inner.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._stack[-1].unseen:
-            self._pieces.append(data)
-            self._linked += len(data) if self._open["a"] else 0
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(text)
+            self._linked += len(text) if self._open["a"] else 0
 
-    @staticmethod
-    def _path_of_element(tag: str, names: str) -> int:
-        # The classes of these two describe the whole page, as in "has-sidebar".
-        words = [] if tag in ("html", "body") else _NAME_PART.findall(names)
-        return path_of(f"<{tag}>", *map(str.lower, words))
-
-    def _is_ended_by(self, tag: str) -> bool:
-        around = self._stack[-1].block_tag
-        return around == "p" or tag in _ENDED_BY.get(around, ())
-
-    def _end_block(self) -> None:
-        around = self._stack[-1]
+    def end_block(self) -> None:
         if not self._pieces:
             return
-        raw = "".join(self._pieces)
+        around, raw = self._stack[-1], "".join(self._pieces)
         if text := " ".join(raw.split()):
             link_share = self._linked / len(raw)
-            self._blocks.append(Block(text, around.path, around.depth, self._shared, link_share))
+            self.blocks.append(Block(text, around.path, around.depth, self._shared, link_share))
             self._shared = around.depth
         self._pieces, self._linked = [], 0
 
+    def _ends_open_block(self, tag: str) -> bool:
+        around = self._stack[-1].block_tag
+        return around == "p" and tag not in _CONTROLS or tag in _ENDED_BY.get(around, ())
+
 
 def marked_content(blocks: list[Block]) -> list[bool] | None:
     """Which blocks a page's own markup declares to be content, or None if it declares none."""

@@ -39,8 +39,8 @@ _FEATURES = PATH_BITS + _WORD_BUCKETS + _MEASURES
 
 _MADE_PAGES = 1_200
 _BORROWED_WORDS = 100_000
-_BLOCKS_PER_EXAMPLE = 200
-_STEPS = 250
+_BLOCKS_PER_EXAMPLE = 80
+_STEPS = 400
 # The cues that are hidden from one training page after another.
 _HIDDEN_CUES = (0, CONTENT, 0, CONTENT | FURNITURE)
 
@@ -57,7 +57,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).astype(np.float32)
     sizes = np.diff(words.firsts).astype(np.float32)
     shares = counts.reshape(-1, _WORD_BUCKETS) / np.maximum(sizes, 1)[:, None]
-    features[:, PATH_BITS:-_MEASURES] = np.sqrt(shares)
+    features[:, PATH_BITS:-_MEASURES] = np.sqrt(shares) / 2
 
     features[:, -_MEASURES] = np.minimum(np.log1p(sizes), 5) / 2
     nesting = [

@@ -31,23 +31,42 @@ _NOTICES = (
 )
 _COMMENT_HEADINGS = ("Comments", "Leave a reply", "Reader comments", "Responses")
 
+_LONGEST_TEXT = 600
+
 
 class PageMaker:
     """Makes pages whose markup says truly which of their blocks are the article."""
 
     def __init__(self, words: Sequence[str], seed: int = 0) -> None:
         self._random = random.Random(seed)
-        self._words = [*words, *(self._name() for _ in range(200))]
+        self._borrowed = words
+        self._names = [self._name() for _ in range(5_000)]
+        self._words: Sequence[str] = ()
 
     def page(self) -> str:
         """One more page."""
-        if self._chance(0.1):
+        self._words = self._vocabulary()
+        body = self._bare_body() if self._chance(0.25) else self._full_body()
+        return f"<html><body>{body}</body></html>" if self._chance(0.8) else body
+
+    def _vocabulary(self) -> Sequence[str]:
+        """Sampled text, or else a language of the page's own, so that no word counts by chance."""
+        if len(self._borrowed) > _LONGEST_TEXT and self._chance(0.5):
+            return self._borrowed
+        names = self._random.sample(self._names, 300)
+        return self._random.choices(names, [1 / rank for rank in range(1, 301)], k=1_000)
+
+    def _bare_body(self) -> str:
+        if self._chance(0.5):
             return self._wrapped(self._article())
+        text = self._several(self._paragraph, 3) if self._chance(0.7) else self._text(100)
+        return self._marked(CONTENT_CUES, text)
+
+    def _full_body(self) -> str:
         above = [self._header, self._menu, self._notice, self._notice, self._sidebar, self._form]
         below = [self._comments, self._sidebar, self._notice, self._form]
         middle = self._wrapped(self._article() + self._some(below))
-        body = self._wrapped(self._some(above) + middle + self._some([self._footer], 0.8))
-        return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
+        return self._wrapped(self._some(above) + middle + self._some([self._footer], 0.8))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -56,7 +75,7 @@ class PageMaker:
         return "".join(self._random.choices(ascii_lowercase, k=self._random.randint(5, 8)))
 
     def _text(self, most_words: int) -> str:
-        start = self._random.randrange(len(self._words))
+        start = self._random.randrange(len(self._words) - most_words)
         return escape(" ".join(self._words[start : start + self._random.randint(1, most_words)]))
 
     def _some(self, parts: Sequence[Callable[[], str]], probability: float = 0.45) -> str:
@@ -93,7 +112,7 @@ class PageMaker:
 
     def _paragraph(self) -> str:
         link = self._link() + self._text(30) if self._chance(0.2) else ""
-        most_words = self._random.choice((8, 60, 150, 150, 600))
+        most_words = self._random.choice((8, 60, 150, 150, _LONGEST_TEXT))
         return self._element(("p", "p", "p", "p", "div"), f"{self._text(most_words)} {link}")
 
     def _passage(self) -> str:

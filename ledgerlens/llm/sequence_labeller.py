@@ -8,7 +8,8 @@ import numpy as np
 from ledgerlens.llm.fitting import Adam, sigmoid
 
 _WIDTH = 24
-_CELLS_PER_BATCH = 2_048
+_CELLS_PER_BATCH = 4_096
+_SEQUENCES_PER_STEP = 24
 _RATE = 0.01
 _DECAY = 1e-5
 
@@ -86,11 +87,10 @@ class SequenceLabeller:
     def fit(
         self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], steps: int
     ) -> None:
-        """Train in place on batches taken in a fixed random order, at a falling rate."""
-        batches, optimiser = list(_batches(sequences)), Adam(list(vars(self).values()))
-        order = np.random.default_rng(0).permutation(len(batches))
+        """Train in place on random batches of non-empty sequences, at a falling rate."""
+        random, optimiser = np.random.default_rng(0), Adam(list(vars(self).values()))
         for step in range(steps):
-            batch = batches[order[step % len(batches)]]
+            batch = random.integers(len(sequences), size=_SEQUENCES_PER_STEP)
             gradients = self.gradients([sequences[n] for n in batch], [labels[n] for n in batch])
             decayed = [one + _DECAY * value for one, value in zip(gradients, vars(self).values())]
             optimiser.step(decayed, _RATE * min(1, 2 * (1 - step / steps)))
@@ -143,7 +143,8 @@ class SequenceLabeller:
         state = cell = np.zeros_like(states[0])
         for step in range(len(drive)):
             total = drive[step] + state @ self.recurrent
-            enter, keep, emit = opened = np.split(sigmoid(total[..., :-_WIDTH]), 3, axis=-1)
+            squashed = sigmoid(total[..., :-_WIDTH]).reshape(2, -1, 3, _WIDTH)
+            enter, keep, emit = opened = squashed.transpose(2, 0, 1, 3)
             proposal = np.tanh(total[..., -_WIDTH:])
             next_cell = keep * cell + enter * proposal
             shown = np.tanh(next_cell)
