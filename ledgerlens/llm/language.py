@@ -19,6 +19,7 @@ from ledgerlens.llm.fitting import lot, passing_share, sigmoid, softmax
 from ledgerlens.operators.ordering import first_rows_per_group
 from ledgerlens.session import shuffle_partitions
 from ledgerlens.sources.literals import literal_table
+from ledgerlens.sources.storage import materialize_measured
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 8_000
@@ -135,7 +136,9 @@ def _sample(docs: DataFrame, sample_rows: int) -> tuple[DataFrame, list[str]]:
     shares = F.broadcast(literal_table(docs.sparkSession, shares, "lang string, share double"))
     likely = labelled.select("*", lot("text")).join(shares, "lang").where("lot < share")
     usable = likely.where(F.col("text").rlike(r"\p{L}")).distinct()
-    return first_rows_per_group(usable, ["lang"], ["lot"], quota, "place"), sorted(counts)
+    sample = first_rows_per_group(usable, ["lang"], ["lot"], quota, "place")
+    sample, measured = materialize_measured(sample, languages=F.collect_set("lang"))
+    return sample, sorted(measured["languages"])
 
 
 def _contests(groups: Sequence[Sequence[str]]) -> Iterator[dict[str, int]]:

@@ -23,7 +23,7 @@ from ledgerlens.sources.storage import materialize
 CONTAINMENT = 0.9
 
 # A block ends at a blank line or where a line ends a sentence, so wrapped notices stay whole.
-BLOCK_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
+BLOCK_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = f"[^{WORD_BREAK}]+"

@@ -27,6 +27,8 @@ THRESHOLD = 0.5
 _GRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
 _ROWS_PER_TASK = 2_000
+# Shorter texts are filled up with zero vectors, so that one stray n-gram cannot decide them.
+_FEWEST_GRAMS = 800
 
 # An n-gram leans to a class if its rates differ by this logarithm, at a significance of 0.001.
 _LEAST_LEAN = 1.5
@@ -57,7 +59,7 @@ class Subwords:
             owners = np.searchsorted(grams.starts, known, "right") - 1
             np.add.at(counts, owners * width + np.searchsorted(self.buckets, buckets[known]), 1.0)
             totals += np.add.reduceat(buckets > 0, grams.starts, dtype=np.int32)
-        return counts.reshape(len(texts), width) / np.maximum(totals, 1)[:, None]
+        return counts.reshape(len(texts), width) / np.maximum(totals, _FEWEST_GRAMS)[:, None]
 
     @cached_property
     def _is_known(self) -> np.ndarray:
