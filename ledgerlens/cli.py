@@ -8,16 +8,16 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS
-from ledgerlens.jobs import results
 from ledgerlens.jobs.export_views import export_views
 from ledgerlens.jobs.ingest import FileIntake
-from ledgerlens.jobs.scoring import ScoringRun, score_with_saved
+from ledgerlens.jobs.rescoring import RescoringRun
+from ledgerlens.jobs.review import PeriodInputs, ReviewPeriod
+from ledgerlens.jobs.scoring import ScoringRun
 from ledgerlens.operators.ranking import preview
 from ledgerlens.schema import LISTED_PAYEE, TO_BEFORE_READINGS, InputError
 from ledgerlens.session import build_session
 from ledgerlens.settings import ScoringSettings
-from ledgerlens.sources.file_tables import LEDGER_FILE, read_drop_folder
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.file_tables import LEDGER_FILE
 
 logger = logging.getLogger("ledgerlens")
 
@@ -27,19 +27,27 @@ _LOCATIONS = {
     "roster": "the accounts to score, in the order that results are wanted in",
     "views": "the output folder of export-views, or a table of view rows or of view files",
     "ensemble": "a saved ensemble, such as the run_<timestamp> folder of a finished run",
-    "files": "a folder of delivered transfer files",
+    "files": "delivered transfer files: a folder for ingest, a table of them for close-period",
+    "deliveries": "delivered transfers with record_id and delivery_day",
+    "changes": "additions to and removals from both lists",
+    "run-log": "the settings of runs made elsewhere",
+    "run-scores": "the scores of those runs",
     "output": "the folder to write to",
 }
+_PERIOD_INPUTS = "ledger alerts roster deliveries files changes run-log run-scores"
 
 
 def _export_views(spark: SparkSession, args: argparse.Namespace) -> None:
     export_views(spark, args.ledger, args.alerts, args.roster, args.output, args.to_before)
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+def _settings(args: argparse.Namespace) -> ScoringSettings:
     given = {field.name: getattr(args, field.name, None) for field in fields(ScoringSettings)}
-    settings = ScoringSettings(**{name: v for name, v in given.items() if v is not None})
-    run = ScoringRun(spark, args.output, settings, args.timestamp)
+    return ScoringSettings(**{name: value for name, value in given.items() if value is not None})
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = ScoringRun(spark, args.output, _settings(args), args.timestamp)
     if "views" in args:
         result = run.from_views(args.views, args.roster, args.member_budget)
     else:
@@ -51,12 +59,21 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = materialize(score_with_saved(spark, args.ensemble, args.ledger, args.roster))
-    results.write_submission(lines, "line_no", args.output, results.new_timestamp())
+    run = RescoringRun(spark, args.ensemble, args.output, args.top_n)
+    if "views" in args:
+        run.from_views(args.views, args.roster)
+    else:
+        run.from_ledger(args.ledger, args.roster)
+
+
+def _close_period(spark: SparkSession, args: argparse.Namespace) -> None:
+    given = PeriodInputs(*(getattr(args, field.name) for field in fields(PeriodInputs)))
+    review = ReviewPeriod(spark, args.output, _settings(args), args.timestamp).close(given)
+    review.where("newly_flagged").orderBy("roster_position").show()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    FileIntake(spark, args.output, LEDGER_FILE).load(read_drop_folder(spark, args.files))
+    FileIntake(spark, args.output, LEDGER_FILE).load_folder(args.files)
 
 
 def _add_scoring_options(command: argparse.ArgumentParser) -> None:
@@ -68,7 +85,6 @@ def _add_scoring_options(command: argparse.ArgumentParser) -> None:
             option = f"--{field.name.replace('_', '-')}"
             command.add_argument(option, type=int, help=f"default {field.default}")
     command.add_argument("--timestamp", help="names the run; repeat it to resume a stopped one")
-    command.add_argument("--member-budget", type=int, help="pause after training this many members")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,6 +95,8 @@ def _parser() -> argparse.ArgumentParser:
         ("score", _score, "ledger alerts roster", "train and score, straight from the ledger"),
         ("score-views", _score, "views roster", "train and score, from relation views"),
         ("rescore", _rescore, "ensemble ledger roster", "score with a saved ensemble"),
+        ("rescore-views", _rescore, "ensemble views roster", "the same from relation views"),
+        ("close-period", _close_period, _PERIOD_INPUTS, "take in a period's changes and retrain"),
         ("ingest", _ingest, "files", "load transfer files into <output>/records"),
     ):
         command = commands.add_parser(name, help=purpose, description=purpose)
@@ -87,8 +105,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "alerts" in inputs:
             command.add_argument("--to-before", choices=TO_BEFORE_READINGS, default=LISTED_PAYEE)
-        if job is _score:
+        if job in (_score, _close_period):
             _add_scoring_options(command)
+        if job is _score:
+            command.add_argument("--member-budget", type=int, help="pause after so many members")
+        if job is _rescore:
+            command.add_argument("--top-n", type=int, help="by default that of the ensemble")
     return parser
 
 

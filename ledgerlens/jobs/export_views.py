@@ -3,15 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.lists import both_lists
-from ledgerlens.operators.relations import relation_links, view_rows
-from ledgerlens.schema import LIST_NAMES, LISTED_PAYEE
+from ledgerlens.operators.relations import join_legs, linked_legs, relation_links
+from ledgerlens.schema import ALERT, LIST_NAMES, LISTED_PAYEE, PREDICT
+from ledgerlens.session import map_concurrently
 from ledgerlens.sources.csv_files import export_csv
 from ledgerlens.sources.inputs import Inputs, Source, view_export_name
-from ledgerlens.sources.storage import materialize_measured
+from ledgerlens.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,25 +37,25 @@ def export_views(
 ) -> ViewExport:
     """Write ``acct_alert_view_export`` and ``acct_predict_view_export`` into ``output_dir``.
 
-    The ledger is expanded once for both lists, and all inputs are checked before anything is
-    written. A rerun replaces the earlier exports.
+    All inputs are checked before anything is written. The transfers that either list needs are
+    stored once, and each view fans out of them straight into its files. A rerun replaces the
+    earlier exports.
     """
     inputs = Inputs(spark)
     transfers = inputs.ledger(ledger)
     lists = both_lists(inputs.alerts(alerts), inputs.roster(roster))
-    rows = view_rows(transfers, relation_links(transfers, lists, to_before), "copies")
-    sizes = {
-        name: F.expr(
-            f"struct(coalesce(sum(IF(list_name = '{name}', copies, 0)), 0),"
-            f" count_if(list_name = '{name}'))"
-        )
-        for name in LIST_NAMES
-    }
-    rows, sizes = materialize_measured(rows, **sizes)
-    export = ViewExport(rows.drop("copies"), {}, {}, {})
-    for name in LIST_NAMES:
-        own = export.rows.where(F.col("list_name") == name).drop("list_name")
-        export.folders[name] = export_csv(own, str(output_dir), view_export_name(name))
-        export.rows_before[name], export.rows_after[name] = sizes[name]
-        logger.info("%s view: %d rows, %d without repeated transfers", name, *sizes[name])
-    return export
+    links = relation_links(transfers, lists, to_before)
+    linked = materialize(linked_legs(transfers, links))
+    views, folders, rows_before, rows_after = {}, {}, {}, {}
+
+    def export(name: str) -> None:
+        rows = join_legs(links.where(F.col("list_name") == name), linked, "copies")
+        sizes, views[name] = Observation(), rows.drop("copies")
+        before, after = F.expr("coalesce(sum(copies), 0) AS before"), F.expr("count(*) AS after")
+        counted = rows.observe(sizes, before, after).drop("list_name", "copies")
+        folders[name] = export_csv(counted, str(output_dir), view_export_name(name))
+        rows_before[name], rows_after[name] = counts = sizes.get["before"], sizes.get["after"]
+        logger.info("%s view: %d rows, %d without repeated transfers", name, *counts)
+
+    map_concurrently(spark, export, LIST_NAMES)
+    return ViewExport(views[ALERT].union(views[PREDICT]), folders, rows_before, rows_after)

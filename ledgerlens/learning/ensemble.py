@@ -1,58 +1,56 @@
-"""A trained ensemble: a table of trees, and the jobs that apply it to accounts.
+"""A trained ensemble of saved MLlib forests, and the jobs that apply it to accounts.
 
-The full ensemble has 48,000 trees and grows with the alert list, so it is never collected or
-broadcast. Scoring works like a block matrix product: accounts are cut into blocks and trees into
-teams, both of bounded size, and each task applies one team to one block.
+The full ensemble has 48,000 trees and grows with the alert list, so it is never loaded at once.
+Each pass over the stored accounts applies a few models and stores their votes. The feature vectors
+stay where they are, and only the votes are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from math import ceil
+from functools import cached_property, reduce
+from operator import add
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.learning import groves, tasks
-from ledgerlens.learning.large_bags import most_nodes
 from ledgerlens.learning.matrix import FeatureMatrix
+from ledgerlens.learning.members import NODES_PER_MODEL, Member, Model
 from ledgerlens.operators.ordering import first_rows
 from ledgerlens.schema import InputError
-from ledgerlens.session import ship_with_tasks, task_values
+from ledgerlens.session import map_concurrently
 from ledgerlens.settings import ScoringSettings
-from ledgerlens.sources.storage import child_names, exists, publish, read_json, write_json
-from ledgerlens.sources.stored_table import StoredTable
-
-ship_with_tasks(groves, tasks)
-
-_Task = Callable[[pa.Table, pa.Table], pa.Table]
+from ledgerlens.sources.literals import literal_table
+from ledgerlens.sources.storage import exists, materialize, read_json, write_json
 
 _DESCRIPTION = "ensemble.json"
-_VALUES_PER_NODE = 4
-_VALUES_PER_VOTE = 7
-_MOST_SCORING_TASKS = 100_000
-
+_MODELS_PER_PASS = 16
+_NODES_PER_PASS = 2 * NODES_PER_MODEL
 
-def stored_groves(spark: SparkSession, folder: str) -> StoredTable:
-    """The table of trees inside an ensemble's folder."""
-    return StoredTable(spark, f"{folder}/groves")
+# Sums of this type are exact, so they do not depend on the order of rows.
+_EXACT = "decimal(24, 15)"
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Forests as rows of ``groves``, with the settings and feature layout they were trained on."""
+    """The members in a folder, with the settings and the feature layout they were trained on."""
 
-    groves: DataFrame
+    spark: SparkSession
+    folder: str
     settings: ScoringSettings
     names: Sequence[str]
     flags: Sequence[str] | None
-    bag_rows: int
 
     def member_probabilities(self, matrix: FeatureMatrix) -> DataFrame:
         """``(bag, acct, probability)``: every member's class 1 probability for every account."""
-        votes = _unnested(self._apply(tasks.vote_block, matrix))
-        probability = (F.sum("value") / self.settings.trees).alias("probability")
-        return votes.groupBy(F.col("key").alias("bag"), "acct").agg(probability)
+
+        def per_member(votes: Mapping[Model, Column]) -> Column:
+            pairs = (F.struct(F.lit(model.bag), own) for model, own in votes.items())
+            return F.inline(F.array(*pairs)).alias("bag", "votes")
+
+        probability = (F.sum("votes").cast("double") / self.settings.trees).alias("probability")
+        return self._apply(matrix, per_member).groupBy("bag", "acct").agg(probability)
 
     def probabilities(self, matrix: FeatureMatrix) -> DataFrame:
         """``(acct, probability, members_averaged)``: the unweighted mean over the members.
@@ -60,65 +58,45 @@ class Ensemble:
         The negatives in training are merely unlabelled, so this ranks accounts but is no
         calibrated chance of fraud.
         """
-        votes = self._apply(tasks.vote_block, matrix)
-        return votes.groupBy("acct").agg(
-            F.expr("sum(aggregate(value, 0D, (a, b) -> a + b)) / sum(trees) AS probability"),
-            F.expr(f"int(sum(trees) DIV {self.settings.trees}) AS members_averaged"),
-        )
 
-    def contributions(self, matrix: FeatureMatrix) -> DataFrame:
-        """``(acct, feature, contribution)``: what the splits on each feature add to the score.
+        def summed(votes: Mapping[Model, Column]) -> Column:
+            trees = F.lit(sum(model.trees for model in votes)).alias("trees")
+            return F.struct(reduce(add, votes.values()).alias("votes"), trees).alias("part")
 
-        An account's contributions sum to its probability minus the trees' starting value, which
-        balanced samples put near one half.
-        """
-        workspace = 4 * len(self.names) + 10 * self.settings.trees
-        changes = _unnested(self._apply(tasks.explain_block, matrix, workspace))
-        trees = self.settings.members * self.settings.trees
-        sums = changes.groupBy("acct", "key").agg((F.sum("value") / trees).alias("contribution"))
-        feature = F.lit(list(self.names))[F.col("key")].alias("feature")
-        return sums.select("acct", feature, "contribution")
+        return (
+            self._apply(matrix, summed)
+            .groupBy("acct")
+            .agg(
+                F.expr("double(sum(part.votes)) / sum(part.trees) AS probability"),
+                F.expr(f"int(sum(part.trees) DIV {self.settings.trees}) AS members_averaged"),
+            )
+        )
 
     def member_importances(self) -> DataFrame:
         """``(bag, feature, importance)``: shares of each forest's impurity decrease."""
-        gains = self.groves.select("bag", F.posexplode("gain").alias("position", "gain"))
-        gains = gains.groupBy("bag", "position").agg(F.expr(_exact("sum", "gain")).alias("gain"))
-        whole = F.sum("gain").over(Window.partitionBy("bag")).cast("double")
-        return gains.select(
-            "bag",
-            F.lit(list(self.names))[F.col("position")].alias("feature"),
-            F.coalesce(F.try_divide("gain", whole), F.lit(0.0)).alias("importance"),
-        )
+        rows = ((bag, member.importances) for bag, member in enumerate(self._members))
+        members = literal_table(self.spark, rows, "bag int, shares array<double>")
+        named = F.map_from_arrays(F.lit(list(self.names)), "shares")
+        return members.select("bag", F.explode(named).alias("feature", "importance"))
 
     def importances(self) -> DataFrame:
         """``(feature, importance_mean, importance_rank)``, the most important first."""
-        mean = F.expr(_exact("avg", "importance")).cast("double").alias("importance_mean")
+        # Shares are rounded down, so that their means never add up to more than 1.
+        total = F.sum(F.floor(F.col("importance").cast(_EXACT), F.lit(13))).cast("double")
+        mean = (total / self.settings.members).alias("importance_mean")
         means = self.member_importances().groupBy("feature").agg(mean)
         order = [F.desc("importance_mean"), "feature"]
         return first_rows(means, order, len(self.names), "importance_rank")
 
-    def save(self, folder: str) -> "Ensemble":
-        """Store the trees, the settings and the ordered feature names; return the stored copy."""
-        spark, folder = self.groves.sparkSession, str(folder).rstrip("/")
-        if child_names(spark, folder) and not Ensemble.is_saved(spark, folder):
-            raise InputError(f"{folder} is in use and holds no ensemble")
-
-        def write(staged: str) -> None:
-            stored_groves(spark, staged).add(self.groves)
-            self.mark_complete(staged)
-
-        parent, _, name = folder.rpartition("/")
-        return Ensemble.load(spark, publish(spark, parent or ".", name, write))
-
-    def mark_complete(self, folder: str) -> None:
-        """Describe an ensemble whose trees are all in ``folder``, which makes it loadable."""
+    def mark_complete(self) -> None:
+        """Describe an ensemble whose members are all stored, which makes it loadable."""
         description = {
             "settings": asdict(self.settings),
             "feature_names": self.names,
             "flags": self.flags,
-            "bag_rows": self.bag_rows,
         }
-        write_json(self.groves.sparkSession, folder, _DESCRIPTION, description)
+        if not Ensemble.is_saved(self.spark, self.folder):
+            write_json(self.spark, self.folder, _DESCRIPTION, description)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -127,63 +105,44 @@ class Ensemble:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
-        """An ensemble that was saved, or that a scoring run left in its run folder."""
+        """An ensemble that was trained into a folder, such as that of a scoring run."""
         description = read_json(spark, folder, _DESCRIPTION)
         if description is None:
             raise InputError(f"{folder} holds no complete ensemble")
-        return cls(
-            stored_groves(spark, folder).read(),
-            ScoringSettings(**description["settings"]),
-            description["feature_names"],
-            description["flags"],
-            description["bag_rows"],
-        )
-
-    def _grid(self, accounts: int, workspace: int) -> tuple[int, int]:
-        """How many teams of trees and blocks of accounts keep tasks small and all cores busy."""
-        spark, members = self.groves.sparkSession, self.settings.members
-        trees, budget = members * self.settings.trees, task_values(spark)
-        teams = ceil(trees * most_nodes(self.bag_rows, self.settings) * _VALUES_PER_NODE / budget)
-        per_account = len(self.names) + workspace + _VALUES_PER_VOTE * (members // teams + 2)
-        blocks = max(1, ceil(accounts * per_account / budget))
-        per_wave = ceil(spark.sparkContext.defaultParallelism / blocks)
-        return min(trees, ceil(teams / per_wave) * per_wave), blocks
-
-    def _apply(self, task: _Task, matrix: FeatureMatrix, workspace: int = 0) -> DataFrame:
-        """Run ``task``, which needs ``workspace`` values per account, on every block and team."""
+        settings = ScoringSettings(**description["settings"])
+        return cls(spark, folder, settings, description["feature_names"], description["flags"])
+
+    @cached_property
+    def _members(self) -> list[Member]:
+        return [Member.load(self.spark, self.folder, bag) for bag in range(self.settings.members)]
+
+    def _passes(self) -> Iterator[list[Model]]:
+        together: list[Model] = []
+        for model in (model for member in self._members for model in member.models):
+            nodes = model.nodes + sum(other.nodes for other in together)
+            if together and (nodes > _NODES_PER_PASS or len(together) == _MODELS_PER_PASS):
+                yield together
+                together = []
+            together.append(model)
+        yield together
+
+    def _apply(
+        self, matrix: FeatureMatrix, summarise: Callable[[Mapping[Model, Column]], Column]
+    ) -> DataFrame:
+        """Per pass and account, what ``summarise`` makes of each model's summed tree votes."""
         if list(matrix.names) != list(self.names):
             differing = sorted(set(matrix.names) ^ set(self.names)) or ["their order"]
             raise InputError(
                 f"the features differ from those of the ensemble: {', '.join(differing)}"
             )
-        matrix, trees = matrix.stored(), self.settings.members * self.settings.trees
-        teams, blocks = self._grid(matrix.size, workspace)
-        accounts = matrix.rows.selectExpr(
-            "acct",
-            "CAST(features AS ARRAY<FLOAT>) AS features",
-            f"pmod(xxhash64(acct), {blocks}) AS block",
-            f"explode(sequence(0, {teams - 1})) AS team",
-        )
-        forests = self.groves.selectExpr(
-            "*",
-            f"explode(sequence(0, {blocks - 1})) AS block",
-            f"(bigint(bag) * {self.settings.trees} + first_tree) * {teams} DIV {trees} AS team",
-        )
-
-        def by_cell(side: DataFrame) -> GroupedData:
-            cells = side.withColumn("cell", F.expr(f"int(team * {blocks} + block)"))
-            partitions = min(teams * blocks, _MOST_SCORING_TASKS)
-            return cells.repartitionById(partitions, "cell").groupBy("cell")
-
-        key_type = dict(accounts.dtypes)["acct"]
-        schema = f"acct {key_type}, trees long, key array<int>, value array<double>"
-        return by_cell(accounts).cogroup(by_cell(forests)).applyInArrow(task, schema)
-
-
-def _unnested(results: DataFrame) -> DataFrame:
-    return results.select("acct", F.inline(F.arrays_zip("key", "value")))
-
-
-def _exact(aggregate: str, column: str) -> str:
-    """An aggregate in decimal arithmetic, whose result does not depend on the order of rows."""
-    return f"{aggregate}(CAST({column} AS DECIMAL(28, 15)))"
+        vectors = matrix.stored().rows.select("acct", array_to_vector("features").alias("features"))
+        results = []
+        for models in self._passes():
+            paths, rows, votes = [model.path for model in models], vectors, {}
+            forests = map_concurrently(self.spark, RandomForestClassificationModel.load, paths)
+            for model, forest in zip(models, forests):
+                column = f"votes_{len(votes)}"
+                forest.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
+                rows, votes[model] = forest.transform(rows), vector_to_array(column)[1].cast(_EXACT)
+            results.append(materialize(rows.select("acct", summarise(votes))))
+        return reduce(DataFrame.union, results)

@@ -19,6 +19,8 @@ from ledgerlens.schema import ALERT, LIST_NAMES
 from ledgerlens.settings import ScoringSettings
 from ledgerlens.sources.storage import materialize, materialize_counted
 
+_COUNT = "total_txn_count"
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
@@ -57,6 +59,11 @@ class FeatureMatrix:
         """The rows, with the ordered names in the metadata of the ``features`` column."""
         return self.rows.withMetadata("features", {"feature_names": list(self.names)})
 
+    def transfer_counts(self) -> DataFrame:
+        """``(acct, total_txn_count)`` over all flags; null if that feature is switched off."""
+        counts = [f"features[{n}]" for n, name in enumerate(self.names) if name.endswith(_COUNT)]
+        return self.rows.selectExpr("acct", f"bigint({' + '.join(counts) or 'NULL'}) AS {_COUNT}")
+
     def ratio_points(self) -> DataFrame:
         """``(label, acct, point)`` from the ratio features, which share one scale."""
         ratios = self.keeping([name for name in self.names if name.endswith("_ratio")])
@@ -83,7 +90,7 @@ def assemble(
         return FeatureMatrix(rows, names)
     if flags is None:
         rows = materialize(rows)
-        flags = discover_flags(rows.where("label = 1"))
+        flags = discover_flags(rows.where("label = 1"), settings.most_flags)
     return _side_by_side(rows, names, tuple(flags))
 
 

@@ -6,6 +6,7 @@ Queries in ambiguous places thus search more, and no cell is skipped for its siz
 not fixed: it is the smallest that reaches the wanted recall on some queries searched exactly.
 """
 
+from collections.abc import Iterator
 from math import ceil, isqrt
 
 import numpy as np
@@ -13,31 +14,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.learning import groves, tasks
+from ledgerlens.learning import distances
 from ledgerlens.learning.clusters import fit_kmeans
-from ledgerlens.learning.tasks import (
+from ledgerlens.learning.distances import (
     as_matrix,
     border_distances,
     nearest_in_block,
     squared_distances,
 )
+from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.ordering import first_rows_per_group
 from ledgerlens.session import ship_with_tasks
 from ledgerlens.sources.storage import materialize, materialize_counted
 
-ship_with_tasks(groves, tasks)
+ship_with_tasks(distances)
 
-# The centres travel with every task, and the cell sizes are broadcast, so cells are limited.
-_MOST_CELLS = 2_048
+_FITTED_POINTS_PER_CELL = 256
+_DISTANCES_PER_STEP = 1 << 22
 _POINTS_PER_BLOCK = 2_000
-_QUERIES_SEARCHED_EXACTLY = 500
 _FRACTION_STEPS = 20
 
 
+def _steps(points: int, cells: int) -> Iterator[slice]:
+    """Stretches of points whose distances to all centres take bounded memory."""
+    size = max(1, _DISTANCES_PER_STEP // cells)
+    return (slice(start, start + size) for start in range(0, points, size))
+
+
 def _home_cell(centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def nearest_centre(point: pa.Array) -> pa.Array:
-        return pa.array(squared_distances(as_matrix(point), centres).argmin(axis=1), pa.int32())
+        points, steps = as_matrix(point), _steps(len(point), len(centres))
+        nearest = [squared_distances(points[some], centres).argmin(axis=1) for some in steps]
+        return pa.array(np.concatenate(nearest), pa.int32())
 
     return nearest_centre("point")
 
@@ -47,9 +56,12 @@ def _cells_in_reach(centres: np.ndarray, fraction: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def cells_within(point: pa.Array, limit: pa.Array) -> pa.Array:
-        near = border_distances(as_matrix(point), centres) <= np.asarray(limit)[:, None]
-        offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32))
+        points, limits, found = as_matrix(point), np.asarray(limit), []
+        for some in _steps(len(points), len(centres)):
+            near = border_distances(points[some], centres) <= limits[some, None]
+            offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
+            found.append(pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32)))
+        return pa.concat_arrays(found)
 
     return cells_within("point", F.coalesce(F.col("bound") * fraction, F.lit(float("inf"))))
 
@@ -60,10 +72,10 @@ def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
         side.groupBy("cell").agg(F.ceil(F.count("*") / _POINTS_PER_BLOCK).alias(f"{name}_blocks"))
         for name, side in (("query", queries), ("target", targets))
     ]
-    grids = F.broadcast(blocks[0].join(blocks[1], "cell"))
+    grids = materialize(blocks[0].join(blocks[1], "cell"))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grids, "cell").selectExpr(
+        return lookup_join(rows, grids, "cell").selectExpr(
             "cell AS searched",
             f"pmod(xxhash64(acct), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
@@ -87,10 +99,15 @@ def _best(found: DataFrame, count: int) -> DataFrame:
 
 
 def _calibrated_fraction(
-    queries: DataFrame, targets: DataFrame, centres: np.ndarray, count: int, recall: float
+    queries: DataFrame,
+    targets: DataFrame,
+    centres: np.ndarray,
+    count: int,
+    recall: float,
+    size: int,
 ) -> float:
     """The least fraction of the bound that beats ``recall`` by two standard errors on a sample."""
-    sample = materialize(queries.orderBy(F.xxhash64("acct")).limit(_QUERIES_SEARCHED_EXACTLY))
+    sample = materialize(queries.orderBy(F.xxhash64("acct")).limit(size))
     everywhere = sample.withColumn("cell", F.expr(f"explode(sequence(0, {len(centres) - 1}))"))
     truth = _best(_search(everywhere, targets, count), count)
     truth = truth.join(targets.selectExpr("acct AS match", "cell AS wanted"), "match")
@@ -103,22 +120,30 @@ def _calibrated_fraction(
 
 
 def nearest_accounts(
-    queries: DataFrame, targets: DataFrame, count: int = 5, recall: float = 0.95
+    queries: DataFrame,
+    targets: DataFrame,
+    count: int = 5,
+    recall: float = 0.95,
+    calibration_queries: int = 500,
 ) -> DataFrame:
     """``(acct, match, match_rank, distance)``: for each query, its ``count`` nearest other targets.
 
     Both frames hold ``acct`` and ``point``. Very probably, at least ``recall`` of the matches are
-    truly among the nearest; at 1 the search is exact.
+    truly among the nearest; at 1 the search is exact. ``calibration_queries`` are searched exactly
+    to set the reach, with a margin for their sampling error. There are as many cells as the square
+    root of the number of targets, which a query's work therefore follows too.
     """
     # Of many targets at one point, only the first few by name can ever be returned.
     targets = first_rows_per_group(targets, ["point"], ["acct"], count + 1, "copy")
     targets, size = materialize_counted(targets.select("acct", "point"))
-    cells = min(_MOST_CELLS, isqrt(size), ceil(size / (10 * count)))
+    cells = min(isqrt(size), ceil(size / (10 * count)))
     if cells < 2:
         queries, targets = (side.withColumn("cell", F.lit(0)) for side in (queries, targets))
         return _best(_search(materialize(queries), materialize(targets), count), count)
 
-    model = fit_kmeans(targets, size, k=cells, seed=0, maxIter=5, initMode="random")
+    stride = ceil(size / (cells * _FITTED_POINTS_PER_CELL))
+    fitted = targets.where(F.pmod(F.xxhash64("acct"), F.lit(stride)) == 0)
+    model = fit_kmeans(fitted, size // stride, k=cells, seed=0, maxIter=5, initMode="random")
     centres = np.stack(model.clusterCenters())
     queries, targets = (
         materialize(side.select("acct", "point", _home_cell(centres).alias("cell")))
@@ -127,7 +152,7 @@ def nearest_accounts(
     at_home = materialize(_best(_search(queries, targets, count), count))
     bounds = at_home.where(F.col("match_rank") == count).selectExpr("acct", "distance AS bound")
     queries = queries.join(bounds, "acct", "left")
-    fraction = _calibrated_fraction(queries, targets, centres, count, recall)
+    fraction = _calibrated_fraction(queries, targets, centres, count, recall, calibration_queries)
     others = F.array_remove(_cells_in_reach(centres, F.lit(fraction)), F.col("cell"))
     visits = materialize(queries.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
     return _best(at_home.drop("match_rank").union(_search(visits, targets, count)), count)

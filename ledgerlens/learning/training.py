@@ -1,29 +1,22 @@
-"""Training the ensemble: one random forest per balanced sample.
+"""Training the ensemble: one MLlib random forest per balanced sample.
 
-The members are independent, so while a sample fits the memory budget of a task, Spark sends each
-task the rows of a few members and all forests grow at once. Larger samples are not gathered
-anywhere: each of those members is trained across the cluster. Both ways give the same kind of rows.
+The members are independent, so several are fitted at once. Each is stored as soon as it is
+finished, and training that is started again in the same folder fits only the others.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.learning.bags import Bags, bag_numbers, draw_bags
+from ledgerlens.learning.bags import Bags, draw_bags
 from ledgerlens.learning.ensemble import Ensemble
-from ledgerlens.learning.groves import MOST_ROWS
-from ledgerlens.learning.large_bags import fit_large_bag
 from ledgerlens.learning.matrix import FeatureMatrix
-from ledgerlens.learning.tasks import GROVE_SCHEMA, fit_team
-from ledgerlens.session import CONCURRENT_JOBS, map_concurrently, task_values
-from ledgerlens.settings import ScoringSettings
-
-_MEMBERS_PER_CORE_AND_STEP = 15
+from ledgerlens.learning.members import finished_members, fit_member
+from ledgerlens.schema import InputError
+from ledgerlens.session import map_concurrently
+from ledgerlens.settings import SETTINGS_DOCUMENT, ScoringSettings
+from ledgerlens.sources.storage import child_names, claim, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -45,27 +38,31 @@ class TrainingSet:
         """The accounts to score."""
         return self.matrix.with_rows(self.matrix.rows.where("label = 0"), self.bags.candidates)
 
-    @property
-    def members_per_step(self) -> int:
-        """How many members keep the cluster busy between two saves of a resumable run."""
-        if not self._members_per_task:
-            return CONCURRENT_JOBS
-        return _MEMBERS_PER_CORE_AND_STEP * self._cores
-
-    def train(self) -> Ensemble:
-        """The whole ensemble. Like any frame it is computed on use: save it to use it twice."""
-        return self.ensemble(self.fit(range(self.settings.members)))
-
-    def ensemble(self, groves: DataFrame) -> Ensemble:
-        """The ensemble that consists of grove rows from ``fit``."""
-        return Ensemble(groves, self.settings, self.matrix.names, self.matrix.flags, self._bag_rows)
-
-    def fit(self, members: Sequence[int]) -> DataFrame:
-        """The grove rows of some members, which do not depend on who else is trained with them."""
-        rows = self.matrix.rows.withColumn("features", F.col("features").cast("array<float>"))
-        if self._members_per_task:
-            return self._fit_in_tasks(rows, members)
-        return self._fit_across_tasks(rows, members)
+    def train(self, folder: str | None = None, member_budget: int | None = None) -> Ensemble | None:
+        """Store the ensemble in a folder, by default in scratch space, and return it.
+
+        With a ``member_budget``, train at most that many members and return None if more remain.
+        """
+        spark, matrix = self.matrix.rows.sparkSession, self.matrix
+        folder = str(folder or scratch_folder(spark, "ensemble")).rstrip("/")
+        self._claim(folder)
+        pending = sorted(set(range(self.settings.members)) - finished_members(spark, folder))
+        due, size = pending[:member_budget], 2 * self.bags.positives
+
+        def fit(bag: int) -> None:
+            sample = matrix.rows.where(self.bags.trains_on(F.lit(bag)))
+            fit_member(sample, size, len(matrix.names), self.settings, folder, bag)
+
+        matrix.rows.persist()
+        try:
+            map_concurrently(spark, fit, due)
+        finally:
+            matrix.rows.unpersist()
+        if due != pending:
+            return None
+        ensemble = Ensemble(spark, folder, self.settings, matrix.names, matrix.flags)
+        ensemble.mark_complete()
+        return ensemble
 
     def member_scores(self) -> DataFrame:
         """``(bag, acct, in_bag, probability)`` for every member and candidate."""
@@ -73,48 +70,15 @@ class TrainingSet:
         in_bag = self.bags.draws(F.col("bag")).alias("in_bag")
         return scores.select("bag", "acct", in_bag, "probability")
 
-    @property
-    def _cores(self) -> int:
-        return self.matrix.rows.sparkSession.sparkContext.defaultParallelism
-
-    @property
-    def _bag_rows(self) -> int:
-        return 2 * self.bags.positives
-
-    @property
-    def _members_per_task(self) -> int:
-        """How many samples fit one task beside the positives they share; 0 if not even one."""
-        most_rows = task_values(self.matrix.rows.sparkSession) // len(self.matrix.names)
-        if self._bag_rows > min(most_rows, MOST_ROWS):
-            return 0
-        if self.matrix.size <= most_rows:
-            return self.settings.members
-        return most_rows // self.bags.positives - 1
-
-    def _fit_in_tasks(self, rows: DataFrame, members: Sequence[int]) -> DataFrame:
-        count = max(min(len(members), self._cores), ceil(len(members) / self._members_per_task))
-        teams = F.array(*(bag_numbers(members[team::count]) for team in range(count)))
-        needed = (
-            rows.select("*", F.posexplode(teams).alias("team", "bags"))
-            .withColumn("bags", F.filter("bags", lambda bag: self.bags.trains_on(bag)))
-            .where(F.size("bags") > 0)
-        )
-        options = {
-            name: getattr(self.settings, name)
-            for name in ("seed", "trees", "max_depth", "min_leaf_rows", "max_bins")
-        }
-
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return fit_team(pa.Table.from_batches(batches), **options)
-
-        return needed.repartitionById(count, "team").groupBy("team").applyInArrow(fit, GROVE_SCHEMA)
-
-    def _fit_across_tasks(self, rows: DataFrame, members: Sequence[int]) -> DataFrame:
-        def fit(bag: int) -> DataFrame:
-            sample = rows.where(self.bags.trains_on(F.lit(bag)))
-            return fit_large_bag(sample, bag, self._bag_rows, len(self.matrix.names), self.settings)
-
-        return reduce(DataFrame.union, map_concurrently(rows.sparkSession, fit, members))
+    def _claim(self, folder: str) -> None:
+        """Refuse a folder that holds anything but the beginnings of this very ensemble."""
+        spark = self.matrix.rows.sparkSession
+        visible = [name for name in child_names(spark, folder) if not name.startswith("_")]
+        if visible and SETTINGS_DOCUMENT not in visible:
+            raise InputError(f"{folder} is in use and holds no ensemble")
+        self.settings.claim(spark, folder)
+        (checksum,) = self.matrix.rows.selectExpr("bit_xor(xxhash64(label, acct))").head()
+        claim(spark, folder, "samples", {"features": self.matrix.names, "accounts": checksum})
 
 
 def out_of_bag(member_scores: DataFrame) -> DataFrame:

@@ -11,12 +11,16 @@ from ledgerlens.functions.tallies import Tally, quoted
 from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.relations import LEG_KEY, linked_legs, merge_over_links, relation_links
-from ledgerlens.schema import ALERT, DETAIL_COLUMNS, LISTED_PAYEE, InputError, require_columns
+from ledgerlens.schema import (
+    ALERT,
+    DETAIL_COLUMNS,
+    LISTED_PAYEE,
+    MOST_FLAGS,
+    InputError,
+    require_columns,
+)
 from ledgerlens.sources.storage import materialize, materialize_counted
 
-# Every flag widens a feature row by up to 121 values, so their number has to be bounded.
-MOST_FLAGS = 1_000
-
 
 def clean_rows(view: DataFrame, unpad_channel: bool = True) -> DataFrame:
     """Type the transfer details of view rows; all other columns pass through in front.
@@ -87,11 +91,11 @@ def ledger_features(
     return merged.select("list_name", "acct", *by, *tally.features())
 
 
-def discover_flags(rows: DataFrame) -> tuple[str, ...]:
-    """The sorted non-null flags that occur in some rows."""
-    found = rows.select("flag").dropna().distinct().take(MOST_FLAGS + 1)
-    if len(found) > MOST_FLAGS:
-        raise InputError(f"over {MOST_FLAGS} different flags: too many to lay out side by side")
+def discover_flags(rows: DataFrame, most_flags: int = MOST_FLAGS) -> tuple[str, ...]:
+    """The sorted non-null flags that occur in some rows; over ``most_flags`` are an error."""
+    found = rows.select("flag").dropna().distinct().take(most_flags + 1)
+    if len(found) > most_flags:
+        raise InputError(f"over {most_flags} different flags: too many unless most_flags is raised")
     return tuple(sorted(row.flag for row in found))
 
 
@@ -107,17 +111,20 @@ def pivot_flags(
 
 
 def flags_side_by_side(
-    per_flag: DataFrame, keys: Sequence[str] = ("acct",), flags: Sequence[str] | None = None
+    per_flag: DataFrame,
+    keys: Sequence[str] = ("acct",),
+    flags: Sequence[str] | None = None,
+    most_flags: int = MOST_FLAGS,
 ) -> DataFrame:
     """Per-flag features as one wide row per key, named ``<FLAG>_<feature>`` and filled with 0.
 
-    Without ``flags``, the columns follow the flags that occur.
+    Without ``flags``, the columns follow the flags that occur, up to ``most_flags`` of them.
     """
     names = [name for name in per_flag.columns if name not in (*keys, "flag")]
     packed = per_flag.selectExpr(*keys, "flag", f"struct({', '.join(map(quoted, names))}) AS own")
     if flags is None:
         packed = materialize(packed)
-        flags = discover_flags(packed)
+        flags = discover_flags(packed, most_flags)
     return pivot_flags(packed, keys, flags, "own").selectExpr(
         *keys,
         *(

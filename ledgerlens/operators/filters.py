@@ -1,9 +1,10 @@
 """Thinning out a large table at its scan, so that only rows that can matter are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sizes import broadcast_limit, estimated_bytes
+from ledgerlens.schema import TRANSFER_COLUMNS
 
 # A Bloom filter has from 2^16 to 2^21 words of 64 bits, which serves up to some 50 million keys.
 _FEWEST_WORDS = 1 << 16
@@ -13,6 +14,8 @@ _MOST_KEY_BYTES = 1 << 30
 
 _MOST_DAYS = 1_000
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def can_prefilter(wanted: DataFrame) -> bool:
     """Whether some keys are few enough for ``prefilter`` to have any effect."""
@@ -39,6 +42,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return probed.where("key_bits & ~filter_bits = 0").drop("key_bits", *bloom.columns)
 
 
+def fingerprint() -> list[Column]:
+    """A transfer's ten columns as 128 bits, so that a search for it need not read those columns."""
+    kinds = dict.fromkeys(TRANSFER_COLUMNS, "string") | {"txn_amt": "double", "txn_date": "double"}
+    # The hash skips nulls, so each value comes with a mark that says whether it is there.
+    values = ", ".join(f"{name} IS NULL, {kind}({name})" for name, kind in kinds.items())
+    return [F.expr(f"xxhash64({n}, {values}) AS {half}") for n, half in enumerate(FINGERPRINT)]
+
+
 def on_same_days(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     """The part of a ledger that can hold some transfers, as a filter that reaches the scan."""
     days = [row.txn_date for row in transfers.select("txn_date").distinct().take(_MOST_DAYS + 1)]

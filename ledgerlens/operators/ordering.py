@@ -15,7 +15,6 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
 
-_FEWEST_PARTITIONS = 8
 _ROWS_PER_PARTITION = 50_000
 
 
@@ -66,12 +65,14 @@ def running_totals(
     )
 
 
-def in_fixed_order(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
+def in_fixed_order(
+    rows: DataFrame, size: int, key: Sequence[str], fewest_partitions: int = 8
+) -> DataFrame:
     """``size`` rows in partitions and an order that follow from their unique ``key`` alone.
 
     MLlib's random choices depend on a row's partition and position, so this makes them repeatable.
     """
-    partitions = max(_FEWEST_PARTITIONS, ceil(size / _ROWS_PER_PARTITION))
+    partitions = max(fewest_partitions, ceil(size / _ROWS_PER_PARTITION))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

@@ -117,7 +117,8 @@ def new_links(
     found = neighbour_links(transfers, seeds, to_before)
     if not known.batches():
         return own_links(seeds).unionByName(found)
-    return unseen_rows(materialize(found), known.read())
+    found = materialize(found)
+    return unseen_rows(found, known.read(near=found))
 
 
 def linked_legs(ledger: DataFrame, links: DataFrame) -> DataFrame:
@@ -146,8 +147,14 @@ def view_rows(ledger: DataFrame, links: DataFrame, *also: str) -> DataFrame:
 
     ``also`` names further columns of the links or legs to keep.
     """
-    repeated = repeat_rows(links, "listings")
-    rows = fanout_join(repeated, linked_legs(ledger, links), LEG_KEY, right_keys=legs(ledger))
+    return join_legs(links, linked_legs(ledger, links), *also, leg_keys=legs(ledger))
+
+
+def join_legs(
+    links: DataFrame, linked: DataFrame, *also: str, leg_keys: DataFrame | None = None
+) -> DataFrame:
+    """``view_rows`` from the ``linked_legs``, whose keys may be cheaper to count elsewhere."""
+    rows = fanout_join(repeat_rows(links, "listings"), linked, LEG_KEY, leg_keys)
     columns = (F.col(name).alias(name.upper()) for name in VIEW_COLUMNS)
     return rows.select("list_name", *columns, *also)
 

@@ -1,7 +1,7 @@
 """Queries that train the forest ensemble and use it.
 
-All run with the full default ensemble unless given other ``settings``. The two backtests compare
-rankings rather than deliver one, and use a smaller ensemble for each of their many trials.
+Unless given other ``settings``, all of them train the same ``QUICK`` ensemble, at every size of
+data. Pass ``ScoringSettings()`` for the 240 members of 200 trees that the jobs train by default.
 """
 
 from dataclasses import replace
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS
 from ledgerlens.jobs import results
-from ledgerlens.jobs.scoring import ScoringRun, score_with_saved
+from ledgerlens.jobs.rescoring import RescoringRun
+from ledgerlens.jobs.review import PeriodInputs, ReviewPeriod
+from ledgerlens.jobs.scoring import ScoringRun
 from ledgerlens.learning import diagnostics
 from ledgerlens.learning.bags import draw_bags
 from ledgerlens.learning.clusters import cluster_points
@@ -19,14 +21,13 @@ from ledgerlens.learning.evaluation import Backtest, size_sweep
 from ledgerlens.learning.matrix import matrix_from_ledger
 from ledgerlens.learning.training import TrainingSet, out_of_bag
 from ledgerlens.operators.audits import trainable_accounts
-from ledgerlens.plans.bank import LEDGER, Bank
+from ledgerlens.plans.bank import DELIVERIES, LEDGER, Bank
 from ledgerlens.plans.upkeep import apply_list_changes
 from ledgerlens.schema import PREDICT
 from ledgerlens.settings import ScoringSettings
 from ledgerlens.sources.storage import materialize
 
-DEFAULTS = ScoringSettings()
-TRIAL = ScoringSettings(members=24, trees=100)
+QUICK = ScoringSettings(members=8, trees=50)
 LAST_TRAINING_DAY = 90
 
 _SUBMISSION = ("line_no", "acct", "probability", "label")
@@ -36,12 +37,17 @@ def _training_set(bank: Bank, settings: ScoringSettings) -> TrainingSet:
     return TrainingSet.of(matrix_from_ledger(bank.ledger, bank.lists, settings), settings)
 
 
+def _rescoring_run(bank: Bank, settings: ScoringSettings) -> RescoringRun:
+    saved = _training_set(bank, settings).train(bank.output_dir("ensemble"))
+    return RescoringRun(bank.spark, saved.folder, bank.output_dir("scores"))
+
+
 def _backtest(bank: Bank) -> Backtest:
     return Backtest.after_day(bank.ledger, bank.alerts, bank.roster, LAST_TRAINING_DAY)
 
 
 def score_accounts(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """The whole job: from the ledger and both lists to a score and label for every roster line."""
     bank = Bank(spark, data_dir)
@@ -50,14 +56,14 @@ def score_accounts(
 
 
 def score_accounts_by_flag(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """The whole job with separate features for own, incoming and neighbouring transfers."""
     return score_accounts(spark, data_dir, replace(settings, by_flag=True))
 
 
 def score_view_files(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """The scoring job on a branch's delivered view files and roster files."""
     bank = Bank(spark, data_dir)
@@ -67,7 +73,7 @@ def score_view_files(
 
 
 def resume_scoring_run(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """A run that stops after half of its members and is then started again to finish."""
     bank = Bank(spark, data_dir)
@@ -78,7 +84,7 @@ def resume_scoring_run(
 
 
 def export_feature_importances(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """Rank the features by their mean importance over the ensemble, and write that result file."""
     bank = Bank(spark, data_dir)
@@ -88,7 +94,7 @@ def export_feature_importances(
 
 
 def balanced_bags(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """Each member's training set: all positives and equally many random candidates."""
     bank = Bank(spark, data_dir)
@@ -97,21 +103,21 @@ def balanced_bags(
 
 
 def member_probabilities(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """Every member's probability for every candidate, which shows how far the members disagree."""
     return _training_set(Bank(spark, data_dir), settings).member_scores()
 
 
 def out_of_bag_scores(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """Each candidate's score from the members that did, and that did not, train on it."""
     return out_of_bag(member_probabilities(spark, data_dir, settings))
 
 
 def ensemble_size_sweep(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """How many members the ranking needs: what changes with a half, a quarter... of them."""
     scores = member_probabilities(spark, data_dir, settings)
@@ -119,7 +125,7 @@ def ensemble_size_sweep(
 
 
 def feature_group_importances(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """The relations and feature groups that a model with everything switched on relies on."""
     everything = replace(settings, by_flag=True, feature_groups=tuple(FEATURE_GROUPS))
@@ -127,36 +133,55 @@ def feature_group_importances(
 
 
 def score_with_saved_ensemble(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """Train and save the ensemble, then score the changed roster from the saved copy alone."""
     bank = Bank(spark, data_dir)
-    folder = bank.output_dir("ensemble")
-    _training_set(bank, settings).train().save(folder)
+    run = _rescoring_run(bank, settings)
     roster = apply_list_changes(spark, data_dir).where(F.col("list_name") == PREDICT)
-    scores = score_with_saved(spark, folder, bank.path(LEDGER), materialize(roster.select("acct")))
+    scores = run.from_ledger(bank.path(LEDGER), materialize(roster.select("acct")))
     return scores.select("acct", "scored", "probability", "label")
 
 
+def rescore_view_files(
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
+) -> DataFrame:
+    """Train and save the ensemble, then score another branch's delivered files from that copy."""
+    bank = Bank(spark, data_dir)
+    run = _rescoring_run(bank, settings)
+    return run.from_views(bank.path("view_files"), bank.path("roster_files")).selectExpr(
+        "line_no AS roster_position", "acct", "total_txn_count", "probability", "label"
+    )
+
+
+def close_review_period(
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
+) -> DataFrame:
+    """Take in the deliveries, files and list changes, retrain, and mark who is newly flagged."""
+    bank = Bank(spark, data_dir)
+    further = (DELIVERIES, "ledger_files", "list_changes", "run_params", "run_scores")
+    given = PeriodInputs(*bank.job_inputs, *map(bank.path, further))
+    return ReviewPeriod(spark, bank.output_dir("review"), settings).close(given)
+
+
 def explain_top_accounts(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """For each labelled account, the five features that raised its score most."""
     bank = Bank(spark, data_dir)
     training = _training_set(bank, settings)
-    ensemble = training.train().save(bank.output_dir("ensemble"))
-    return diagnostics.explain_top(ensemble, training.candidates)
+    return diagnostics.explain_top(training.train(), training.candidates)
 
 
 def backtest_later_alerts(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = TRIAL
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """Scores of a model that saw the accounts alerted after day 90 only as part of the roster."""
     return _backtest(Bank(spark, data_dir)).scores(settings)
 
 
 def compare_model_settings(
-    spark: SparkSession, data_dir: str, settings: ScoringSettings = TRIAL
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = QUICK
 ) -> DataFrame:
     """That backtest under twelve settings: the default, two other views and nine group switches."""
     return _backtest(Bank(spark, data_dir)).compare(settings)

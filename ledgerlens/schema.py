@@ -27,6 +27,9 @@ LIST_NAMES = (ALERT, PREDICT)
 
 # The four ways in which a transfer can relate to a listed account.
 FLAGS = ("FROM", "TO", "FROM_NEXT", "TO_BEFORE")
+# Delivered views may have others. Each widens a feature row by up to 121 values, so by default
+# more than this many are taken for a mistake.
+MOST_FLAGS = 1_000
 
 # The two readings of TO_BEFORE: receipts of listed payees, or receipts of the account's payers.
 LISTED_PAYEE = "listed_payee"

@@ -12,10 +12,8 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS_SETTING = "spark.ledgerlens.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
-TASK_VALUES_SETTING = "spark.ledgerlens.taskValues"
-_DEFAULT_TASK_VALUES = 32_000_000
-
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS_SETTING = "spark.ledgerlens.concurrentJobs"
+_DEFAULT_CONCURRENT_JOBS = 8
 
 
 def build_session(
@@ -38,11 +36,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def task_values(spark: SparkSession) -> int:
-    """The most four-byte values that one Python task may be given to hold as a matrix or model."""
-    return int(spark.conf.get(TASK_VALUES_SETTING, str(_DEFAULT_TASK_VALUES)))
-
-
 def ship_with_tasks(*modules: ModuleType) -> None:
     """Send these modules' code along with each task, so executors need no copy of the package."""
     for module in modules:
@@ -51,12 +44,16 @@ def ship_with_tasks(*modules: ModuleType) -> None:
 
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply a Spark action to each item, a few at a time, so that they share idle cores."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    at_once = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(_DEFAULT_CONCURRENT_JOBS)))
+    pool = ThreadPoolExecutor(at_once)
+    try:
         jobs = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
         return [job.result() for job in jobs]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import SparkSession
 
 from ledgerlens.functions.catalog import DEFAULT_GROUPS, FEATURE_GROUPS
-from ledgerlens.schema import LISTED_PAYEE, TO_BEFORE_READINGS, InputError
-from ledgerlens.sources.storage import read_json, write_json
+from ledgerlens.schema import LISTED_PAYEE, MOST_FLAGS, TO_BEFORE_READINGS, InputError
+from ledgerlens.sources.storage import claim
 
-_DOCUMENT = "settings.json"
+SETTINGS_DOCUMENT = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class ScoringSettings:
         to_before: how the ``TO_BEFORE`` relation is read; see ``operators.relations``.
         feature_groups: the groups of ``functions.catalog.FEATURE_GROUPS`` that are switched on.
         unpad_channel: count channel ``03`` as channel ``3``.
+        most_flags: with ``by_flag``, fail rather than lay out more flags than this side by side.
         members: forests in the ensemble, each trained on its own balanced sample.
         trees: trees per forest.
         max_depth: most splits on any path of a tree.
@@ -33,6 +34,7 @@ class ScoringSettings:
     to_before: str = LISTED_PAYEE
     feature_groups: tuple[str, ...] = DEFAULT_GROUPS
     unpad_channel: bool = True
+    most_flags: int = MOST_FLAGS
     members: int = 240
     trees: int = 200
     max_depth: int = 20
@@ -49,11 +51,11 @@ class ScoringSettings:
             raise InputError("no features: switch on at least one feature group")
         if self.to_before not in TO_BEFORE_READINGS:
             raise InputError(f"to_before must be one of {', '.join(TO_BEFORE_READINGS)}")
-        for name in ("members", "trees", "max_depth", "min_leaf_rows"):
+        for name in ("most_flags", "members", "trees", "max_depth", "min_leaf_rows"):
             if getattr(self, name) < 1:
                 raise InputError(f"{name} must be at least 1")
-        if not 2 <= self.max_bins <= 256:
-            raise InputError("max_bins must lie from 2 to 256")
+        if self.max_bins < 2 or self.max_depth > 30:
+            raise InputError("max_bins must be at least 2, and max_depth at most 30")
         for name in ("seed", "top_n"):
             if getattr(self, name) < 0:
                 raise InputError(f"{name} must not be negative")
@@ -66,8 +68,4 @@ class ScoringSettings:
 
     def claim(self, spark: SparkSession, folder: str) -> None:
         """Note these settings in a job's folder, or fail if it was begun with others."""
-        recorded = read_json(spark, folder, _DOCUMENT)
-        if recorded is None:
-            write_json(spark, folder, _DOCUMENT, asdict(self))
-        elif ScoringSettings(**recorded) != self:
-            raise InputError(f"{folder} was begun with different settings: {recorded}")
+        claim(spark, folder, "settings", asdict(self))

@@ -1,6 +1,7 @@
 """Folders on shared storage: scratch space, lineage cuts and all-or-nothing publishing."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -49,6 +50,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def without_wildcards(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def finished_writes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names in a folder that have a prefix and that Spark has marked as wholly written."""
+    file_system, pattern = _locate(spark, f"{without_wildcards(folder)}/{prefix}*/_SUCCESS")
+    return [mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or ()]
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """Up to ``count`` bytes from the start of a file."""
     file_system, location = _locate(spark, path)
@@ -67,17 +79,30 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     """Let ``write`` fill a hidden path, and only then give it its name in ``folder``.
 
     Readers never see a half-written result. Whatever had the name before is not destroyed: it is
-    kept under ``<folder>/_earlier``.
+    kept as the next numbered version in ``<folder>/_earlier``, where ``published`` finds it if the
+    job stops before the new result has taken the name.
     """
-    attempt = f"{name}-{uuid.uuid4().hex}"
-    staged, target = f"{folder}/_writing-{attempt}", f"{folder}/{name}"
+    staged, target = f"{folder}/_writing-{name}-{uuid.uuid4().hex}", f"{folder}/{name}"
     write(staged)
     if exists(spark, target):
-        _rename(spark, target, f"{folder}/{EARLIER_VERSIONS}/{attempt}")
+        version = 1 + max(_earlier_versions(spark, folder, name), default=0)
+        _rename(spark, target, f"{folder}/{EARLIER_VERSIONS}/{name}-{version}")
     _rename(spark, staged, target)
     return target
 
 
+def _earlier_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    kept = (child.rpartition("-") for child in child_names(spark, f"{folder}/{EARLIER_VERSIONS}"))
+    return [int(version) for own, _, version in kept if own == name and version.isdigit()]
+
+
+def published(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the last complete result of a name, even if its replacement was interrupted."""
+    if exists(spark, f"{folder}/{name}") or not (kept := _earlier_versions(spark, folder, name)):
+        return f"{folder}/{name}"
+    return f"{folder}/{EARLIER_VERSIONS}/{name}-{max(kept)}"
+
+
 def write_json(spark: SparkSession, folder: str, name: str, content: dict[str, Any]) -> None:
     """Publish a small settings document."""
 
@@ -91,13 +116,22 @@ def write_json(spark: SparkSession, folder: str, name: str, content: dict[str, A
 
 def read_json(spark: SparkSession, folder: str, name: str) -> dict[str, Any] | None:
     """A document of ``write_json``, or None if there is none."""
-    file_system, location = _locate(spark, f"{folder}/{name}")
+    file_system, location = _locate(spark, published(spark, folder, name))
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def claim(spark: SparkSession, folder: str, what: str, content: dict[str, Any]) -> None:
+    """Note in ``<what>.json`` what a job's folder is begun with, or fail if that was different."""
+    recorded = read_json(spark, folder, f"{what}.json")
+    if recorded is None:
+        write_json(spark, folder, f"{what}.json", content)
+    elif recorded != json.loads(json.dumps(content)):
+        raise InputError(f"{folder} was begun with different {what}: {recorded}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -11,30 +11,36 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.filters import prefilter
 from ledgerlens.schema import InputError
-from ledgerlens.sources.storage import child_names, exists
+from ledgerlens.sources.storage import child_names, finished_writes
 
-_BATCH_FOLDER = re.compile(r"(\d+)\.(part|whole)\.([\w-]+)\.[0-9a-f]{32}")
+_BATCH_FOLDER = re.compile(r"(\d+)\.(\d+)\.([\w-]+)\.[0-9a-f]{32}")
 _BATCH_NUMBER = "batch_number"
+_PARTITION = "part"
 
 # The usual name of the batch that holds what there was before any change arrived.
 OPENING = "opening"
 
-# A keyed table is rewritten in one piece once a read would have to merge this many batches.
-COMPACT_AFTER = 32
+# This many batches of one level are rewritten as one of the next. A read thus opens a logarithmic
+# number of batches, and a row is rewritten a logarithmic number of times.
+COMPACT_AFTER = 8
 
 
 class Batch(NamedTuple):
-    """One finished write. A ``whole`` batch supersedes all that came before it."""
+    """One finished write. Above ``level`` 0, it supersedes the lower batches just before it."""
 
     number: int
-    whole: bool
+    level: int
     name: str
     path: str
 
 
 def _in_force(batches: list[Batch]) -> list[Batch]:
-    start = max((index for index, batch in enumerate(batches) if batch.whole), default=0)
-    return batches[start:]
+    standing: list[Batch] = []
+    for batch in batches:
+        while standing and standing[-1].level < batch.level and standing[-1].name != OPENING:
+            standing.pop()
+        standing.append(batch)
+    return standing
 
 
 class StoredTable:
@@ -42,10 +48,12 @@ class StoredTable:
 
     Each batch is an ordinary Parquet write into a folder of its own and counts only once Spark has
     marked it finished. Adding a batch under a name that is already there changes nothing. No file
-    is ever deleted.
+    is ever deleted, and the opening batch is never rewritten.
 
     With a ``key``, the table reads as one row per key: the latest one, or the result of the
-    ``combine`` aggregates over all of them.
+    ``combine`` aggregates over all of them. ``partition`` is an SQL expression for a non-null
+    integer. The large batches, the opening and the compacted ones, are divided by it, so that a
+    read can skip what it does not need.
     """
 
     def __init__(
@@ -54,41 +62,46 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         combine: Sequence[Column] = (),
+        partition: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.combine = list(combine)
-        self._finished: dict[str, Batch] = {}
+        self.partition = partition
+        self._finished: list[Batch] = []
 
     def batches(self) -> list[Batch]:
         """The finished batches, oldest first."""
-        for folder in set(child_names(self.spark, self.path)) - self._finished.keys():
-            parts, path = _BATCH_FOLDER.fullmatch(folder), f"{self.path}/{folder}"
-            if parts and exists(self.spark, f"{path}/_SUCCESS"):
-                self._finished[folder] = Batch(int(parts[1]), parts[2] == "whole", parts[3], path)
-        return sorted(self._finished.values())
+        while True:
+            following = f"{self._finished[-1].number + 1:08d}." if self._finished else ""
+            folders = finished_writes(self.spark, self.path, following)
+            found = [parts for parts in map(_BATCH_FOLDER.fullmatch, folders) if parts]
+            if not found:
+                return list(self._finished)
+            self._finished += sorted(
+                Batch(int(parts[1]), int(parts[2]), parts[3], f"{self.path}/{parts[0]}")
+                for parts in found
+            )
 
     def names(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return [batch.name for batch in self.batches()]
+        """The names of the batches that were added, oldest first."""
+        return [batch.name for batch in self.batches() if not batch.level]
 
     def add(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Store rows as one batch unless it is there already, and return the batch as stored."""
-        batches = self.batches()
-        stored = next((batch for batch in batches if batch.name == name), None)
+        stored = next((batch for batch in self.batches() if batch.name == name), None)
         if stored is None:
-            stored = self._write(rows, batches, name, whole=False)
-            batches.append(stored)
-            if self.key and len(_in_force(batches)) >= COMPACT_AFTER:
-                self._write(self.read(), batches, None, whole=True)
-        return self.spark.read.schema(rows.schema).parquet(stored.path)
+            stored = self._write(rows, name, level=0)
+            self._compact()
+        return self.spark.read.schema(rows.schema).parquet(*self._folders([stored], None))
 
     def read(
         self,
         before: str | None = None,
         like: DataFrame | None = None,
         needed: DataFrame | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The table's rows.
 
@@ -96,37 +109,77 @@ class StoredTable:
             before: read the table as it was before the batch of this name was added.
             like: a frame with the table's columns, so that it can be read while it has no batch.
             needed: keys that the caller will join to; other rows may be skipped at the scan.
+            near: rows whose partitions alone have to be read; by default those of ``needed``.
         """
         batches = _in_force(list(takewhile(lambda batch: batch.name != before, self.batches())))
-        rows = self._scan(batches, like)
+        rows = self._scan(batches, like, needed if near is None else near)
         if needed is not None:
             rows = prefilter(rows, needed)
-        return self._merged(rows) if self.key and len(batches) > 1 else rows.drop(_BATCH_NUMBER)
+        return self._merged(rows) if len(batches) > 1 else rows.drop(_BATCH_NUMBER)
 
     def read_from(self, name: str) -> DataFrame:
         """The rows of a named batch and of all later ones, in a table without a key."""
-        return self._scan(self.batches()[self.names().index(name) :], None)
-
-    def _write(self, rows: DataFrame, batches: list[Batch], name: str | None, whole: bool) -> Batch:
-        number = batches[-1].number + 1 if batches else 1
+        added = [batch for batch in self.batches() if not batch.level]
+        return self._scan(added[self.names().index(name) :])
+
+    def _compact(self) -> None:
+        while True:
+            standing = [batch for batch in _in_force(self.batches()) if batch.name != OPENING]
+            peers = [batch for batch in standing if batch.level == standing[-1].level]
+            if len(peers) < COMPACT_AFTER:
+                return
+            self._write(self._merged(self._scan(peers)), None, peers[0].level + 1)
+
+    def _write(self, rows: DataFrame, name: str | None, level: int) -> Batch:
+        number = max((batch.number for batch in self.batches()), default=0) + 1
         name = name or f"unnamed-{number}"
-        folder = f"{number:08d}.{'whole' if whole else 'part'}.{name}.{uuid.uuid4().hex}"
+        folder = f"{number:08d}.{level}.{name}.{uuid.uuid4().hex}"
         if not _BATCH_FOLDER.fullmatch(folder):
             raise InputError(f"a batch name may hold only letters, digits, - and _: {name!r}")
+        batch = Batch(number, level, name, f"{self.path}/{folder}")
         if self.key:
             rows = rows.withColumn(_BATCH_NUMBER, F.lit(number))
-        path = f"{self.path}/{folder}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return Batch(number, whole, name, path)
-
-    def _scan(self, batches: list[Batch], like: DataFrame | None) -> DataFrame:
+        writer = rows.write
+        if self._is_divided(batch):
+            # An empty partition lets the columns be read even if no other is there or is needed.
+            rows.limit(0).write.parquet(f"{batch.path}/{_PARTITION}=none")
+            divided = rows.withColumn(_PARTITION, F.expr(self.partition))
+            writer = divided.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").parquet(batch.path)
+        return batch
+
+    def _is_divided(self, batch: Batch) -> bool:
+        return bool(self.partition) and (batch.level > 0 or batch.name == OPENING)
+
+    def _folders(self, batches: list[Batch], near: DataFrame | None) -> list[str]:
+        """The folders to read: small batches whole, and of the others the partitions touched."""
+        parts = [
+            (name.removeprefix(f"{_PARTITION}="), f"{batch.path}/{name}")
+            for batch in filter(self._is_divided, batches)
+            for name in child_names(self.spark, batch.path)
+            if name.startswith(f"{_PARTITION}=")
+        ]
+        if parts and near is not None:
+            touched = near.selectExpr(f"string({self.partition}) AS part")
+            touched = touched.where(F.col("part").isin(list(dict(parts)))).distinct()
+            wanted = {"none", *(row.part for row in touched.collect())}
+            parts = [part for part in parts if part[0] in wanted]
+        whole = [batch.path for batch in batches if not self._is_divided(batch)]
+        return whole + [path for _, path in parts]
+
+    def _scan(
+        self, batches: list[Batch], like: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         if batches:
-            return self.spark.read.parquet(*(batch.path for batch in batches))
+            return self.spark.read.parquet(*self._folders(batches, near), recursiveFileLookup=True)
         if like is None:
             raise InputError(f"nothing is stored at {self.path} yet")
         return like.limit(0)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
         if self.combine:
             return rows.groupBy(*self.key).agg(*self.combine)
         columns = rows.drop(_BATCH_NUMBER).columns

@@ -1,62 +1,53 @@
 """Monitors of the feed itself: account statistics, hourly volume, quick forwards, alert hits."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import cleaning
-from ledgerlens.functions.cleaning import SECONDS_PER_HOUR
+from ledgerlens.functions.cleaning import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from ledgerlens.functions.tallies import Tally
 from ledgerlens.network.edges import between_accounts
-from ledgerlens.operators.filters import prefilter, unseen_rows
+from ledgerlens.operators.filters import prefilter
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.lists import list_rows
 from ledgerlens.operators.relation_reports import listed_transfers
 from ledgerlens.operators.relations import PAID, RECEIVED, legs
 from ledgerlens.schema import ALERT, TRANSFER_COLUMNS
-from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.stored_table import OPENING, StoredTable
-from ledgerlens.streaming.monitor import Monitor, first_sightings, store_stateful
+from ledgerlens.streaming.monitor import Monitor, SeenTransfers, first_sightings, store_stateful
+
 
+class AccountStats(Monitor):
+    """Count, amount, date and frequency statistics over all that each account paid or received."""
 
-class _RunningAggregate(Monitor):
-    """A streaming aggregation whose changed rows replace the stored rows with the same ``key``."""
+    _FIGURES = ("txn_amt", "txn_date")
 
-    output_mode = "update"
-    key: tuple[str, ...]
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._tallies = StoredTable(spark, f"{folder}/results", ["acct"], Tally().merged())
 
-    @cached_property
-    def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/results", self.key)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return first_sightings(feed, "from_acct", "to_acct", *self._FIGURES)
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        store_stateful(self._table, batch, name)
+        own = legs(batch, *self._FIGURES).groupBy(F.col("via").alias("acct"))
+        store_stateful(self._tallies, own.agg(*Tally().of_rows()), name)
 
     def results(self) -> DataFrame:
-        return self._table.read()
-
-
-class AccountStats(_RunningAggregate):
-    """Count, amount, date and frequency statistics over all that each account paid or received."""
-
-    key = ("acct",)
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        tally, figures = Tally(), ("txn_amt", "txn_date")
-        own = legs(first_sightings(feed, "from_acct", "to_acct", *figures), *figures)
-        tallies = own.groupBy(F.col("via").alias("acct")).agg(*tally.of_rows())
-        return tallies.select("acct", *tally.features())
+        return self._tallies.read().select("acct", *Tally().features())
 
 
-class HourlyChannelVolume(_RunningAggregate):
+class HourlyChannelVolume(Monitor):
     """Transfers per day, hour and channel, and how many were first delivered late."""
 
-    key = ("txn_date", "txn_hour", "channel_type")
+    _KEY = ("txn_date", "txn_hour", "channel_type")
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2) -> None:
         super().__init__(spark, folder)
         self.grace_days = grace_days
+        merges = {"txn_count": F.sum, "late_count": F.sum, "txn_amt_max": F.max}
+        combine = [merge(name).alias(name) for name, merge in merges.items()]
+        self._volumes = StoredTable(spark, f"{folder}/results", self._KEY, combine)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         timed = feed.dropna(subset=["txn_date"]).where(cleaning.is_time_of_day(F.col("txn_time")))
@@ -64,7 +55,7 @@ class HourlyChannelVolume(_RunningAggregate):
         # The late ones are the difference, whichever delivery is seen first.
         in_time = f"bigint(delivery_day) - txn_date <= {self.grace_days}"
         marks = F.expr(f"explode(IF({in_time}, array(false, true), array(false)))")
-        sightings = first_sightings(
+        return first_sightings(
             timed.withColumn("in_time", marks),
             "txn_date",
             cleaning.hour_of_day(F.col("txn_time")).alias("txn_hour"),
@@ -73,11 +64,17 @@ class HourlyChannelVolume(_RunningAggregate):
             "in_time",
             per="in_time",
         )
-        return sightings.groupBy(*self.key).agg(
+
+    def absorb(self, batch: DataFrame, name: str) -> None:
+        added = batch.groupBy(*self._KEY).agg(
             F.expr("count_if(NOT in_time) AS txn_count"),
             F.expr("count_if(NOT in_time) - count_if(in_time) AS late_count"),
             F.max("txn_amt").alias("txn_amt_max"),
         )
+        store_stateful(self._volumes, added, name)
+
+    def results(self) -> DataFrame:
+        return self._volumes.read()
 
 
 class QuickForwards(Monitor):
@@ -92,7 +89,8 @@ class QuickForwards(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._transfers = StoredTable(spark, f"{folder}/transfers")
+        day = f"floor(moment / {SECONDS_PER_DAY})"
+        self._transfers = StoredTable(spark, f"{folder}/transfers", partition=day)
         self._hours = StoredTable(spark, f"{folder}/results", self._HOUR)
 
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -104,11 +102,10 @@ class QuickForwards(Monitor):
         new = store_stateful(self._transfers, batch, name)
         events = self._events(new)
         if self._transfers.names()[0] != name:
-            first, last = new.selectExpr("min(moment)", "max(moment)").head()
-            reach = F.lit(2 * SECONDS_PER_HOUR)
-            near = F.col("moment").between(F.lit(first) - reach, F.lit(last) + reach)
+            reach = 2 * SECONDS_PER_HOUR
+            near = new.selectExpr(f"explode(array(moment - {reach}, moment + {reach})) AS moment")
             touched = events.select(*self._HOUR).distinct()
-            old = prefilter(self._events(self._transfers.read(before=name).where(near)), touched)
+            old = prefilter(self._events(self._transfers.read(before=name, near=near)), touched)
             events = events.unionByName(lookup_join(old, touched, self._HOUR, "left_semi"))
         seconds = events.groupBy(*self._HOUR, "moment").agg(
             F.expr(f"count_if(side = '{PAID}') AS payments"),
@@ -147,8 +144,8 @@ class QuickForwards(Monitor):
 class AlertHits(Monitor):
     """Each transfer to or from an alerted account that the ledger lacks, reported once.
 
-    The ledger is searched for such transfers one time. After that a batch is compared only with
-    those and with the earlier hits, so the job needs no state for the rest of the feed.
+    The ledger is searched for such transfers one time. After that a batch is compared only with the
+    fingerprints of those and of the earlier hits, on its own days.
     """
 
     def __init__(
@@ -156,12 +153,12 @@ class AlertHits(Monitor):
     ) -> None:
         super().__init__(spark, folder)
         self._alerts = StoredTable(spark, f"{folder}/alerts").add(list_rows(alerts, ALERT), OPENING)
-        self._booked = StoredTable(spark, f"{folder}/booked").add(self._touching(ledger), OPENING)
+        self._booked = self._touching(ledger)
+        self._seen = SeenTransfers(spark, f"{folder}/seen", self._booked)
         self._hits = StoredTable(spark, f"{folder}/results")
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        known = self._booked.unionByName(self.results())
-        self._hits.add(unseen_rows(materialize(self._touching(batch)), known), name)
+        self._hits.add(self._seen.add(self._touching(batch), name), name)
 
     def results(self) -> DataFrame:
         return self._hits.read(like=self._booked)

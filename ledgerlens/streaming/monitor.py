@@ -1,19 +1,17 @@
 """What all streaming jobs share: the feed, exactly-once batches and restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerlens.operators.filters import FINGERPRINT, fingerprint
 from ledgerlens.schema import TRANSFER_COLUMNS, require_columns
 from ledgerlens.session import overridden
-from ledgerlens.sources.storage import is_file
-from ledgerlens.sources.stored_table import StoredTable
+from ledgerlens.sources.storage import is_file, materialize, scratch_scope
+from ledgerlens.sources.stored_table import OPENING, StoredTable
 
 # No transfer is ever too late, so state never expires and has to live on disk, not on the heap.
 _STATE_STORE = {
@@ -38,30 +36,41 @@ def read_feed(
 def first_sightings(feed: DataFrame, *columns: str | Column, per: str = "true") -> DataFrame:
     """``columns`` of each transfer once (``per`` value of a column), however far apart it recurs.
 
-    The state holds a 32-byte digest per transfer instead of its ten columns.
+    Streaming deduplication has no map side, so a flood of copies would all go to one task. An
+    aggregate has one. A transfer is new while the first batch that brought it is also the last.
     """
+    rows = feed.select(*columns, *fingerprint(), F.expr(per).alias("per"))
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    seen = stamped.groupBy(rows.columns).agg(is_new)
+    return seen.where("is_new").drop("is_new", "per", *FINGERPRINT)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
-    # Adding 0 turns -0.0 into the 0.0 that it equals.
-    fields = ", ".join(f"{name} + 0D" if name == "txn_amt" else name for name in TRANSFER_COLUMNS)
-    digest = F.expr(f"unhex(sha2(to_json(struct({fields}, {per})), 256)) AS digest")
-    rows = feed.select(*columns, digest)
-    # Streaming deduplication has no map side, so a flood of copies would all go to one task.
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["digest"]).drop("digest")
+class SeenTransfers:
+    """The fingerprints of a ledger's transfers and of all that came since, divided by day."""
+
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame) -> None:
+        self.table = StoredTable(spark, folder, partition="coalesce(bigint(txn_date), 0)")
+        self.table.add(ledger.select("txn_date", *fingerprint()), OPENING)
+
+    def add(self, transfers: DataFrame, name: str) -> DataFrame:
+        """Note a batch, and return those of its distinct rows that nothing before it had."""
+        marked = materialize(transfers.distinct().select("*", *fingerprint()))
+        known = self.table.read(before=name, needed=marked.select(*FINGERPRINT), near=marked)
+        known = known.select(*FINGERPRINT).distinct()
+        new = materialize(marked.join(known, list(FINGERPRINT), "left_anti"))
+        self.table.add(new.select("txn_date", *FINGERPRINT), name)
+        return new.drop(*FINGERPRINT)
 
 
 class Monitor(ABC):
     """A streaming job that keeps its results, its state and its position in one folder.
 
     Everything a micro-batch stores is named after it. After a stop Spark replays the unfinished
-    batch, and whatever that had already stored is not stored again.
+    batch, and whatever that had already stored is not stored again. A batch's scratch tables are
+    released when it ends.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -81,11 +90,16 @@ class Monitor(ABC):
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow a feed from where the job last stopped; ``trigger`` is as in ``writeStream``."""
         require_columns(feed, TRANSFER_COLUMNS, "the feed")
+
+        def absorb(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                self.absorb(batch, f"batch-{number}")
+
         writer = (
             self.changes(feed)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.absorb(batch, f"batch-{number}"))
+            .foreachBatch(absorb)
         )
         if trigger:
             writer = writer.trigger(**trigger)

@@ -17,6 +17,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple:
     """Sort by the exact values first, so that tiny float differences cannot change the pairing."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]

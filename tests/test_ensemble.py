@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS, selected_features
-from ledgerlens.learning import large_bags
+from ledgerlens.learning import ensemble as ensembles
+from ledgerlens.learning import members as forests
 from ledgerlens.learning.bags import draw_bags
+from ledgerlens.learning.diagnostics import explain_top
 from ledgerlens.learning.ensemble import Ensemble
 from ledgerlens.learning.matrix import FeatureMatrix
 from ledgerlens.learning.training import TrainingSet
 from ledgerlens.plans import scoring
 from ledgerlens.schema import FLAGS, InputError
-from ledgerlens.session import TASK_VALUES_SETTING, overridden
+from ledgerlens.session import CONCURRENT_JOBS_SETTING, overridden
 from ledgerlens.settings import ScoringSettings
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, plan_of, rows_of, sql_rows
 
 SMALL = ScoringSettings(members=6, trees=15, top_n=10)
 
@@ -48,7 +50,7 @@ def training(planted):
 
 @pytest.fixture(scope="module")
 def ensemble(training, tmp_path_factory):
-    return training.train().save(str(tmp_path_factory.mktemp("models") / "planted"))
+    return training.train(tmp_path_factory.mktemp("models") / "planted")
 
 
 def scores_of(ensemble, candidates):
@@ -68,34 +70,46 @@ def assert_finds_the_signal(ensemble, candidates):
     return scores
 
 
-def test_members_grown_in_tasks_find_the_signal(ensemble, training):
+def test_the_members_find_the_signal(ensemble, training):
     assert_finds_the_signal(ensemble, training.candidates)
 
 
-def test_members_too_large_for_a_task_agree_with_them(spark, training, ensemble, monkeypatch):
-    monkeypatch.setattr(large_bags, "_NODES_PER_FIT", 400)
-    with overridden(spark, {TASK_VALUES_SETTING: "300"}):
-        spread_out = training.train()
-    assert spread_out.groves.count() == SMALL.members * SMALL.trees
-    scores = assert_finds_the_signal(spread_out, training.candidates)
+def test_forests_too_large_for_one_model_agree_with_them(training, ensemble, monkeypatch, tmp_path):
+    monkeypatch.setattr(forests, "NODES_PER_MODEL", 400)
+    monkeypatch.setattr(ensembles, "_MODELS_PER_PASS", 5)
+    scores = assert_finds_the_signal(training.train(tmp_path), training.candidates)
+    assert len(list(tmp_path.glob("members/*/trees-*"))) == 2 * SMALL.members
     usual = scores_of(ensemble, training.candidates)
     assert np.mean([abs(scores[name] - usual[name]) for name in scores]) < 0.05
 
 
-def test_scores_do_not_depend_on_row_order_or_task_size(spark, planted, training, ensemble):
+def test_scores_do_not_depend_on_row_order_or_the_session(spark, planted, training, ensemble):
     shuffled = planted.with_rows(planted.rows.repartition(5, "features"))
-    with overridden(spark, {TASK_VALUES_SETTING: "700"}):
-        again = TrainingSet.of(shuffled, SMALL).train()
-    with overridden(spark, {TASK_VALUES_SETTING: "2000"}):
-        scores = scores_of(again, training.candidates)
+    with overridden(spark, {CONCURRENT_JOBS_SETTING: "2", "spark.sql.shuffle.partitions": "3"}):
+        scores = scores_of(TrainingSet.of(shuffled, SMALL).train(), training.candidates)
     assert scores == scores_of(ensemble, training.candidates)
 
 
-def test_contributions_add_up_to_the_score(ensemble, training):
-    sums = ensemble.contributions(training.candidates).groupBy("acct").sum("contribution")
-    scores = scores_of(ensemble, training.candidates)
-    starts = [scores[account] - added for account, added in sums.collect()]
-    assert np.ptp(starts) < 1e-6 and starts[0] == pytest.approx(0.5, abs=0.03)
+def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training, monkeypatch):
+    passes, store = [], ensembles.materialize
+    monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
+    monkeypatch.setattr(ensembles, "_MODELS_PER_PASS", 4)
+    summed = ensemble.probabilities(training.candidates)
+    assert len(passes) == 2 and "features" not in plan_of(summed)
+    assert not any(step in plan_of(rows) for rows in passes for step in ("Exchange", "Generate"))
+
+
+def test_a_contribution_is_what_the_score_loses_without_the_feature(spark, ensemble, training):
+    reasons = sorted(explain_top(ensemble, training.candidates).where("case_rank = 1").collect())
+    assert reasons[0].feature == "signal" and reasons[0].contribution > 0.3
+    values = {row.feature: row.feature_value for row in reasons}
+    ordinary = [
+        (row.feature, [(values | {row.feature: row.roster_mean})[name] for name in ensemble.names])
+        for row in reasons
+    ]
+    rows = spark.createDataFrame(ordinary, "acct string, features array<double>")
+    expected = {row.feature: row.probability - row.contribution for row in reasons}
+    assert scores_of(ensemble, training.matrix.with_rows(rows)) == pytest.approx(expected)
 
 
 def test_a_saved_ensemble_refuses_other_features(spark, ensemble, planted, tmp_path):
@@ -106,10 +120,13 @@ def test_a_saved_ensemble_refuses_other_features(spark, ensemble, planted, tmp_p
         Ensemble.load(spark, str(tmp_path))
 
 
-def test_an_ensemble_is_not_saved_over_other_files(ensemble, tmp_path):
+def test_an_ensemble_is_not_saved_over_other_files(planted, training, ensemble, tmp_path):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(InputError, match="is in use"):
-        ensemble.save(str(tmp_path))
+        training.train(tmp_path)
+    fewer = planted.with_rows(planted.rows.where("acct != 'twin1'"))
+    with pytest.raises(InputError, match="different samples"):
+        TrainingSet.of(fewer, SMALL).train(ensemble.folder)
 
 
 def test_bags_are_balanced_uniform_and_independent(spark, small_dir):

@@ -1,19 +1,21 @@
 """The two batch jobs, from their inputs to the files that they leave."""
 
 import csv
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from ledgerlens.cli import main
 from ledgerlens.jobs.export_views import export_views
+from ledgerlens.jobs.rescoring import RescoringRun
 from ledgerlens.jobs.results import RunLog
-from ledgerlens.jobs.scoring import ScoringRun, score_with_saved
-from ledgerlens.learning.training import TrainingSet
-from ledgerlens.plans import ingestion, scoring, upkeep
+from ledgerlens.jobs.scoring import ScoringRun
+from ledgerlens.learning import members
+from ledgerlens.plans import ingestion, runs, scoring, upkeep
 from ledgerlens.plans.bank import Bank
 from ledgerlens.schema import TRANSFER_COLUMNS, VIEW_COLUMNS, InputError
-from ledgerlens.session import overridden
+from ledgerlens.session import CONCURRENT_JOBS_SETTING, overridden
 from ledgerlens.settings import ScoringSettings
 from tests.compare import assert_same_rows
 from tests.samples import TEN_TRANSFERS, read_rows
@@ -105,38 +107,78 @@ def test_the_result_files_follow_the_roster(finished):
 
 
 def test_a_stopped_run_trains_only_what_is_left(spark, inputs, finished, tmp_path, monkeypatch):
-    trained, fit = [], TrainingSet.fit
+    trained, finish = [], members.write_json
 
-    def recording_fit(self, members):
-        trained.append(list(members))
-        groves = fit(self, members)
-        if len(trained) == 2:
-            return groves.where("raise_error(concat('interrupted at ', bag)) IS NULL")
-        return groves
+    def recording_finish(spark, folder, *document):
+        trained.append(int(folder.split("-")[-2]))
+        if len(trained) == 3:
+            raise OSError("interrupted")
+        finish(spark, folder, *document)
 
-    def start(**options):
-        return ScoringRun(spark, tmp_path, SMALL, STAMP).from_ledger(*inputs, **options)
+    def start(sources=inputs, **options):
+        return ScoringRun(spark, tmp_path, SMALL, STAMP).from_ledger(*sources, **options)
 
-    monkeypatch.setattr(TrainingSet, "fit", recording_fit)
+    monkeypatch.setattr(members, "write_json", recording_finish)
     assert start(member_budget=2) is None
-    with pytest.raises(Exception, match="interrupted"):
-        start()
+    with pytest.raises(OSError, match="interrupted"):
+        start(member_budget=1)
     assert not list(tmp_path.glob("submission*"))
     with pytest.raises(InputError, match="different settings"):
         ScoringRun(spark, tmp_path, replace(SMALL, trees=11), STAMP).from_ledger(*inputs)
+    short_of_memory = {CONCURRENT_JOBS_SETTING: "1", "spark.sql.files.maxPartitionBytes": "2k"}
     for _ in range(2):
-        assert sorted(start().lines.collect()) == sorted(finished[1].lines.collect())
-    assert trained == [[0, 1], [2, 3, 4], [2, 3, 4]]
+        with overridden(spark, short_of_memory):
+            assert sorted(start().lines.collect()) == sorted(finished[1].lines.collect())
+        with pytest.raises(InputError, match="different inputs"):
+            start([inputs[0], inputs[2], inputs[2]])
+    assert sorted(trained) == [0, 1, 2, 2, 3, 4]
 
 
 def test_the_resuming_query_equals_an_uninterrupted_run(spark, odd_dir, finished):
     assert_same_rows(scoring.resume_scoring_run(spark, odd_dir, SMALL), finished[1].lines)
 
 
-def test_a_finished_run_is_a_saved_ensemble(spark, inputs, finished):
+def test_a_finished_run_is_a_saved_ensemble(spark, inputs, finished, tmp_path):
     folder, result = finished
-    again = score_with_saved(spark, f"{folder}/run_{STAMP}", inputs[0], inputs[2])
-    assert_same_rows(again, result.lines)
+    again = RescoringRun(spark, folder / f"run_{STAMP}", tmp_path).from_ledger(inputs[0], inputs[2])
+    assert_same_rows(again.drop("total_txn_count"), result.lines)
+
+
+def test_rescoring_takes_views_and_logs_its_settings_first(spark, inputs, finished, tmp_path):
+    folder, result = finished
+    failing = RescoringRun(spark, folder / f"run_{STAMP}", tmp_path, timestamp="20310104_000000")
+    with pytest.raises(InputError, match="was not found"):
+        failing.from_views(tmp_path / "absent", inputs[2])
+    views = export_views(spark, *inputs, tmp_path / "views").rows
+    run = RescoringRun(spark, folder / f"run_{STAMP}", tmp_path, top_n=3, timestamp=STAMP)
+    lines = sorted(run.from_views(views, inputs[2]).collect())
+    assert_same_rows((row[:3] for row in lines), (row[:3] for row in result.lines.collect()))
+    assert_top_is_labelled(lines, 3)
+    logged = [row[:4] for row in sorted(RunLog(spark, str(tmp_path)).read().collect())]
+    assert logged == [("20310104_000000", "no", 7, 5), (STAMP, "no", 3, 5)]
+    assert read_export(tmp_path / f"parameters_{STAMP}")[1][0][:4] == [STAMP, "no", "3", "5"]
+    _, records = read_export(tmp_path / f"submission_platform_{STAMP}")
+    assert records == [[row.acct or "", str(row.label)] for row in lines]
+
+
+def test_another_branch_is_scored_along_its_roster_files(spark, tiny_dir):
+    rows = scoring.rescore_view_files(spark, tiny_dir, SMALL).collect()
+    views = ingestion.ingest_view_files(spark, tiny_dir).where("list_name = 'predict'")
+    counts = Counter(row.acct for row in views.dropna(subset=["acct"]).collect())
+    roster = ingestion.ingest_roster_files(spark, tiny_dir).collect()
+    expected = [(row.roster_position, row.acct, counts[row.acct]) for row in roster]
+    assert_same_rows((row[:3] for row in rows), expected)
+    assert all((row.probability > 0) == (row.acct in counts) for row in rows)
+
+
+def test_the_blended_files_hold_the_returned_lines(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Bank, "output_dir", lambda *_: str(tmp_path))
+    lines = sorted(runs.export_blended_submission(spark, odd_dir).collect())
+    for name, column in (("platform", "label"), ("probabilities", "probability")):
+        header, records = read_export(*tmp_path.glob(f"submission_{name}_*"))
+        assert header == ["acct", column]
+        written = [(account, float(figure)) for account, figure in records]
+        assert written == [(row.acct or "", row[column]) for row in lines]
 
 
 def test_a_changed_roster_is_scored_from_the_saved_copy(spark, odd_dir):
@@ -205,12 +247,14 @@ def test_every_route_on_the_command_line_gives_the_same_scores(spark, tiny_dir,
         "staged": f"score-views --views {tmp_path}/views --roster {roster} {size}",
         "saved": f"rescore --ensemble {tmp_path}/direct/run_{STAMP}"
         f" --ledger {tmp_path}/loaded/records --roster {roster}",
+        "reused": f"rescore-views --ensemble {tmp_path}/direct/run_{STAMP}"
+        f" --views {tmp_path}/views --roster {roster}",
     }
     for name, command in commands.items():
         assert main([*command.split(), "--output", str(tmp_path / name)]) == 0
-    direct, staged, saved = (
+    direct, staged, saved, reused = (
         read_export(*(tmp_path / name).glob("submission_probabilities_*"))
-        for name in ("direct", "staged", "saved")
+        for name in ("direct", "staged", "saved", "reused")
     )
-    assert direct == staged == saved
+    assert direct == staged == saved == reused
     assert main(f"score --ledger {tmp_path}/absent {lists} --output {tmp_path}/none".split()) == 1
