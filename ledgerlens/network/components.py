@@ -18,7 +18,7 @@ from ledgerlens.network.spreading import spread
 from ledgerlens.operators.filters import prefilter
 from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.ordering import number_rows
-from ledgerlens.sources.storage import materialize, materialize_counted
+from ledgerlens.sources.storage import materialize, materialize_counted, release
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         )
         leader = F.expr(f"least(min({neighbour}), {itself}).node")
         levels.append(materialize(edges.groupBy("src").agg(leader).toDF("node", "group")))
-        edges, left = materialize_counted(renamed(edges, levels[-1]).where("src != dst").distinct())
+        before, contracted = edges, renamed(edges, levels[-1]).where("src != dst").distinct()
+        edges, left = materialize_counted(contracted)
+        release(before)
         if not left:
             return final_groups(levels)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.network.edges import counted_edges, degrees, with_ends
 from ledgerlens.operators.filters import prefilter
-from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members
+from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, fanout_join, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize
 
 
@@ -65,7 +65,7 @@ def short_cycles(ledger: DataFrame, listed: DataFrame, alerted: DataFrame) -> Da
     homeward = ranked.where(~rises).selectExpr(
         "dst AS low", "src AS dst", "transfers AS returning", "src_listed", "src_alerted"
     )
-    paths = outward.join(homeward, "low").where("listed_early OR src_listed")
+    paths = fanout_join(outward, homeward, ["low"]).where("listed_early OR src_listed")
     pairs = paths.where("src = dst").selectExpr(
         "array(low, src) AS cycle", "alerted_early", "least(leaving, returning)"
     )

@@ -4,6 +4,10 @@ An account's balance in a currency is estimated day by day from its own transfer
 receipts counted before its payments. Payments that take some share of the balance take the same
 share of the traced money in it, and divide that by their amounts. Traced money thus never moves
 back in time, never exceeds a payment, and is never lost. Currencies are traced separately.
+
+Payments that form a cycle within one day cannot each come after the others. They are replayed
+between that day's other receipts and other payments, hour by hour and within an hour by payer. No
+money can then pass through a payment twice, so every trace comes to an end by itself.
 """
 
 from functools import reduce
@@ -11,103 +15,138 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.cleaning import currency_or_unknown
-from ledgerlens.network.edges import between_accounts
+from ledgerlens.functions.cleaning import currency_or_unknown, hour_of_day
+from ledgerlens.network.components import strongly_connected_groups
+from ledgerlens.network.edges import between_accounts, with_ends
 from ledgerlens.operators.joins import NO_HOT_KEYS, RepeatedLookup, lookup_join, mark_members
-from ledgerlens.sources.storage import materialize, materialize_measured
+from ledgerlens.sources.storage import materialize, materialize_counted, release, scratch_scope
 
 _HOLDING = ["acct", "currency_type"]
 
-# One pass over an account's active days, which gives the traced share of each day's payments.
-_AT_HAND = "(so_far.held + coalesce(arrivals[today.day], 0))"
+# A day's steps: receipts in the first, cycles from the unknown hour on, payments in the last.
+_STEPS_PER_DAY = 28
+_FIRST_HOUR_STEP = 2
+_HOPS_PER_SUMMARY = 16
+
+# One pass over an account's active steps, which gives the traced share of each step's payments.
+_AT_HAND = "(so_far.held + coalesce(arrivals[now.step], 0))"
 _DEPARTURES = f"""aggregate(
-    days,
-    struct(0D AS held, CAST(array() AS ARRAY<STRUCT<day INT, share DOUBLE>>) AS departures),
-    (so_far, today) -> struct(
-        {_AT_HAND} * (1 - today.outflow) AS held,
-        array_append(
-            so_far.departures,
-            struct(today.day AS day, try_divide({_AT_HAND} * today.outflow, today.paid) AS share)
+    steps,
+    struct(0D AS held, CAST(array() AS ARRAY<STRUCT<leaves LONG, share DOUBLE>>) AS departures),
+    (so_far, now) -> struct(
+        {_AT_HAND} * (1 - now.outflow) AS held,
+        IF(
+            {_AT_HAND} * now.outflow > 0,
+            array_append(
+                so_far.departures,
+                struct(now.step AS leaves, {_AT_HAND} * now.outflow / now.paid AS share)
+            ),
+            so_far.departures
         ) AS departures
     )
 ).departures"""
 
 
-def _daily_flows(ledger: DataFrame) -> DataFrame:
+def _flows(ledger: DataFrame) -> DataFrame:
+    """What each ``acct`` pays each ``payee``, by the steps when it ``leaves`` and ``arrives``."""
     usable = "txn_amt > 0 AND txn_amt < double('inf') AND txn_date IS NOT NULL"
+    currency = currency_or_unknown(F.col("currency_type")).alias("currency_type")
+    day = F.col("txn_date").cast("long").alias("day")
     transfers = between_accounts(ledger).where(usable).distinct()
-    return transfers.groupBy(
-        F.col("from_acct").alias("acct"),
-        F.col("to_acct").alias("payee"),
-        currency_or_unknown(F.col("currency_type")).alias("currency_type"),
-        F.col("txn_date").cast("int").alias("day"),
-    ).agg(F.sum("txn_amt").alias("amount"))
+    transfers = materialize(
+        transfers.select(
+            F.struct(F.col("from_acct").alias("acct"), currency, day).alias("src"),
+            F.struct(F.col("to_acct").alias("acct"), currency, day).alias("dst"),
+            (hour_of_day(F.col("txn_time")) + _FIRST_HOUR_STEP).alias("hour"),
+            "txn_amt",
+        )
+    )
+    cycles = materialize(strongly_connected_groups(transfers.select("src", "dst")))
+    morning, circles = f"src.day * {_STEPS_PER_DAY}", "src_group = dst_group"
+    timed = with_ends(transfers, cycles, "left").selectExpr(
+        "src.acct",
+        "dst.acct AS payee",
+        "src.currency_type",
+        f"{morning} + IF({circles}, hour, {_STEPS_PER_DAY - 1}) AS leaves",
+        f"{morning} + IF({circles}, hour + int(src.acct > dst.acct), 0) AS arrives",
+        "txn_amt",
+    )
+    return timed.groupBy(timed.columns[:-1]).agg(F.sum("txn_amt").alias("amount"))
 
 
 def _calendars(flows: DataFrame) -> DataFrame:
-    """Per account and currency, its active ``days`` with the share of the balance paid on each."""
-    sides = "stack(2, acct, amount, 0D, payee, 0D, amount) AS (acct, paid, received)"
-    days = flows.selectExpr(sides, "currency_type", "day").groupBy(*_HOLDING, "day")
-    days = days.agg(F.sum("paid").alias("paid"), F.sum("received").alias("received"))
-    so_far = Window.partitionBy(*_HOLDING).orderBy("day")
+    """Per account and currency, its active ``steps`` with the share of the balance paid in each."""
+    sides = "acct, leaves, amount, 0D, payee, arrives, 0D, amount"
+    steps = flows.selectExpr(f"stack(2, {sides}) AS (acct, step, paid, received)", "currency_type")
+    steps = steps.groupBy(*_HOLDING, "step")
+    steps = steps.agg(F.sum("paid").alias("paid"), F.sum("received").alias("received"))
+    so_far = Window.partitionBy(*_HOLDING).orderBy("step")
     # A shortfall must have been covered from outside the ledger, so the balance never goes below 0.
-    days = days.withColumn("net", F.sum(F.col("received") - F.col("paid")).over(so_far))
-    days = days.withColumn("balance", F.col("net") - F.least(F.min("net").over(so_far), F.lit(0)))
-    today = "struct(day, paid, coalesce(try_divide(paid, paid + balance), 0) AS outflow)"
-    return days.groupBy(*_HOLDING).agg(F.expr(f"sort_array(collect_list({today})) AS days"))
+    steps = steps.withColumn("net", F.sum(F.col("received") - F.col("paid")).over(so_far))
+    steps = steps.withColumn("balance", F.col("net") - F.least(F.min("net").over(so_far), F.lit(0)))
+    now = "struct(step, paid, coalesce(try_divide(paid, paid + balance), 0) AS outflow)"
+    return steps.groupBy(*_HOLDING).agg(F.expr(f"sort_array(collect_list({now})) AS steps"))
 
 
 def _arrivals(moves: DataFrame) -> DataFrame:
-    """Per account and currency, the map of ``arrivals`` from day to traced amount."""
-    days = moves.groupBy(F.col("payee").alias("acct"), "currency_type", "day")
-    by_day = F.expr("map_from_entries(collect_list(struct(day, amount))) AS arrivals")
-    return days.agg(F.sum("amount").alias("amount")).groupBy(*_HOLDING).agg(by_day)
+    """Per account and currency, the map of ``arrivals`` from step to traced amount."""
+    steps = moves.groupBy(F.col("payee").alias("acct"), "currency_type", "arrives")
+    by_step = F.expr("map_from_entries(collect_list(struct(arrives, amount))) AS arrivals")
+    return steps.agg(F.sum("amount").alias("amount")).groupBy(*_HOLDING).agg(by_step)
+
+
+def _bookings(moves: DataFrame, hop: int) -> DataFrame:
+    """The traced moves of one hop as receipts and, after the first hop, as payments."""
+    receipts = moves.selectExpr(
+        "payee AS acct",
+        "currency_type",
+        f"{hop} AS hops",
+        f"int(floor(arrives / {_STEPS_PER_DAY})) AS first_day",
+        "amount AS received",
+    )
+    payments = moves.where(F.lit(hop > 1)).selectExpr(*_HOLDING, "amount AS passed_on")
+    return receipts.unionByName(payments, allowMissingColumns=True)
 
 
-def _stored_with_total(moves: DataFrame) -> tuple[DataFrame, float]:
-    stored, measured = materialize_measured(moves, total=F.expr("coalesce(sum(amount), 0)"))
-    return stored, measured["total"]
+def _summed(bookings: list[DataFrame]) -> DataFrame:
+    figures = (
+        "min(hops) AS hops",
+        "min(first_day) AS first_day",
+        "sum(received) AS received",
+        "coalesce(sum(passed_on), 0) AS passed_on",
+    )
+    return reduce(DataFrame.union, bookings).groupBy(*_HOLDING).agg(*map(F.expr, figures))
 
 
-def trace_funds(
-    ledger: DataFrame, alerted: DataFrame, tolerance: float = 0.001, max_hops: int = 100
-) -> DataFrame:
+def trace_funds(ledger: DataFrame, alerted: DataFrame) -> DataFrame:
     """Per downstream account and currency: traced money ``received``, ``passed_on``, ``retained``.
 
     All payments of alerted accounts are traced, so money that returns to one ends there. The trace
-    stops once less than ``tolerance`` of the money still moves; ``max_hops`` ends money that
-    circles within one day. What arrives last counts as retained, so in each currency ``retained``
-    sums to what the alerted accounts paid out.
+    goes on, hop after hop, until no amount however small still moves. In each currency,
+    ``retained`` sums to what the alerted accounts paid out.
     """
-    flows = materialize(_daily_flows(ledger))
-    calendars = _calendars(flows).where("exists(days, day -> day.paid > 0)")
+    with scratch_scope() as keep:
+        flows = keep(materialize(_flows(ledger)))
+    calendars = _calendars(flows).where("exists(steps, step -> step.paid > 0)")
     calendars = materialize(calendars.join(alerted, "acct", "left_anti"))
-    moves, paid_out = _stored_with_total(lookup_join(flows, alerted, "acct", "left_semi"))
-    hops, moving = [moves], paid_out
+    moves, moving = materialize_counted(lookup_join(flows, alerted, "acct", "left_semi"))
+    hop, stored, bookings = 1, [moves], [_bookings(moves, 1)]
     with (
         RepeatedLookup(calendars, _HOLDING) as holdings,
-        RepeatedLookup(flows, [*_HOLDING, "day"]) as outgoing,
+        RepeatedLookup(flows, [*_HOLDING, "leaves"]) as outgoing,
     ):
-        while moving > tolerance * paid_out and len(hops) < max_hops:
-            departures = holdings.join(_arrivals(moves))
-            departures = departures.selectExpr(*_HOLDING, f"inline({_DEPARTURES})")
-            onward = outgoing.join(materialize(departures.where("share > 0")))
-            onward = onward.withColumn("amount", F.expr("amount * share")).drop("share")
-            moves, moving = _stored_with_total(onward)
-            hops.append(moves)
-    numbered = (hop.withColumn("hops", F.lit(n)) for n, hop in enumerate(hops, start=1))
-    moves = reduce(DataFrame.unionByName, numbered)
-    receipts = moves.selectExpr("payee AS acct", "currency_type", "hops", "day", "amount")
-    payments = moves.where("hops > 1").selectExpr(*_HOLDING, "amount AS passed_on")
-    traced = (
-        receipts.unionByName(payments, allowMissingColumns=True)
-        .groupBy(*_HOLDING)
-        .agg(
-            F.expr("min(hops) AS hops"),
-            F.expr("min(day) AS first_day"),
-            F.expr("sum(amount) AS received"),
-            F.expr("coalesce(sum(passed_on), 0) AS passed_on"),
-        )
-        .withColumn("retained", F.expr("greatest(received - passed_on, 0)"))
-    )
+        while moving:
+            hop += 1
+            shares = holdings.join(_arrivals(moves)).selectExpr(*_HOLDING, f"inline({_DEPARTURES})")
+            with scratch_scope() as keep:
+                onward = outgoing.join(materialize(shares))
+                onward = onward.withColumn("amount", F.expr("amount * share")).drop("share")
+                moves, moving = materialize_counted(onward)
+                stored.append(keep(moves))
+            bookings.append(_bookings(moves, hop))
+            if len(bookings) == _HOPS_PER_SUMMARY:
+                summary = materialize(_summed(bookings))
+                release(*stored)
+                stored, bookings = [summary], [summary]
+    traced = _summed(bookings).withColumn("retained", F.expr("greatest(received - passed_on, 0)"))
     return mark_members(traced, "acct", alerted, "alerted", NO_HOT_KEYS)
