@@ -1,6 +1,9 @@
 """Monitors reach the batch answer over many micro-batches, a crash and a restart."""
 
+import re
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +14,10 @@ from ledgerlens.operators.features import ledger_features
 from ledgerlens.plans import scoring, streams
 from ledgerlens.plans.bank import DELIVERIES, LEDGER, Bank
 from ledgerlens.schema import TRANSFER_COLUMNS, InputError
+from ledgerlens.session import overridden
 from ledgerlens.settings import ScoringSettings
+from ledgerlens.sources.storage import scratch_folder
+from ledgerlens.sources.stored_table import StoredTable
 from ledgerlens.streaming.activity import (
     AccountStats,
     AlertHits,
@@ -21,7 +27,7 @@ from ledgerlens.streaming.activity import (
 from ledgerlens.streaming.monitor import read_feed
 from ledgerlens.streaming.relations import RelationCounts, Rescoring
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import arrow_table, transfer
+from tests.samples import accounts_of, arrow_table, ledger_of, transfer
 
 
 @pytest.fixture
@@ -89,6 +95,46 @@ def test_a_late_receipt_makes_an_earlier_payment_quick(spark, tmp_path):
         assert_same_rows(results, expected[number])
 
 
+@pytest.mark.parametrize("kind", ["hits", "forwards"])
+def test_a_long_feed_leaves_no_scratch_and_reads_only_the_days_touched(
+    spark, tmp_path, monkeypatch, kind
+):
+    def rows_of_day(day):
+        return [transfer("p", "m", day=day), transfer("m", "x", day=day, time="12:00:09")]
+
+    # Every batch brings a new day, resends day 1 and adds a late payment to it.
+    feed = [
+        [*rows_of_day(day), *rows_of_day(1), transfer("m", "x", float(day), 1, "12:30:00")]
+        for day in range(2, 22)
+    ]
+    (tmp_path / "feed").mkdir()
+    for number, batch in enumerate(feed):
+        pq.write_table(arrow_table(LEDGER, batch), tmp_path / "feed" / f"{number}.parquet")
+    if kind == "hits":
+        ledger, alerts = ledger_of(spark, rows_of_day(1)), accounts_of(spark, "m")
+        monitor = AlertHits(spark, str(tmp_path / "state"), ledger, alerts)
+        expected = {row for batch in feed for row in batch} - set(rows_of_day(1))
+    else:
+        monitor = QuickForwards(spark, str(tmp_path / "state"))
+        expected = [("m", 41, 9, 86_400 + 12 * 3_600 + 9)]
+    days_read, folders = [], StoredTable._folders
+
+    def recording_folders(table, batches, near):
+        found = folders(table, batches, near)
+        if near is not None:
+            days_read.append(set(re.findall(r"part=(\d+)", " ".join(found))))
+        return found
+
+    monkeypatch.setattr(StoredTable, "_folders", recording_folders)
+    scratch = Path(urlparse(scratch_folder(spark, "unused")).path).parent
+    before = set(scratch.iterdir())
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        results = monitor.catch_up(read_feed(spark, str(tmp_path / "feed"), files_per_batch=1))
+    assert_same_rows(results, expected)
+    assert set(scratch.iterdir()) == before
+    assert len(days_read) >= 19 and set().union(*days_read) == {"1"}
+
+
 @pytest.mark.parametrize("by_flag", [False, True])
 def test_rescoring_ends_at_the_scores_of_the_merged_ledger(spark, bank, tmp_path, by_flag):
     settings = ScoringSettings(by_flag=by_flag, members=4, trees=10, min_leaf_rows=2)
