@@ -60,7 +60,3 @@ def words_of(text):
 def by_id(doc_id):
     """A sort key that puts a null id last."""
     return doc_id is None, doc_id or 0
-
-
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -12,8 +12,8 @@ from ledgerlens.llm import queries
 from ledgerlens.llm.fitting import bounded_sample, held_out
 from ledgerlens.llm.language import train_languages
 from ledgerlens.llm.toxicity import drop_toxic, train_toxicity
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, stored_rows, with_clashes
+from tests.compare import assert_same_rows, plan_of
+from tests.llm.corpus import ODD_ROWS, documents, stored_rows, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_held_out_languages_are_recognised_and_never_learned(spark, small_dir, f
 
 def test_close_relatives_are_told_apart_within_their_family(spark):
     # Made-up languages: three share all syllables but one.
-    syllables = {lang: ["ka", "mo", "ri", "te", own] for lang, own in zip("abc", ["su", "så", "sy"])}
+    syllables = {lang: ["ka", "mo", "ri", "te", f"s{own}"] for lang, own in zip("abc", "uåy")}
     syllables["z"], chance = ["жи", "ва", "ло"], random.Random(0)
 
     def text(lang):

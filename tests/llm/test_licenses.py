@@ -8,8 +8,8 @@ import pytest
 from ledgerlens.llm import queries
 from ledgerlens.llm.license_templates import PHRASES, TEMPLATES
 from ledgerlens.llm.licenses import BLOCK_BREAK, scan_licenses
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, stored_rows, words_of
+from tests.compare import assert_same_rows, plan_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, words_of
 
 
 def places(text):

@@ -32,7 +32,8 @@ def partition(nodes, links):
 
 
 def close_pairs(values, radius=4):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius]
 
 
 def brute_force(rows):
