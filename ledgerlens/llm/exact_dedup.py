@@ -62,12 +62,15 @@ def resolve(rows: DataFrame, index: DigestIndex, indexed: Column | None = None)
     """
     is_new = F.lit(True) if indexed is None else ~indexed.eqNullSafe(True)
     found = materialize(index.lookup(rows.withColumn("is_new", is_new)))
-    arrivals = _groups(found.where("is_new"))
+    members, strangers = found.where("slot IS NOT NULL"), found.where("slot IS NULL")
+    repeats = lookup_join(members, _groups(members.where("is_new")), "digest", "left")
+    newcomers = lookup_join(strangers, _groups(strangers), "digest")
+
     standing, challenger = F.col("slot.winner"), F.col("winner")
     new_wins = standing.isNull() | F.coalesce(challenger < standing, F.lit(False))
     winner = F.when(new_wins, challenger).otherwise(standing)
     kept = (_locator() == winner) & (F.col("is_new") == new_wins)
-    return lookup_join(found, arrivals, "digest", "left").select(
+    return repeats.union(newcomers).select(
         "key",
         "key.doc_id",
         "digest",
