@@ -99,7 +99,7 @@ def _bloom_sieve(items: DataFrame, count: int) -> _Sieve:
 
 
 def _extended(hits: DataFrame, gram_words: int) -> DataFrame:
-    """``(key, item_ids, span)`` for the hits whose agreeing words fill at least one window."""
+    """``(key, item_id, span)`` for the hits whose agreeing words fill at least one window."""
 
     def leading(flags: Column) -> Column:
         return F.array_position(F.array_append(flags, False), False) - 1
@@ -111,7 +111,7 @@ def _extended(hits: DataFrame, gram_words: int) -> DataFrame:
     end = position + leading(F.slice("agree", margin + 1, width))
     span = F.struct(start.alias("start"), end.alias("end")).alias("span")
     compared = hits.withColumn("agree", agree)
-    return compared.where(end - start >= width).select("key", "item_ids", span)
+    return compared.where(end - start >= width).select("key", "item_id", span)
 
 
 def _search(
@@ -127,8 +127,8 @@ def _search(
     items, measured = materialize_measured(
         benchmark.select("item_id", _winnowed(range(1, window_words + 1), gram_words, of_own_width))
         .select("item_id", F.inline("winnowed.seeds"))
-        .groupBy("width", "fingerprint", F.col("context").alias("item_context"))
-        .agg(F.collect_set("item_id").alias("item_ids")),
+        .selectExpr("item_id", "width", "fingerprint", "context AS item_context")
+        .distinct(),
         count=F.count("*"),
         widths=F.collect_set("width"),
     )
@@ -138,7 +138,6 @@ def _search(
     hits = lookup_join(scanned.select("key", F.inline("seeds")), items, ["width", "fingerprint"])
     found = (
         _extended(hits, gram_words)
-        .select("key", "span", F.explode_outer("item_ids").alias("item_id"))
         .groupBy("key")
         .agg(
             merged_spans(F.collect_set("span")).alias("spans"),
