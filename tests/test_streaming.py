@@ -113,7 +113,8 @@ def test_a_long_feed_leaves_no_scratch_and_reads_only_the_days_touched(
     if kind == "hits":
         ledger, alerts = ledger_of(spark, rows_of_day(1)), accounts_of(spark, "m")
         monitor = AlertHits(spark, str(tmp_path / "state"), ledger, alerts)
-        expected = {row for batch in feed for row in batch} - set(rows_of_day(1))
+        new = {row for batch in feed for row in batch} - set(rows_of_day(1))
+        expected = [(*row, row[0] == "m", row[2] == "m") for row in new]
     else:
         monitor = QuickForwards(spark, str(tmp_path / "state"))
         expected = [("m", 41, 9, 86_400 + 12 * 3_600 + 9)]
