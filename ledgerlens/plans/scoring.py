@@ -1,6 +1,6 @@
 """Queries that train the forest ensemble and use it.
 
-Unless given other ``settings``, all of them train the same ``QUICK`` ensemble, at every size of
+Unless given other ``settings``, those that train use the same ``QUICK`` ensemble at every size of
 data. Pass ``ScoringSettings()`` for the 240 members of 200 trees that the jobs train by default.
 """
 
