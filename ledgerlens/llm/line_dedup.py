@@ -27,46 +27,50 @@ def _lines(text: Column | str) -> Column:
 
 
 def _digested_lines(docs: DataFrame) -> DataFrame:
-    """``(key, at, high, low, chars)`` per line, with a hash of 128 bits in two halves."""
-    keyed = docs.select(document_key(), "text")
-    lines = keyed.select("key", F.posexplode(_lines("text")).alias("at", "line"))
+    """``(row_no, key, at, chars, high, low)`` per line, with a hash of 128 bits in two halves."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row_no"), document_key(), "text")
+    lines = rows.select("row_no", "key", F.posexplode(_lines("text")).alias("at", "line"))
     return lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).selectExpr(
-        "key", "at", "xxhash64(line) AS high", "xxhash64(1, line) AS low", "length(line) AS chars"
+        "* EXCEPT (line)",
+        "length(line) AS chars",
+        "xxhash64(line) AS high",
+        "xxhash64(1, line) AS low",
     )
 
 
 def _repeated_lines(lines: DataFrame) -> DataFrame:
-    """``(key, at, symbol, chars)`` for the lines that occur twice; no repeat can cross another."""
+    """The lines that occur twice, with their id as ``symbol``; no repeat can cross another line."""
     digest, filled = ["high", "low"], lines.where("chars > 0")
     repeated = filled.groupBy(digest).count().where("count > 1")
     ids = materialize(repeated.select(*digest, F.monotonically_increasing_id().alias("symbol")))
-    return materialize(lookup_join(filled, ids, digest).drop(*digest).distinct())
+    return materialize(lookup_join(filled, ids, digest).drop(*digest))
 
 
-def _repeated_runs(symbols: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """``(key, at, run_lines, copies, is_first)`` for each copy of a repeated run that counts.
+def _later_copies(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """``(key, at, run_lines)`` for every copy but the first of each repeated run that counts.
 
     The intervals of the depths up to ``min_lines`` suffice: any deeper one lies within them, and
     its later copies are covered by theirs.
     """
-    depths, along = range(1, min_lines + 1), Window.partitionBy("key").orderBy("at")
+    depths, along = range(1, min_lines + 1), Window.partitionBy("row_no").orderBy("at")
     chars = F.array(*(F.sum("chars").over(along.rowsBetween(0, depth - 1)) for depth in depths))
-    sized = symbols.select("key", "at", chars.alias("chars"))
+    suffixes = (
+        suffix_array(lines.selectExpr("row_no AS key", "at", "symbol"))
+        .withColumnRenamed("key", "row_no")
+        .join(lines.select("row_no", "at", "key", chars.alias("chars")), ["row_no", "at"])
+    )
     starts = {f"interval_{depth}": (F.col("lcp") < depth).cast("long") for depth in depths}
-    numbered = running_totals(suffix_array(symbols).join(sized, ["key", "at"]), ["place"], starts)
-    members = materialize(
-        numbered.select("*", F.posexplode(F.array(*starts)).alias("above", "interval"))
-        .where(f"above + 1 = {min_lines} OR chars[above] >= {min_chars}")
+    members = (
+        materialize(running_totals(suffixes, ["place"], starts))
+        .select("*", F.posexplode(F.array(*starts)).alias("above", "interval"))
+        .where(f"above < size AND (above + 1 = {min_lines} OR chars[above] >= {min_chars})")
         .selectExpr("key", "at", "above", "interval", "IF(lcp > above, lcp, NULL) AS shared")
     )
-    intervals = members.groupBy("above", "interval").agg(
-        F.min("shared").alias("run_lines"),
-        F.count("*").alias("copies"),
-        F.min(F.struct("key", "at")).alias("first"),
-    )
-    return lookup_join(members, intervals.where("copies > 1"), ["above", "interval"]).selectExpr(
-        "key", "at", "run_lines", "copies", "struct(key, at) = first AS is_first"
+    intervals = members.groupBy("interval", "above").agg(
+        F.min("shared").alias("run_lines"), F.min(F.struct("key", "at")).alias("first")
     )
+    copies = lookup_join(members, intervals.where("run_lines IS NOT NULL"), ["interval", "above"])
+    return copies.where("struct(key, at) != first").select("key", "at", "run_lines")
 
 
 def dedup_lines(
@@ -86,10 +90,9 @@ def dedup_lines(
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     digested = materialize(_digested_lines(docs))
-    runs = _repeated_runs(_repeated_lines(digested), min_lines, min_chars)
+    copies = _later_copies(_repeated_lines(digested), min_lines, min_chars)
     span = F.expr("struct(bigint(at) AS start, at + run_lines AS end)")
-    cuts = runs.where("NOT is_first").groupBy("key")
-    cuts = cuts.agg(merged_spans(F.collect_set(span)).alias("removed"))
+    cuts = copies.groupBy("key").agg(merged_spans(F.collect_set(span)).alias("removed"))
 
     hot = HotKeys(digested.where("at = 0").select("key"))
     marked = lookup_join(docs.select(document_key(), "text"), cuts, "key", "left", hot)

@@ -56,56 +56,57 @@ def _ranked(symbols: DataFrame) -> DataFrame:
         rows, step = renamed.union(waiting), 2 * step
 
 
-def _measured(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``(key, at, end)``: where each suffix first differs from its ``other`` one.
-
-    Suffixes that agree in n > 0 ranks share from 2^(n-1) to 2^n - 1 symbols, or else they end
-    together, after more than 2^(n-3). Only the positions within these bounds are compared.
-    """
-    agreeing = "size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), same -> same))"
-    probes = pairs.selectExpr("*", f"shiftleft(1L, {agreeing}) AS bound").selectExpr(
-        "key",
-        "at",
-        "other.key AS other_key",
-        "other.at AS other_at",
-        "explode(IF(ranks = other.ranks, sequence(bound DIV 8, bound DIV 4), "
-        "sequence(bound DIV 2, bound - 1))) AS step",
-    )
-    sides = probes.selectExpr(
+def _mismatches(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """``(key, at, exact)``: the first step below ``most``, if any, at which a pair differs."""
+    step = F.expr("explode(sequence(least, most - 1))")
+    steps = pairs.where("least < most").withColumn("step", step)
+    sides = steps.selectExpr(
         "key AS own_key",
         "at AS own_at",
         "step",
-        "stack(2, key, at + step, other_key, other_at + step) AS (key, at)",
+        "stack(2, key, at + step, other.key, other.at + step) AS (key, at)",
     )
     compared = (
-        sides.join(symbols, ["key", "at"], "left")
+        sides.join(symbols.select("key", "at", "symbol"), ["key", "at"])
         .groupBy(F.col("own_key").alias("key"), F.col("own_at").alias("at"), "step")
-        .agg(F.expr("count(symbol) < 2 OR min(symbol) != max(symbol) AS differs"))
+        .agg(F.expr("min(symbol) != max(symbol) AS differs"))
     )
-    return compared.where("differs").groupBy("key", "at").agg(F.expr("at + min(step) AS end"))
+    return compared.where("differs").groupBy("key", "at").agg(F.min("step").alias("exact"))
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """``(key, at, place, lcp)`` for every row of a stored table of distinct positions.
+    """``(key, at, size, place, lcp)`` for every suffix in a stored table of distinct positions.
 
     ``place`` numbers the suffixes from 1 in the order of their long symbols, equal ones by
     position. ``lcp`` counts the symbols that a suffix shares with the one placed before it.
 
-    If two neighbours follow equal symbols, they share one symbol less than the suffixes starting
-    there. Only the others are measured, which takes O(n log n) comparisons in all (Karkkainen,
-    Manzini and Puglisi, "Permuted longest-common-prefix array", 2009).
+    Different suffixes that agree in n ranks share from 2^(n-1) to 2^n - 1 symbols, and only the
+    positions in between are compared. Neighbours that follow equal symbols need no comparison: they
+    share one symbol less than the suffixes starting there. That leaves O(n log n) comparisons in
+    all (Karkkainen, Manzini and Puglisi, "Permuted longest-common-prefix array", 2009).
     """
-    ranked = _ranked(symbols).withColumn("before", _ahead("ranks", -1)[0])
-    placed = number_rows(ranked, ["ranks", "key", "at"], "place")
-    earlier = placed.selectExpr("place + 1 AS place", "struct(key, at, ranks, before) AS other")
+    unbroken = Window.partitionBy("key", "stretch")
+    ranked = _ranked(symbols).withColumns(
+        {"before": _ahead("ranks", -1)[0], "stretch": F.col("at") - F.row_number().over(_along())}
+    )
+    sized = ranked.withColumn("size", F.max("at").over(unbroken) - F.col("at") + 1).drop("stretch")
+    placed = number_rows(sized, [F.col("ranks")[0], "ranks", "key", "at"], "place")
+    earlier = placed.selectExpr("place + 1 AS place", "struct(* EXCEPT (place)) AS other")
+    bound = "shiftleft(1L, size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), x -> x)))"
     pairs = materialize(
-        placed.join(earlier, "place", "left").selectExpr(
-            "*",
-            "(ranks[0] = other.ranks[0]) IS TRUE AS alike",
-            "(before = other.before) IS TRUE AS implied",
+        placed.join(earlier, "place", "left")
+        .withColumn("bound", F.expr(f"IF(ranks = other.ranks, 2L * size, coalesce({bound}, 1))"))
+        .selectExpr(
+            "key",
+            "at",
+            "size",
+            "struct(other.key, other.at) AS other",
+            "place",
+            "bound DIV 2 AS least",
+            "least(bound - 1, size, other.size) AS most",
+            "(before = other.before AND bound > 1) IS TRUE AS implied",
         )
     )
-    ends = _measured(pairs.where("alike AND NOT implied"), symbols.select("key", "at", "symbol"))
-    known = pairs.select("key", "at", "place", "alike").unionByName(ends, allowMissingColumns=True)
-    lcp = F.when(F.col("alike"), F.max("end").over(_along()) - F.col("at")).otherwise(0)
-    return known.select("key", "at", "place", lcp.alias("lcp")).where("place IS NOT NULL")
+    measured = pairs.join(_mismatches(pairs.where("NOT implied"), symbols), ["key", "at"], "left")
+    end = F.max(F.expr("IF(implied, NULL, at + coalesce(exact, most))")).over(_along())
+    return measured.select("key", "at", "size", "place", (end - F.col("at")).alias("lcp"))
