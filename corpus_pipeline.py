@@ -13,7 +13,7 @@ from ledgerlens.llm.exact_dedup import drop_exact_duplicates
 from ledgerlens.llm.queries import packing_layout, read_table, toxicity_model
 from ledgerlens.llm.simhash import drop_near_duplicates
 from ledgerlens.llm.toxicity import drop_toxic
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import materialize, release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            before, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
+        release(before)
     return docs
