@@ -142,11 +142,12 @@ def trace_funds(ledger: DataFrame, alerted: DataFrame) -> DataFrame:
                 onward = outgoing.join(materialize(shares))
                 onward = onward.withColumn("amount", F.expr("amount * share")).drop("share")
                 moves, moving = materialize_counted(onward)
-                stored.append(keep(moves))
-            bookings.append(_bookings(moves, hop))
+                keep(moves)
             if len(bookings) == _HOPS_PER_SUMMARY:
                 summary = materialize(_summed(bookings))
                 release(*stored)
                 stored, bookings = [summary], [summary]
+            stored.append(moves)
+            bookings.append(_bookings(moves, hop))
     traced = _summed(bookings).withColumn("retained", F.expr("greatest(received - passed_on, 0)"))
     return mark_members(traced, "acct", alerted, "alerted", NO_HOT_KEYS)
