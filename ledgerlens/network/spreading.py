@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.filters import can_prefilter, prefilter
 from ledgerlens.operators.joins import RepeatedLookup, lookup_join
+from ledgerlens.operators.sizes import reads_little
 from ledgerlens.sources.storage import materialize, materialize_counted
 
 # Payment networks are shallow. Whatever still moves after this many steps runs along long chains.
@@ -61,7 +63,12 @@ def _least(found: list[DataFrame]) -> DataFrame:
 
 
 def _improvements(offers: DataFrame, found: list[DataFrame]) -> DataFrame:
-    both = offers.unionByName(reduce(DataFrame.union, found), allowMissingColumns=True)
+    """The offers that beat what was found. Of many nodes, only those with an offer are shuffled."""
+    visited = reduce(DataFrame.union, found)
+    if not reads_little(visited) and can_prefilter(found[-1]):
+        offers = materialize(offers.groupBy("node").agg(F.min("offer").alias("offer")))
+        visited = prefilter(visited, offers.select("node"))
+    both = offers.unionByName(visited, allowMissingColumns=True)
     best = both.groupBy("node").agg(F.expr("min(offer) AS offer"), F.expr("min(value) AS value"))
     return best.where("value IS NULL OR offer < value").selectExpr("node", "offer AS value")
 

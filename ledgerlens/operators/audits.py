@@ -70,12 +70,12 @@ def audit_values(ledger: DataFrame) -> DataFrame:
     """Per ledger column, how many distinct transfers lack a value or hold an unknown one."""
     require_columns(ledger, TRANSFER_COLUMNS, "the ledger")
 
-    def verdict(name: str) -> list[Column]:
+    def finding(name: str) -> list[Column]:
         value = cleaning.known_amount(F.col(name)) if name == "txn_amt" else F.col(name)
         return [F.lit(name), value.isNull(), F.when(_is_unknown(name), value.cast("string"))]
 
-    verdicts = (part for name in TRANSFER_COLUMNS for part in verdict(name))
-    stacked = F.stack(F.lit(len(TRANSFER_COLUMNS)), *verdicts)
+    findings = (part for name in TRANSFER_COLUMNS for part in finding(name))
+    stacked = F.stack(F.lit(len(TRANSFER_COLUMNS)), *findings)
     cell = stacked.alias("column_name", "missing", "unknown")
     cells = count_copies(ledger).select(cell, "copies")
     values = cells.groupBy("column_name", "missing", "unknown").agg(

@@ -14,7 +14,13 @@ from ledgerlens.operators.relation_reports import listed_transfers
 from ledgerlens.operators.relations import PAID, RECEIVED, legs
 from ledgerlens.schema import ALERT, TRANSFER_COLUMNS
 from ledgerlens.sources.stored_table import OPENING, StoredTable
-from ledgerlens.streaming.monitor import Monitor, SeenTransfers, first_sightings, store_stateful
+from ledgerlens.streaming.monitor import (
+    Monitor,
+    SeenTransfers,
+    day_partition,
+    first_sightings,
+    store_stateful,
+)
 
 
 class AccountStats(Monitor):
@@ -89,7 +95,7 @@ class QuickForwards(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        day = f"floor(moment / {SECONDS_PER_DAY})"
+        day = day_partition(f"moment / {SECONDS_PER_DAY}")
         self._transfers = StoredTable(spark, f"{folder}/transfers", partition=day)
         self._hours = StoredTable(spark, f"{folder}/results", self._HOUR)
 

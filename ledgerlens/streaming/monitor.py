@@ -21,6 +21,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_DAY_PARTITIONS = 512
 
 
 def read_feed(
@@ -46,11 +47,16 @@ def first_sightings(feed: DataFrame, *columns: str | Column, per: str = "true")
     return seen.where("is_new").drop("is_new", "per", *FINGERPRINT)
 
 
+def day_partition(day: str) -> str:
+    """A partition for each day, in SQL; days far apart share one, which bounds their number."""
+    return f"pmod(coalesce(floor({day}), 0), {_DAY_PARTITIONS})"
+
+
 class SeenTransfers:
     """The fingerprints of a ledger's transfers and of all that came since, divided by day."""
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame) -> None:
-        self.table = StoredTable(spark, folder, partition="coalesce(bigint(txn_date), 0)")
+        self.table = StoredTable(spark, folder, partition=day_partition("txn_date"))
         self.table.add(ledger.select("txn_date", *fingerprint()), OPENING)
 
     def add(self, transfers: DataFrame, name: str) -> DataFrame:
