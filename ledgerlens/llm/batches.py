@@ -21,20 +21,25 @@ WORD_BREAK = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive stretches of whole texts."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
     return (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    kind: str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
     """The column of type ``kind`` that ``function`` makes of slices of texts, null as empty."""
 
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(function, slices(texts))
+            yield from map(function, slices(texts, slice_bytes))
 
     # The mark keeps the optimiser from copying this costly call into filters on its result.
     return apply.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -46,6 +51,12 @@ def lists_of(values: pa.Array, counts: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The stretches of some UTF-8 bytes between consecutive offsets."""
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
 def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -76,8 +87,7 @@ class Words:
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.firsts))
 
         letters, offsets = data[inside], np.cumulative_sum(ends - starts, include_initial=True)
-        buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)
-        self.strings = pa.StringArray.from_buffers(len(starts), *buffers)
+        self.strings = strings_of(letters, offsets)
         place = np.arange(len(letters)) - np.repeat(offsets[:-1], ends - starts)
         weighted = mix(np.arange(1, 257, dtype=np.uint64)).take(place & 255) * letters
         self._hashes = mix(np.add.reduceat(weighted, offsets[:-1]))

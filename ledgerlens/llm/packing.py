@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import lists_of, map_texts, records
 from ledgerlens.llm.packing_plan import Pattern, plan_patterns
-from ledgerlens.llm.tokens import TokenEncoder
+from ledgerlens.llm.tokens import BYTES_PER_CALL, TokenEncoder
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.literals import literal_table
 from ledgerlens.sources.storage import materialize
@@ -38,8 +38,8 @@ def cut_pieces(
 
     def cut(texts: pa.Array) -> pa.Array:
         pieces, counts = [], []
-        for text in texts.to_pylist():
-            ids = np.append(encoder.encode(text), np.uint32(end_id)).astype("<u4", copy=False)
+        for encoded in encoder.encode_all(texts.to_pylist()):
+            ids = np.append(encoded, np.uint32(end_id)).astype("<u4", copy=False)
             ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             counts.append(len(ends))
             for piece, end in enumerate(ends):
@@ -49,7 +49,7 @@ def cut_pieces(
         fields = records(piece=piece.cast(pa.int32()), start=start, length=length, ids=ids)
         return lists_of(fields, counts)
 
-    pieces = docs.select("doc_id", map_texts(cut, "text", _PIECES).alias("pieces"))
+    pieces = docs.select("doc_id", map_texts(cut, "text", _PIECES, BYTES_PER_CALL).alias("pieces"))
     return pieces.select("doc_id", F.inline("pieces"))
 
 

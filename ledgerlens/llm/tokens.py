@@ -2,19 +2,32 @@
 
 import json
 import os
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.batches import lists_of, strings_of
+
 DEFAULT_FILE = "byte_bpe_50k.json"
+# The more text is encoded together, the more of its words are repeats.
+BYTES_PER_CALL = 1 << 23
 
 # How a byte-level pre-tokenizer splits a text before any bytes are merged.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# That split always cuts before a space that no white space follows. These first bytes of a
+# character rule white space out.
+_NEVER_BLANK = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_CUT = re.compile(b" [%b]|\\Z" % re.escape(bytes(np.flatnonzero(_NEVER_BLANK).tolist())))
+
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -43,7 +56,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class TokenEncoder:
     """A tokenizer that travels with its tasks, so executors need no copy of its file.
 
@@ -70,7 +83,7 @@ class TokenEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, with no special tokens added, as unsigned 32-bit numbers."""
-        if self.ranks is None or any(token in text for token in self.added):
+        if not self._is_plain(text):
             return self._encode_generally(text)
         try:
             return self._engine.encode_to_numpy(text, disallowed_special=())
@@ -78,10 +91,42 @@ class TokenEncoder:
             # The engine's pattern matcher gives up on about a million characters of one kind.
             return self._encode_generally(text)
 
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """``encode`` for many texts, of which each distinct word is encoded only once."""
+        heads, tails = [], []
+        for text in texts:
+            encoded = text.encode()
+            cut = _CUT.search(encoded).start() if self._is_plain(text) else len(encoded)
+            heads.append(self.encode(encoded[:cut].decode()))
+            tails.append(encoded[cut:])
+        data = np.frombuffer(b"".join(tails), np.uint8)
+        if not len(data):
+            return heads
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        cuts = np.append(spaces[_NEVER_BLANK.take(data[spaces + 1])], len(data))
+        words = strings_of(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        ends = np.array(ids.offsets)[np.searchsorted(cuts, np.cumsum(list(map(len, tails))))]
+        return list(map(np.append, heads, np.split(np.array(ids.values), ends)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in one call, and part the ids again by the bytes that they stand for."""
+        (joined,) = pc.binary_join(lists_of(words, [len(words)]), "").to_pylist()
+        ids, word_ends = self.encode(joined), np.cumsum(pc.binary_length(words))
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
+        return lists_of(pa.array(ids), np.diff(ends, prepend=0))
+
+    def _is_plain(self, text: str) -> bool:
+        return self.ranks is not None and not any(token in text for token in self.added)
+
     def _encode_generally(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, np.uint32)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.array([len(token) for token in sorted(self.ranks, key=self.ranks.get)])
+
     @cached_property
     def _engine(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens={})

@@ -43,21 +43,30 @@ def assert_gapless(pieces, capacity):
         assert sum(lengths) <= capacity
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "7", "<|endoftext|>"])))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, parts):
-    assert encoder.encode("".join(parts)).tolist() == ids_of("".join(parts))
+TRICKY = [*" \n\x85\xa0\u2003\u3000\x1c7aé-", "  ", " a", "'s", "'LL", "<|endoftext|>"]
+TEXTS = st.lists(st.text() | st.sampled_from(TRICKY), max_size=30).map("".join)
+
+
+def encoded(encoder, texts):
+    return [ids.tolist() for ids in encoder.encode_all(texts)]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(TEXTS))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, texts):
+    alone = [encoder.encode(text).tolist() for text in texts]
+    assert encoded(encoder, texts) == alone == list(map(ids_of, texts))
 
 
 def test_huge_runs_of_one_character_are_encoded(encoder, ids_of):
-    for text in (" " * 1_200_000 + "a", "ab" * 100_000):
-        assert encoder.encode(text).tolist() == ids_of(text)
+    texts = ["a b" + " " * 1_200_000 + "a", "ab" * 100_000]
+    assert encoded(encoder, texts) == list(map(ids_of, texts))
 
 
 def test_other_kinds_of_tokenizer_work_too():
     path = tokenizer_path("word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode("Hello  World", add_special_tokens=False).ids
-    assert TokenEncoder.load(path).encode("Hello  World").tolist() == expected
+    assert encoded(TokenEncoder.load(path), ["Hello  World"]) == [expected]
 
 
 @settings(deadline=None)
