@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm.decontamination import drop_contaminated
 from ledgerlens.llm.exact_dedup import drop_exact_duplicates
-from ledgerlens.llm.queries import packing_layout, read_table, toxicity_model
+from ledgerlens.llm.packing import pack
+from ledgerlens.llm.queries import read_table, token_pieces, toxicity_model
 from ledgerlens.llm.simhash import drop_near_duplicates
 from ledgerlens.llm.toxicity import drop_toxic
 from ledgerlens.sources.storage import materialize, release, scratch_scope
@@ -37,8 +38,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each of their pieces a place in a sequence."""
-    return packing_layout(docs)
+    """Tokenise the documents and give each of their pieces a place in a sequence.
+
+    The pieces keep their token ``ids``, from which ``packing.join_sequences`` makes whole rows.
+    """
+    packed = pack(token_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -70,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` in it to every row of ``(doc_id, piece, length)``.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of one
-    length are placed in the order of ``doc_id`` and ``piece``. All other columns are carried along.
+    length are placed in the order of ``doc_id`` and ``piece``. All other columns, such as the
+    tokens, are kept, and are shuffled only once.
     """
     unit = ceil(capacity / _MOST_UNITS)
     room, length = capacity // unit, F.col("length")
@@ -89,14 +90,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # The plan has a few patterns for each of at most 1,024 lengths, however many pieces there are.
     schema = "units long, first_rank long, end_rank long, first_sequence long, each long"
     stretches = F.broadcast(literal_table(pieces.sparkSession, _stretches(plan), schema))
-    placed = (
-        number_rows(rows, ["units", "row.doc_id", "row.piece", "row_no"], "rank")
+    bare = rows.select("units", "row.doc_id", "row.piece", "row_no", "row.length")
+    filled = F.sum(length).over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
+    places = (
+        number_rows(bare, ["units", "doc_id", "piece", "row_no"], "rank")
         .join(stretches, "units")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV each"))
+        .select("row_no", "sequence_id", (filled - length).alias("offset"))
     )
-    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
-    return placed.select("row.*", "sequence_id", (filled - F.col("row.length")).alias("offset"))
+    return rows.join(places, "row_no").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

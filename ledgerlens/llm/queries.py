@@ -57,15 +57,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of some documents is packed, with a checksum in place of its tokens."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents under the usual tokenizer, each with a checksum of its ids."""
     pieces = cut_pieces(docs, TokenEncoder.load(), END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layout of all documents in sequences of at most 1,024 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in sequences of at most 1,024 tokens."""
+    return pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

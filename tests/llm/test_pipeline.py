@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import zlib
+
 import corpus_pipeline
 from ledgerlens.sources.storage import materialize
 from tests.compare import assert_same_rows
@@ -36,6 +38,8 @@ def test_every_stage_takes_an_empty_table(spark, tiny_dir):
 
 def test_a_run_packs_most_documents_and_no_copies(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(tiny_dir, "documents")}
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, tiny_dir).collect()}
+    pieces = corpus_pipeline.run(spark, tiny_dir).collect()
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    packed = {piece.doc_id for piece in pieces}
     assert 0.7 * len(texts) < len(packed) < len(set(texts.values()))
     assert len({"".join(texts[doc_id].split()) for doc_id in packed}) == len(packed)
