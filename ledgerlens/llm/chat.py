@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import lists_of, records, slices
-from ledgerlens.llm.tokens import TokenEncoder
+from ledgerlens.llm.tokens import BYTES_PER_CALL, TokenEncoder
 from ledgerlens.operators.joins import fanout_join, lookup_join
 from ledgerlens.operators.ordering import running_totals
 from ledgerlens.sources.storage import materialize
@@ -100,21 +100,22 @@ def with_token_masks(samples: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """
 
     def encode(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        stretches, learned, sizes = [], [], []
+        stretches, learned, firsts = [], [], []
         for text, own in zip(texts.to_pylist(), spans.to_pylist()):
             cuts = [0, *(edge for span in own for edge in (span["start"], span["end"])), len(text)]
-            encoded = [encoder.encode(text[start:end]) for start, end in pairwise(cuts)]
-            stretches += encoded
-            learned += [number % 2 == 1 for number in range(len(encoded))]
-            sizes.append(sum(map(len, encoded)))
-        ids = np.concatenate(stretches).astype(np.int32)
-        mask = np.repeat(learned, [len(stretch) for stretch in stretches])
+            firsts.append(len(stretches))
+            stretches += [text[start:end] for start, end in pairwise(cuts)]
+            learned += [False, True] * len(own) + [False]
+        encoded = encoder.encode_all(stretches)
+        lengths = [len(stretch) for stretch in encoded]
+        ids, mask = np.concatenate(encoded).astype(np.int32), np.repeat(learned, lengths)
+        sizes = np.add.reduceat(lengths, firsts)
         return records(input_ids=lists_of(ids, sizes), loss_mask=lists_of(mask, sizes))
 
     @F.arrow_udf("struct<input_ids array<int>, loss_mask array<boolean>>")
     def tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
-            for some in slices(texts):
+            for some in slices(texts, BYTES_PER_CALL):
                 yield encode(some, spans[: len(some)])
                 spans = spans[len(some) :]
 
