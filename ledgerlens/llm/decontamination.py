@@ -109,9 +109,10 @@ def _extended(hits: DataFrame, gram_words: int) -> DataFrame:
     margin = F.greatest(width - gram_words, F.lit(0))
     start = position - leading(F.reverse(F.slice("agree", 1, margin)))
     end = position + leading(F.slice("agree", margin + 1, width))
-    span = F.struct(start.alias("start"), end.alias("end")).alias("span")
-    compared = hits.withColumn("agree", agree)
-    return compared.where(end - start >= width).select("key", "item_id", span)
+    # Passing through a generator keeps the optimiser from comparing again for the filter.
+    span = F.explode(F.array(F.struct(start.alias("start"), end.alias("end"))))
+    spans = hits.withColumn("agree", agree).withColumn("span", span)
+    return spans.where("span.end - span.start >= width").select("key", "item_id", "span")
 
 
 def _search(
