@@ -40,6 +40,8 @@ FAMILIES = {
 _GRAM_LENGTHS = (1, 2, 3, 4)
 _BUCKET_BITS = 13
 _FEATURES = 1 << _BUCKET_BITS
+# A training row is the list of its features that are not zero.
+_ENTRY = np.dtype([("feature", np.uint16), ("value", np.float16)])
 
 _COST = 4.0
 _INTERCEPT_FEATURE = 0.1
@@ -62,19 +64,19 @@ def _features(texts: pa.Array) -> np.ndarray:
     return features
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def _fit_svm(rows: Sequence[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by dual coordinate descent."""
-    weights, duals = np.zeros(features.shape[1], np.float32), [0.0] * len(signs)
+    weights, duals = np.zeros(_FEATURES, np.float32), [0.0] * len(signs)
     random, ridge, signs = np.random.default_rng(0), 1 / (2 * _COST), signs.tolist()
     for _ in range(_MOST_EPOCHS):
         largest = 0.0
         for index in random.permutation(len(signs)).tolist():
-            row = features[index].astype(np.float32)
-            gradient = signs[index] * float(row @ weights) - 1 + ridge * duals[index]
+            at, row = rows[index]["feature"].astype(np.intp), rows[index]["value"].astype("f4")
+            gradient = signs[index] * float(row @ weights[at]) - 1 + ridge * duals[index]
             if gradient < 0 or duals[index]:
                 change = max(-duals[index], -gradient / (float(row @ row) + ridge))
                 duals[index] += change
-                weights += change * signs[index] * row
+                weights[at] += change * signs[index] * row
                 largest = max(largest, abs(gradient))
         if largest < _TOLERANCE:
             break
@@ -149,14 +151,14 @@ def _contests(groups: Sequence[Sequence[str]]) -> Iterator[dict[str, int]]:
 
 
 def _packed_features(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in _features(texts).astype(np.float16)], pa.binary())
+    rows = (np.rec.fromarrays([*row.nonzero(), row[row > 0]], _ENTRY) for row in _features(texts))
+    return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
 def _fit_contest(rows: pa.Table) -> pa.Table:
-    order, features = np.argsort(rows["order"]), np.empty((len(rows), _FEATURES), np.float16)
-    for place, packed in zip(np.argsort(order), rows["features"]):
-        features[place] = np.frombuffer(packed.as_py(), np.float16)
-    weights = fit_svm(features, np.array(rows["sign"])[order])
+    order = np.argsort(rows["order"]).tolist()
+    features = [np.frombuffer(rows["features"][n].as_buffer(), _ENTRY) for n in order]
+    weights = _fit_svm(features, np.array(rows["sign"])[order])
     return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
 
