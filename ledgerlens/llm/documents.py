@@ -16,20 +16,22 @@ def document_key() -> Column:
     return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), F.struct("*").alias("row"))
+def _keyed(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    # A stored key's fields may be null. Were the join to cast for that, it would shuffle again.
+    key = document_key().cast(keys.schema["key"].dataType)
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of some distinct keys."""
     details = F.to_json(F.col("row").dropFields("text"))
-    once = first_rows_per_group(_keyed(docs), ["key"], [details], 1, "copy")
+    once = first_rows_per_group(_keyed(docs, keys), ["key"], [details], 1, "copy")
     return once.join(keys, "key").select("row.*")
 
 
 def drop_documents(docs: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows of ``docs``, with all their columns, except those with one of some distinct keys."""
-    return lookup_join(_keyed(docs), keys, "key", "left_anti", hot).select("row.*")
+    return lookup_join(_keyed(docs, keys), keys, "key", "left_anti", hot).select("row.*")
 
 
 def merged_spans(spans: Column) -> Column:

@@ -3,8 +3,9 @@
 import zlib
 
 import corpus_pipeline
+from ledgerlens.llm.documents import document_key, keep_documents
 from ledgerlens.sources.storage import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 
 
@@ -31,6 +32,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, small_dir):
     assert_same_rows(first_pieces.select("doc_id"), docs.select("doc_id"))
 
 
+def test_decisions_are_applied_with_one_shuffle_of_the_texts(spark, as_if_large):
+    docs = materialize(documents(spark, ODD_ROWS[:-1]))
+    kept = keep_documents(docs, materialize(docs.select(document_key()).distinct()))
+    assert plan_of(kept).count("Exchange") == 2
+
+
 def test_every_stage_takes_an_empty_table(spark, tiny_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), tiny_dir).collect() == []
