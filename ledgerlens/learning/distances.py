@@ -1,9 +1,19 @@
 """Distances between blocks of points, as the tasks of the neighbour search compute them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_DISTANCES_PER_STEP = 1 << 22
+
+
+def stretches(points: int, cells: int) -> Iterator[slice]:
+    """Stretches of points whose distances to all centres take bounded memory."""
+    size = max(1, _DISTANCES_PER_STEP // cells)
+    return (slice(start, start + size) for start in range(0, points, size))
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a NumPy matrix."""

@@ -6,7 +6,6 @@ Queries in ambiguous places thus search more, and no cell is skipped for its siz
 not fixed: it is the smallest that reaches the wanted recall on some queries searched exactly.
 """
 
-from collections.abc import Iterator
 from math import ceil, isqrt
 
 import numpy as np
@@ -21,6 +20,7 @@ from ledgerlens.learning.distances import (
     border_distances,
     nearest_in_block,
     squared_distances,
+    stretches,
 )
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.ordering import first_rows_per_group
@@ -30,21 +30,14 @@ from ledgerlens.sources.storage import materialize, materialize_counted
 ship_with_tasks(distances)
 
 _FITTED_POINTS_PER_CELL = 256
-_DISTANCES_PER_STEP = 1 << 22
 _POINTS_PER_BLOCK = 2_000
 _FRACTION_STEPS = 20
 
 
-def _steps(points: int, cells: int) -> Iterator[slice]:
-    """Stretches of points whose distances to all centres take bounded memory."""
-    size = max(1, _DISTANCES_PER_STEP // cells)
-    return (slice(start, start + size) for start in range(0, points, size))
-
-
 def _home_cell(centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def nearest_centre(point: pa.Array) -> pa.Array:
-        points, steps = as_matrix(point), _steps(len(point), len(centres))
+        points, steps = as_matrix(point), stretches(len(point), len(centres))
         nearest = [squared_distances(points[some], centres).argmin(axis=1) for some in steps]
         return pa.array(np.concatenate(nearest), pa.int32())
 
@@ -57,7 +50,7 @@ def _cells_in_reach(centres: np.ndarray, fraction: Column) -> Column:
     @F.arrow_udf("array<int>")
     def cells_within(point: pa.Array, limit: pa.Array) -> pa.Array:
         points, limits, found = as_matrix(point), np.asarray(limit), []
-        for some in _steps(len(points), len(centres)):
+        for some in stretches(len(points), len(centres)):
             near = border_distances(points[some], centres) <= limits[some, None]
             offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
             found.append(pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32)))
