@@ -5,11 +5,15 @@ shares most of its vectors with the right spelling (Joulin et al., "Bag of trick
 classification", 2017). The embeddings and the softmax are trained together on a bounded sample.
 Only n-grams that lean clearly to one class there get a vector; the others count as zero vectors,
 which keeps a few hundred labels from being learned by heart.
+
+A mean over a long text would drown an abusive paragraph, so each passage is a bag too, and a text
+gets the highest score among its own and its passages'.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from ledgerlens.sources.storage import materialize
 SAMPLE_ROWS = 10_000
 VOCABULARY_SIZE = 2_048
 THRESHOLD = 0.5
+PASSAGE_CHARS = 2_000
 
 _GRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
@@ -44,22 +49,41 @@ _OUTPUT_DECAY = 1e-3
 _EMBEDDING_UNIT = 250
 
 
+def _averaged(sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(totals, _FEWEST_GRAMS)[:, None]
+
+
+def _stretches(grams: CharGrams, least_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and first position of stretches that divide each text evenly, if it is that long."""
+    counts = np.maximum(grams.sizes // least_chars, 1)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    places = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+    return owners, grams.starts[owners] + grams.sizes[owners] * places // counts[owners]
+
+
 @dataclass(frozen=True)
 class Subwords:
     """The hash buckets of the n-grams that have a vector, in the order of these vectors."""
 
     buckets: np.ndarray
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
-        """Per text and subword, the share of all the text's n-grams that it makes up."""
-        grams, width = CharGrams(texts, np.strings.isalnum), len(self.buckets)
-        counts, totals = np.zeros(len(texts) * width), np.zeros(len(texts))
+    def find(self, grams: CharGrams, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The stretch and subword of every occurrence, and each stretch's number of n-grams."""
+        stretches, subwords, totals = [], [], np.zeros(len(starts))
         for buckets in grams.buckets(_GRAM_LENGTHS, _BUCKET_BITS):
             known = np.flatnonzero(self._is_known.take(buckets))
-            owners = np.searchsorted(grams.starts, known, "right") - 1
-            np.add.at(counts, owners * width + np.searchsorted(self.buckets, buckets[known]), 1.0)
-            totals += np.add.reduceat(buckets > 0, grams.starts, dtype=np.int32)
-        return counts.reshape(len(texts), width) / np.maximum(totals, _FEWEST_GRAMS)[:, None]
+            stretches.append(np.searchsorted(starts, known, "right") - 1)
+            subwords.append(np.searchsorted(self.buckets, buckets[known]))
+            totals += np.add.reduceat(buckets > 0, starts, dtype=np.int32)
+        return np.concatenate(stretches), np.concatenate(subwords), totals
+
+    def shares(self, texts: pa.Array) -> np.ndarray:
+        """Per text and subword, the share of all the text's n-grams that it makes up."""
+        grams = CharGrams(texts, np.strings.isalnum)
+        owners, subwords, totals = self.find(grams, grams.starts)
+        counts = np.zeros((len(texts), len(self.buckets)))
+        np.add.at(counts, (owners, subwords), 1.0)
+        return _averaged(counts, totals)
 
     @cached_property
     def _is_known(self) -> np.ndarray:
@@ -77,14 +101,32 @@ class ToxicityModel:
     output: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic; a text without words gets the bias alone."""
-        means = self.subwords.shares(texts) @ self.embeddings
-        return pa.array(softmax(means @ self.output + self.bias)[:, 1].round(12))
-
-    def score(self, text: Column | str = "text") -> Column:
+    def probabilities(self, texts: pa.Array, passage_chars: int = PASSAGE_CHARS) -> pa.Array:
+        """The probability that each text is toxic; a text without words gets the bias alone.
+
+        Passages have at least ``passage_chars`` characters, overlap by half and cover the text.
+        """
+        grams = CharGrams(texts, np.strings.isalnum)
+        owners, starts = _stretches(grams, ceil(passage_chars / 2))
+        halves, subwords, totals = self.subwords.find(grams, starts)
+        sums = np.zeros((len(starts), _DIMENSIONS))
+        np.add.at(sums, halves, self.embeddings[subwords])
+
+        firsts = np.searchsorted(starts, grams.starts)
+        scores = self._classify(np.add.reduceat(sums, firsts), np.add.reduceat(totals, firsts))
+        left = np.flatnonzero(owners[:-1] == owners[1:])
+        passages = self._classify(sums[left] + sums[left + 1], totals[left] + totals[left + 1])
+        np.maximum.at(scores, owners[left], passages)
+        return pa.array(scores.round(12))
+
+    def score(self, text: Column | str = "text", passage_chars: int = PASSAGE_CHARS) -> Column:
         """``probabilities`` as a column over whole texts; a null text counts as empty."""
-        return map_texts(self.probabilities, text, "double")
+        if passage_chars < 1:
+            raise ValueError("a passage has at least one character")
+        return map_texts(partial(self.probabilities, passage_chars=passage_chars), text, "double")
+
+    def _classify(self, sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return softmax(_averaged(sums, totals) @ self.output + self.bias)[:, 1]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

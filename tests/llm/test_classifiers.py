@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.fitting import bounded_sample, held_out
+from ledgerlens.llm.fitting import bounded_sample, held_out, softmax
 from ledgerlens.llm.language import train_languages
 from ledgerlens.llm.toxicity import drop_toxic, train_toxicity
 from tests.compare import assert_same_rows, plan_of
@@ -95,6 +95,26 @@ def test_unseen_misspellings_score_like_the_words_they_resemble(toxicity, small_
     assert before < 0.1 and after > 0.9
 
 
+def test_an_abusive_passage_is_found_anywhere_in_a_long_text(toxicity, small_dir):
+    # A made-up insult, set into clean text at its start, its end and many places between.
+    insult = " you stupid worthless pathetic idiot, you disgusting loser and moron "
+    clean = " ".join([stored_rows(small_dir, "benchmark")[0]["text"]] * 500)
+    texts = [clean[:at] + insult + clean[at:] for at in (*range(0, 2_500, 25), len(clean))]
+    untouched, *scores = toxicity.probabilities(pa.array([clean, *texts])).to_pylist()
+    assert untouched < 0.1 and min(scores) > 0.9
+    assert toxicity.probabilities(pa.array(texts[:1]), 2 * len(clean))[0].as_py() < 0.5
+
+
+def test_a_score_is_that_of_the_mean_vector_whatever_texts_are_beside_it(toxicity, small_dir):
+    texts = pa.array([row["text"] for row in stored_rows(small_dir, "documents")[:60]] + [""])
+    means = toxicity.subwords.shares(texts) @ toxicity.embeddings
+    whole = softmax(means @ toxicity.output + toxicity.bias)[:, 1]
+    assert np.allclose(toxicity.probabilities(texts, 10**9), whole)
+    together = toxicity.probabilities(texts).to_numpy()
+    alone = [toxicity.probabilities(texts[n : n + 1])[0].as_py() for n in range(len(texts))]
+    assert np.allclose(together, alone) and (together >= whole - 1e-9).all()
+
+
 def test_odd_rows_are_clean_and_filtering_shuffles_nothing(spark, toxicity):
     # A made-up insult beside the odd rows.
     kept = drop_toxic(documents(spark, [*ODD_ROWS, (None, "stupid idiot")]), toxicity)
