@@ -3,9 +3,10 @@
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
-from itertools import batched
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 PATH_BITS = 192
@@ -39,6 +40,8 @@ FURNITURE_CUES = tuple(
     "notice popup promo related replies share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# Words after which a name tells what a part holds or is about, as in "has-sidebar" or "tag-ads".
+_DESCRIBING = frozenset("category has no tag with without".split())
 _COMMON_ELEMENTS = tuple(
     "<blockquote> <body> <dd> <div> <dl> <dt> <figcaption> <figure> <h1> <h2> <h3> <h4> <html> "
     "<li> <ol> <p> <pre> <section> <table> <tbody> <td> <th> <tr> <ul>".split()
@@ -75,6 +78,7 @@ def path_of(*tokens: str) -> int:
 CONTENT, FURNITURE = path_of(*CONTENT_CUES), path_of(*FURNITURE_CUES)
 _ARTICLE = path_of("<article>", "article", "entry", "post", "story")
 _HEADER = path_of("<header>", "header")
+_MAIN, _FORM = path_of("<main>"), path_of("<form>")
 
 
 class Block(NamedTuple):
@@ -128,11 +132,28 @@ class BlockReader:
 def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's own part of the path, and whether it is hidden from a reader."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    # The classes of these two describe the whole page, as in "has-sidebar".
-    names = () if tag in ("html", "body") else ("class", "id", "role")
-    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in names))
+    # All classes of these two describe the whole page.
+    naming = () if tag in ("html", "body") else ("class", "id", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
+    own = path_of(f"<{tag}>", *(word for name in names for word in _purpose(name)))
+    is_main = values.get("role", "").strip("\"'").lower() == "main"
     hidden = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return path_of(f"<{tag}>", *map(str.lower, words)), bool(hidden)
+    return own | _MAIN if is_main else own, bool(hidden)
+
+
+def _purpose(name: str) -> Iterator[str]:
+    """The words of a class, id or role that say what the element itself is."""
+    return takewhile(lambda word: word not in _DESCRIBING, map(str.lower, _NAME_PART.findall(name)))
+
+
+def _inherited(path: int, tag: str, own: int) -> int:
+    """What is left of the path around an element, once mere frames of the page are taken out.
+
+    Nothing around the main part is furniture, and neither is a form around a whole article.
+    """
+    if own & _MAIN:
+        return path & ~FURNITURE
+    return path & ~_FORM if tag == "article" else path
 
 
 class _Page:
@@ -157,7 +178,7 @@ class _Page:
         if breaks:
             # The header of an article is its headline, and not the page's.
             own &= ~_HEADER if (path | own) & _ARTICLE else own
-            path, depth = path | own, depth + 1
+            path, depth = _inherited(path, tag, own) | own, depth + 1
         block_tag = block_tag if tag in _INLINE else tag
         self._stack.append(_Element(tag, block_tag, path, depth, unseen or within_unseen))
         self._open[tag] += 1

@@ -15,6 +15,8 @@ _MENU_CUES = ("<nav>", "breadcrumb", "menu", "nav", "navbar", "navigation")
 _HEADER_CUES = ("<header>", "banner", "header", "masthead")
 _SIDEBAR_CUES = ("<aside>", "complementary", "related", "sidebar", "widget")
 _COMMENT_CUES = ("comment", "comments", "replies")
+# A single comment is often marked up like an article, but never as the page's main part.
+_REPLY_CUES = (*(cue for cue in CONTENT_CUES if cue != "<main>"), *_COMMENT_CUES)
 _FOOTER_CUES = ("<footer>", "contentinfo", "footer")
 
 # Stock phrases that pages put around their articles.
@@ -166,7 +168,7 @@ class PageMaker:
         said = self._element(("div", "h4", "p"), self._link(2)) if self._chance(0.7) else ""
         said += self._paragraph()
         if self._chance(0.4):
-            return self._marked((*CONTENT_CUES, *_COMMENT_CUES), said)
+            return self._marked(_REPLY_CUES, said)
         return self._element(("div", "li"), said)
 
     def _comments(self) -> str:

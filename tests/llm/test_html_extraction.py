@@ -37,6 +37,15 @@ LAYOUTS = {
     "<div class=site-footer>Imprint</div>",
     "no cues": f"<html><body><div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}Copyright 2031</div>",
     "bare": ARTICLE,
+    "all in a form": f"<body><form id=page><nav>{MENU}</nav><article>{ARTICLE}</article>"
+    "<label>Your mail</label><button>Send</button></form>",
+    "described wrapper": f"<body><div class='page has-sidebar noAds'><div class=story>{ARTICLE}"
+    f"</div><div class=sidebar>{COMMENT}</div></div>",
+    "topic classes": f"<body><nav>{MENU}</nav><article class='category-social tag-cookies'>"
+    f"{ARTICLE}</article><div id=comments>{COMMENT}</div>",
+    "main in a named grid": f"<body><div class=sidebar-layout><main>{ARTICLE}<div class=ad>Buy now"
+    f"</div></main><div>{COMMENT}</div></div>",
+    "unclosed header": f"<body><header><nav>{MENU}</nav><div role='main'>{ARTICLE}</div>Imprint",
 }
 
 
