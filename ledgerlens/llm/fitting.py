@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordering import first_rows, first_rows_per_group
+from ledgerlens.sources.storage import materialize
+
 # A few more rows than needed are let through, so that chance rarely leaves a sample short.
 _SURPLUS = 1.2
 
@@ -25,11 +28,23 @@ def passing_share(wanted: int, count: int) -> float:
     return _SURPLUS * (wanted + 20) / max(count, 1)
 
 
+def least_lots(drawn: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``limit`` distinct rows of least ``lot``, of all or within each of a few groups.
+
+    Only the lots are ranked and broadcast, so the rows, however large, never meet in one task.
+    """
+    stored, key = materialize(drawn.distinct()), [*by, "lot"]
+    if by:
+        chosen = first_rows_per_group(stored.select(key), by, ["lot"], limit, "place")
+    else:
+        chosen = first_rows(stored.select(key), ["lot"], limit, "place")
+    return stored.join(F.broadcast(chosen.select(key)), key, "left_semi")
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows with their ``lot``, whatever the order and partitioning."""
     drawn = rows.select("*", lot(*rows.columns))
-    likely = drawn.where(F.col("lot") < passing_share(limit, rows.count()))
-    return likely.distinct().orderBy("lot").limit(limit)
+    return least_lots(drawn.where(F.col("lot") < passing_share(limit, rows.count())), limit)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

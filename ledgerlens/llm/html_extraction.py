@@ -119,4 +119,4 @@ def train_extractor(
     """
     sample = bounded_sample(pages.select("html"), sample_pages)
     short = sample.where(F.length("html") <= sample_page_chars)
-    return fit_extractor([row.html for row in short.collect()])
+    return fit_extractor([html for _, html in sorted(short.select("lot", "html").collect())])

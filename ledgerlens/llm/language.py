@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import CharGrams, map_texts, records
-from ledgerlens.llm.fitting import lot, passing_share, sigmoid, softmax
-from ledgerlens.operators.ordering import first_rows_per_group
+from ledgerlens.llm.fitting import least_lots, lot, passing_share, sigmoid, softmax
 from ledgerlens.session import shuffle_partitions
 from ledgerlens.sources.literals import literal_table
-from ledgerlens.sources.storage import materialize_measured
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 8_000
@@ -137,10 +135,8 @@ def _sample(docs: DataFrame, sample_rows: int) -> tuple[DataFrame, list[str]]:
     shares = [(lang, passing_share(quota, count)) for lang, count in counts.items()]
     shares = F.broadcast(literal_table(docs.sparkSession, shares, "lang string, share double"))
     likely = labelled.select("*", lot("text")).join(shares, "lang").where("lot < share")
-    usable = likely.where(F.col("text").rlike(r"\p{L}")).distinct()
-    sample = first_rows_per_group(usable, ["lang"], ["lot"], quota, "place")
-    sample, measured = materialize_measured(sample, languages=F.collect_set("lang"))
-    return sample, sorted(measured["languages"])
+    sample = least_lots(likely.where(F.col("text").rlike(r"\p{L}")), quota, ["lang"])
+    return sample, sorted(row.lang for row in sample.select("lang").distinct().collect())
 
 
 def _contests(groups: Sequence[Sequence[str]]) -> Iterator[dict[str, int]]:

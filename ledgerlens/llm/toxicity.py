@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import CharGrams, lists_of, map_texts, records, slices
-from ledgerlens.llm.fitting import Adam, bounded_sample, lot, softmax
-from ledgerlens.sources.storage import materialize
+from ledgerlens.llm.fitting import Adam, bounded_sample, least_lots, lot, softmax
 
 SAMPLE_ROWS = 10_000
 VOCABULARY_SIZE = 2_048
@@ -31,7 +30,6 @@ PASSAGE_CHARS = 2_000
 
 _GRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
-_ROWS_PER_TASK = 2_000
 # Shorter texts are filled up with zero vectors, so that one stray n-gram cannot decide them.
 _FEWEST_GRAMS = 800
 
@@ -209,9 +207,7 @@ def train_toxicity(
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         chosen, "doc_id"
     )
-    distinct = labelled.select(lot("text", "toxic"), "text", "toxic").distinct()
-    tasks = sample_rows // _ROWS_PER_TASK + 1
-    sample = materialize(distinct.orderBy("lot").limit(sample_rows).repartition(tasks))
+    sample = least_lots(labelled.select(lot("text", "toxic"), "text", "toxic"), sample_rows)
     subwords, lean = _leaning_subwords(sample, vocabulary_size)
     shares, targets = _gather_bags(sample, subwords)
     units = (_EMBEDDING_UNIT * lean).astype(np.float32)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.fitting import bounded_sample, held_out, softmax
+from ledgerlens.llm.fitting import bounded_sample, held_out, least_lots, lot, softmax
 from ledgerlens.llm.language import train_languages
 from ledgerlens.llm.toxicity import drop_toxic, train_toxicity
 from tests.compare import assert_same_rows, plan_of
@@ -38,6 +38,19 @@ def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
     assert_same_rows(sample, bounded_sample(spark.range(5_000).repartition(7), 100))
 
 
+@pytest.mark.parametrize("by", [[], ["lang"]])
+def test_a_sample_is_chosen_without_sorting_its_texts(spark, by):
+    rows = spark.range(400).selectExpr("id % 2 AS lang", "string(id % 200) AS text")
+    drawn = rows.select("*", lot("text"))
+    groups = {}
+    for row in sorted(set(drawn.collect()), key=lambda row: row.lot):
+        groups.setdefault(row.lang if by else None, []).append(row)
+    sample = least_lots(drawn, 7, by).select(drawn.columns)
+    _, ranking = plan_of(sample).split("BroadcastExchange")
+    assert "text#" not in ranking
+    assert_same_rows(sample, [row for group in groups.values() for row in group[:7]])
+
+
 def test_held_out_languages_are_recognised_and_never_learned(spark, small_dir, falsified_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored_rows(small_dir, "documents")}
     rows = queries.language_id(spark, small_dir).collect()
