@@ -37,10 +37,10 @@ _WORD_BUCKETS = 128
 _MEASURES = 5
 _FEATURES = PATH_BITS + _WORD_BUCKETS + _MEASURES
 
-_MADE_PAGES = 1_200
+_MADE_PAGES = 2_400
 _BORROWED_WORDS = 100_000
 _BLOCKS_PER_EXAMPLE = 80
-_STEPS = 400
+_STEPS = 1_200
 # The cues that are hidden from one training page after another.
 _HIDDEN_CUES = (0, CONTENT, 0, CONTENT | FURNITURE)
 
