@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.filters import split_on
 from ledgerlens.operators.joins import HotKeys, lookup_join
 from ledgerlens.operators.ordering import first_rows_per_group
+from ledgerlens.sources.storage import materialize
 
 
 def document_key() -> Column:
@@ -29,6 +31,19 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return once.join(keys, "key").select("row.*")
 
 
+def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``keep_documents``, given ``(key, kept)`` for every row of ``docs``.
+
+    Most documents occur once and stay, and their texts pass by without a shuffle.
+    """
+    figures = F.max("kept").alias("kept"), F.count("*").alias("copies")
+    keys = materialize(decisions.groupBy("key").agg(*figures))
+    doubtful = keys.where("copies > 1 OR kept IS NOT TRUE").select("key.doc_id")
+    parts = split_on(docs.select("doc_id", F.struct("*").alias("row")), doubtful)
+    checked, others = (part.select("row.*") for part in parts)
+    return others.union(keep_documents(checked, keys.where("kept").select("key")))
+
+
 def drop_documents(docs: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows of ``docs``, with all their columns, except those with one of some distinct keys."""
     return lookup_join(_keyed(docs, keys), keys, "key", "left_anti", hot).select("row.*")

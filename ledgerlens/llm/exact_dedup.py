@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.digest_index import SHARD_SIZE, DigestIndex
-from ledgerlens.llm.documents import document_key, keep_documents
+from ledgerlens.llm.documents import document_key, keep_decided
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.sources.storage import materialize
 
@@ -91,4 +91,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The row that stays, with all its columns, of each group of equal texts."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept").select("key"))
+    return keep_decided(docs, exact_duplicates(docs))

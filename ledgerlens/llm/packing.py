@@ -99,7 +99,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV each"))
         .select("row_no", "sequence_id", (filled - length).alias("offset"))
     )
-    return rows.join(places, "row_no").select("row.*", "sequence_id", "offset")
+    # Hashing the small places lets the tokens stream past, where a merge join would sort them.
+    return rows.join(places.hint("shuffle_hash"), "row_no").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_texts
-from ledgerlens.llm.documents import document_key, keep_documents
+from ledgerlens.llm.documents import document_key, keep_decided
 from ledgerlens.network.components import connected_groups
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.session import shuffle_partitions
@@ -171,5 +171,4 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """One row, with all its columns, of each group of ``near_duplicates``."""
-    kept = near_duplicates(docs, shingle_words, radius).where("kept")
-    return keep_documents(docs, kept.select("key").distinct())
+    return keep_decided(docs, near_duplicates(docs, shingle_words, radius))

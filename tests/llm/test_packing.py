@@ -16,7 +16,7 @@ from ledgerlens.llm import queries
 from ledgerlens.llm.packing import cut_pieces, join_sequences, pack
 from ledgerlens.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_patterns
 from ledgerlens.llm.tokens import DEFAULT_FILE, TokenEncoder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes
 
 
@@ -129,3 +129,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, ids_of, capacity):
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="not from 1 to 8"):
         pack(spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, length long"), 8)
+
+
+def test_tokens_are_placed_without_being_sorted(spark, as_if_large):
+    pieces = spark.range(9).selectExpr("id AS doc_id", "0 AS piece", "2L AS length", "X'00' AS ids")
+    assert "SortMergeJoin" not in plan_of(pack(pieces, 8))

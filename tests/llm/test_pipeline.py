@@ -3,7 +3,7 @@
 import zlib
 
 import corpus_pipeline
-from ledgerlens.llm.documents import document_key, keep_documents
+from ledgerlens.llm.documents import document_key, keep_decided, keep_documents
 from ledgerlens.sources.storage import materialize
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
@@ -38,6 +38,20 @@ def test_decisions_are_applied_with_one_shuffle_of_the_texts(spark, as_if_large)
     assert plan_of(kept).count("Exchange") == 2
 
 
+def test_only_dropped_and_repeated_documents_are_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def recording(docs, keys):
+        shuffled.extend(row.doc_id for row in docs.collect())
+        return keep_documents(docs, keys)
+
+    monkeypatch.setattr("ledgerlens.llm.documents.keep_documents", recording)
+    docs = materialize(documents(spark, [(n, prose(n, 5)) for n in (*range(50), 7)]))
+    decisions = docs.select(document_key(), (docs.doc_id != 3).alias("kept"))
+    assert_same_rows(keep_decided(docs, decisions), docs.where("doc_id != 3").distinct())
+    assert sorted(shuffled) == [3, 7, 7]
+
+
 def test_every_stage_takes_an_empty_table(spark, tiny_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), tiny_dir).collect() == []
