@@ -90,6 +90,20 @@ def test_scores_do_not_depend_on_row_order_or_the_session(spark, planted, traini
     assert scores == scores_of(ensemble, training.candidates)
 
 
+def test_remembering_the_nodes_of_rows_changes_no_tree(planted, monkeypatch):
+    fit, trees = forests.RandomForestClassifier.fit, {}
+
+    def both_ways(learner, rows):
+        for own in (learner.copy().setCacheNodeIds(False), learner):
+            forest = fit(own, rows)
+            trees[own.getCacheNodeIds()] = forest.toDebugString
+        return forest
+
+    monkeypatch.setattr(forests.RandomForestClassifier, "fit", both_ways)
+    TrainingSet.of(planted, replace(SMALL, members=1)).train()
+    assert trees[True] == trees[False]
+
+
 def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training, monkeypatch):
     passes, store = [], ensembles.materialize
     monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
