@@ -6,8 +6,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.lists import both_lists, list_rows
-from ledgerlens.operators.relations import relation_view
+from ledgerlens.operators.relations import LEG_KEY, legs, linked_legs, relation_view
 from ledgerlens.schema import LISTED_PAYEE, TO_BEFORE_READINGS, UPSTREAM, InputError
+from ledgerlens.session import HOT_KEY_ROWS_SETTING, overridden
+from ledgerlens.sources.storage import materialize
 from tests.compare import assert_same_rows
 from tests.samples import TEN_TRANSFERS, accounts_of, ledger_of, transfer
 
@@ -91,3 +93,19 @@ def test_missing_columns_are_named(spark):
     ledger = ledger_of(spark, TEN_TRANSFERS).drop("txn_time", "to_acct")
     with pytest.raises(InputError, match="the ledger lacks the column.* to_acct, txn_time"):
         relation_view(ledger, list_rows(accounts_of(spark, "S"), "alert"))
+
+
+def test_the_legs_of_an_account_share_a_task_unless_it_is_a_hub(spark):
+    rows = [transfer(f"p{n % 40}", "hub", float(n)) for n in range(400)]
+    ledger = materialize(ledger_of(spark, rows * 2))
+    conf = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        HOT_KEY_ROWS_SETTING: "25",
+    }
+    with overridden(spark, conf):
+        linked = linked_legs(ledger, materialize(legs(ledger).distinct()))
+        placed = linked.select(*LEG_KEY, "copies", F.spark_partition_id().alias("task")).toPandas()
+    tasks = placed.groupby("via").task.nunique()
+    assert placed.copies.tolist() == [2] * 800
+    assert tasks.pop("hub") > 1 and set(tasks) == {1}
