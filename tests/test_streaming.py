@@ -25,8 +25,8 @@ from ledgerlens.streaming.activity import (
     QuickForwards,
 )
 from ledgerlens.streaming.monitor import read_feed
-from ledgerlens.streaming.relations import RelationCounts, Rescoring
-from tests.compare import assert_matches_sql, assert_same_rows
+from ledgerlens.streaming.relations import RelationCounts, Rescoring, RunningTallies
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.samples import accounts_of, arrow_table, ledger_of, transfer
 
 
@@ -163,3 +163,14 @@ def test_untouched_accounts_keep_their_batch_scores(spark, tiny_dir):
     batch = scoring.score_accounts(spark, tiny_dir, settings).select("acct", "probability")
     kept = streams.stream_account_rescoring(spark, tiny_dir, settings).where("NOT changed")
     assert not kept.isEmpty() and kept.select(batch.columns).subtract(batch).isEmpty()
+
+
+def test_rescoring_removes_the_repeats_of_its_ledger_only_once(spark, bank, tmp_path, monkeypatch):
+    def stop_at_the_tallies(tallies, transfers, name):
+        assert "Exchange" not in plan_of(transfers)
+        assert transfers.count() == bank.ledger.distinct().count()
+        raise OSError("interrupted")
+
+    monkeypatch.setattr(RunningTallies, "add", stop_at_the_tallies)
+    with pytest.raises(OSError, match="interrupted"):
+        Rescoring(spark, str(tmp_path), bank.ledger, bank.lists)
