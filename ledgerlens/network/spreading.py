@@ -27,12 +27,13 @@ class Rule:
             the first edge are in the struct ``first``, and those of the second are plain.
         passable: whether anything can travel along both of those edges.
         improvable: whether an edge could still lower the ``value`` that its ``dst`` has got.
+            ``least`` is the least value that is still travelling.
     """
 
     offer: str = "value"
     shortcut: Mapping[str, str] = field(default_factory=dict)
     passable: str = "true"
-    improvable: str = "true"
+    improvable: str = "least < value"
 
 
 def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -54,7 +55,9 @@ def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame
                 found.append(frontier)
         found, steps = [materialize(_least(found))], _STEPS_BETWEEN_SHORTCUTS
         targeted = lookup_join(edges, found[0].toDF("dst", "value"), "dst", "left")
-        edges = materialize(targeted.where(f"value IS NULL OR {rule.improvable}").drop("value"))
+        targeted = targeted.crossJoin(F.broadcast(frontier.agg(F.min("value").alias("least"))))
+        useful = targeted.where(f"value IS NULL OR {rule.improvable}")
+        edges = materialize(useful.drop("value", "least"))
         edges = materialize(_with_shortcuts(edges, frontier, rule))
 
 
