@@ -1,8 +1,12 @@
 """The ledger as a directed graph, and summaries of groups of accounts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.grouping import split_hot
 from ledgerlens.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize
 
@@ -17,6 +21,19 @@ def payment_edges(ledger: DataFrame) -> DataFrame:
     return between_accounts(ledger).selectExpr("from_acct AS src", "to_acct AS dst").distinct()
 
 
+def per_pair(
+    transfers: DataFrame, figures: Sequence[Column], by: Sequence[Column] = ()
+) -> DataFrame:
+    """Aggregates over the distinct transfers of each ``(from_acct, to_acct, *by)``.
+
+    One shuffle serves both the repeats and the aggregates, but for pairs too busy for one task.
+    """
+    pair = ["from_acct", "to_acct"]
+    crowded, usual = split_hot(transfers, pair)
+    parts = (rows.distinct().groupBy(*pair, *by) for rows in (usual.repartition(*pair), crowded))
+    return reduce(DataFrame.union, (part.agg(*figures) for part in parts))
+
+
 def counted_edges(ledger: DataFrame) -> DataFrame:
     """``payment_edges`` with the number of distinct ``transfers`` on each."""
     pairs = between_accounts(ledger).distinct().selectExpr("from_acct AS src", "to_acct AS dst")

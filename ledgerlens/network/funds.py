@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import currency_or_unknown, hour_of_day
 from ledgerlens.network.components import strongly_connected_groups
-from ledgerlens.network.edges import between_accounts, with_ends
+from ledgerlens.network.edges import between_accounts, degrees, per_pair, with_ends
+from ledgerlens.operators.filters import prefilter, split_on
+from ledgerlens.operators.grouping import gathered
 from ledgerlens.operators.joins import NO_HOT_KEYS, RepeatedLookup, lookup_join, mark_members
 from ledgerlens.sources.storage import materialize, materialize_counted, release, scratch_scope
 
@@ -52,34 +54,42 @@ def _flows(ledger: DataFrame) -> DataFrame:
     usable = "txn_amt > 0 AND txn_amt < double('inf') AND txn_date IS NOT NULL"
     currency = currency_or_unknown(F.col("currency_type")).alias("currency_type")
     day = F.col("txn_date").cast("long").alias("day")
-    transfers = between_accounts(ledger).where(usable).distinct()
-    transfers = materialize(
-        transfers.select(
-            F.struct(F.col("from_acct").alias("acct"), currency, day).alias("src"),
-            F.struct(F.col("to_acct").alias("acct"), currency, day).alias("dst"),
-            (hour_of_day(F.col("txn_time")) + _FIRST_HOUR_STEP).alias("hour"),
-            "txn_amt",
-        )
+    hour = (hour_of_day(F.col("txn_time")) + _FIRST_HOUR_STEP).alias("hour")
+    amount = F.sum("txn_amt").alias("amount")
+    transfers = per_pair(between_accounts(ledger).where(usable), [amount], [currency, day, hour])
+    transfers = materialize(transfers).selectExpr(
+        "struct(from_acct AS acct, currency_type, day) AS src",
+        "struct(to_acct AS acct, currency_type, day) AS dst",
+        "hour",
+        "amount",
     )
-    cycles = materialize(strongly_connected_groups(transfers.select("src", "dst")))
+    relays, others = _possible_relays(transfers)
+    cycles = materialize(strongly_connected_groups(relays.select("src", "dst")))
     morning, circles = f"src.day * {_STEPS_PER_DAY}", "src_group = dst_group"
-    timed = with_ends(transfers, cycles, "left").selectExpr(
+    grouped = with_ends(relays, cycles, "left").unionByName(others, allowMissingColumns=True)
+    return grouped.selectExpr(
         "src.acct",
         "dst.acct AS payee",
         "src.currency_type",
         f"{morning} + IF({circles}, hour, {_STEPS_PER_DAY - 1}) AS leaves",
         f"{morning} + IF({circles}, hour + int(src.acct > dst.acct), 0) AS arrives",
-        "txn_amt",
+        "amount",
     )
-    return timed.groupBy(timed.columns[:-1]).agg(F.sum("txn_amt").alias("amount"))
+
+
+def _possible_relays(transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """At least the payments whose payer was paid that day, and the others, which close no cycle."""
+    hashed = transfers.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
+    passing = materialize(degrees(hashed).where("outgoing > 0 AND incoming > 0").select("node"))
+    relays, others = split_on(transfers.withColumn("node", F.xxhash64("src")), passing)
+    return materialize(relays.drop("node")), others.drop("node")
 
 
 def _calendars(flows: DataFrame) -> DataFrame:
     """Per account and currency, its active ``steps`` with the share of the balance paid in each."""
     sides = "acct, leaves, amount, 0D, payee, arrives, 0D, amount"
     steps = flows.selectExpr(f"stack(2, {sides}) AS (acct, step, paid, received)", "currency_type")
-    steps = steps.groupBy(*_HOLDING, "step")
-    steps = steps.agg(F.sum("paid").alias("paid"), F.sum("received").alias("received"))
+    steps = gathered(steps, _HOLDING, "paid", "received")
     so_far = Window.partitionBy(*_HOLDING).orderBy("step")
     # A shortfall must have been covered from outside the ledger, so the balance never goes below 0.
     steps = steps.withColumn("net", F.sum(F.col("received") - F.col("paid")).over(so_far))
@@ -129,7 +139,8 @@ def trace_funds(ledger: DataFrame, alerted: DataFrame) -> DataFrame:
         flows = keep(materialize(_flows(ledger)))
     calendars = _calendars(flows).where("exists(steps, step -> step.paid > 0)")
     calendars = materialize(calendars.join(alerted, "acct", "left_anti"))
-    moves, moving = materialize_counted(lookup_join(flows, alerted, "acct", "left_semi"))
+    paid_out = lookup_join(prefilter(flows, alerted.select("acct")), alerted, "acct", "left_semi")
+    moves, moving = materialize_counted(paid_out)
     hop, stored, bookings = 1, [moves], [_bookings(moves, 1)]
     with (
         RepeatedLookup(calendars, _HOLDING) as holdings,
