@@ -7,7 +7,8 @@ from ledgerlens.functions import cleaning
 from ledgerlens.functions.cleaning import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from ledgerlens.functions.tallies import Tally
 from ledgerlens.network.edges import between_accounts
-from ledgerlens.operators.filters import prefilter
+from ledgerlens.operators.filters import FINGERPRINT, fingerprint, prefilter
+from ledgerlens.operators.grouping import split_hot, sum_equal
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.lists import list_rows
 from ledgerlens.operators.relation_reports import listed_transfers
@@ -89,6 +90,9 @@ class QuickForwards(Monitor):
     A receipt can arrive long after the payment that it precedes, so each batch works out anew the
     account-hours that it touches. Joining receipts to payments would pair them all; here a payment
     only looks back to the last receipt, in a window of at most two hours' seconds.
+
+    A repeated receipt changes nothing, so repeats are removed only among the few quick payments.
+    The stream therefore keeps no state for each transfer beside the stored transfers themselves.
     """
 
     _HOUR = ["via", "hour"]
@@ -102,10 +106,10 @@ class QuickForwards(Monitor):
     def changes(self, feed: DataFrame) -> DataFrame:
         moment = cleaning.moment(F.col("txn_date"), F.col("txn_time"))
         timed = between_accounts(feed).withColumn("moment", moment).dropna(subset=["moment"])
-        return first_sightings(timed, "from_acct", "to_acct", "moment")
+        return timed.select("from_acct", "to_acct", "moment", *fingerprint())
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        new = store_stateful(self._transfers, batch, name)
+        new = self._transfers.add(batch, name)
         events = self._events(new)
         if self._transfers.names()[0] != name:
             reach = 2 * SECONDS_PER_HOUR
@@ -113,14 +117,16 @@ class QuickForwards(Monitor):
             touched = events.select(*self._HOUR).distinct()
             old = prefilter(self._events(self._transfers.read(before=name, near=near)), touched)
             events = events.unionByName(lookup_join(old, touched, self._HOUR, "left_semi"))
-        seconds = events.groupBy(*self._HOUR, "moment").agg(
-            F.expr(f"count_if(side = '{PAID}') AS payments"),
-            F.expr(f"max(IF(side = '{RECEIVED}', moment, NULL)) AS receipt"),
-        )
-        before = Window.partitionBy(*self._HOUR).orderBy("moment")
-        last_receipt = F.max("receipt").over(before.rowsBetween(Window.unboundedPreceding, -1))
-        gaps = seconds.withColumn("gap", F.col("moment") - last_receipt)
-        quick = gaps.where(f"payments > 0 AND gap <= {SECONDS_PER_HOUR}").selectExpr(
+        crowded, usual = split_hot(events, self._HOUR)
+        seconds = sum_equal(crowded.distinct().drop(*FINGERPRINT), "payments")
+        events = usual.unionByName(seconds, allowMissingColumns=True)
+        # Payments come before the receipts of their own second, which they must not see.
+        before = Window.partitionBy(*self._HOUR).orderBy("moment", F.desc("payments"))
+        receipt = F.expr("IF(payments = 0, moment, NULL)")
+        last_receipt = F.max(receipt).over(before.rowsBetween(Window.unboundedPreceding, 0))
+        gaps = events.withColumn("gap", F.col("moment") - last_receipt)
+        quick = gaps.where(f"payments > 0 AND gap <= {SECONDS_PER_HOUR}").distinct()
+        quick = quick.selectExpr(
             *self._HOUR,
             "payments AS quick_forwards",
             "gap AS shortest_gap",
@@ -136,7 +142,11 @@ class QuickForwards(Monitor):
         """Payments under their own hour, and receipts under the next one as well."""
         hour = f"floor(moment / {SECONDS_PER_HOUR})"
         hours = f"explode(sequence({hour}, {hour} + int(side = '{RECEIVED}'))) AS hour"
-        return legs(transfers, "moment").selectExpr("*", hours)
+        paid = f"side = '{PAID}'"
+        identity = (f"IF({paid}, {half}, NULL) AS {half}" for half in FINGERPRINT)
+        return legs(transfers, "moment", *FINGERPRINT).selectExpr(
+            "via", "moment", hours, f"bigint({paid}) AS payments", *identity
+        )
 
     @staticmethod
     def _summed(rows: DataFrame, by: list[str]) -> DataFrame:

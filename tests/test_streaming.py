@@ -95,6 +95,16 @@ def test_a_late_receipt_makes_an_earlier_payment_quick(spark, tmp_path):
         assert_same_rows(results, expected[number])
 
 
+def test_repeated_forwards_count_once_without_a_state_store(spark, tmp_path, either_size):
+    paid = [transfer("m", "x", amount, 0, "0:00:09") for amount in (1.0, 2.0)]
+    rows = [*paid, *(transfer("p", "m", 5.0, 0, time) for time in ("0:00:02", "0:00:09"))] * 30
+    pq.write_table(arrow_table(LEDGER, rows), tmp_path / "feed.parquet")
+    monitor = QuickForwards(spark, str(tmp_path / "monitor"))
+    results = monitor.catch_up(read_feed(spark, str(tmp_path / "feed.parquet")))
+    assert_same_rows(results, [("m", 2, 7, 9)])
+    assert not (tmp_path / "monitor" / "checkpoint" / "state").exists()
+
+
 @pytest.mark.parametrize("kind", ["hits", "forwards"])
 def test_a_long_feed_leaves_no_scratch_and_reads_only_the_days_touched(
     spark, tmp_path, monkeypatch, kind
