@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.lists import both_lists
-from ledgerlens.operators.relations import join_legs, linked_legs, relation_links
-from ledgerlens.schema import ALERT, LIST_NAMES, LISTED_PAYEE, PREDICT
+from ledgerlens.operators.relations import relation_links, view_rows
+from ledgerlens.schema import LIST_NAMES, LISTED_PAYEE
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.csv_files import export_csv
 from ledgerlens.sources.inputs import Inputs, Source, view_export_name
@@ -37,20 +37,18 @@ def export_views(
 ) -> ViewExport:
     """Write ``acct_alert_view_export`` and ``acct_predict_view_export`` into ``output_dir``.
 
-    All inputs are checked before anything is written. The transfers that either list needs are
-    stored once, and each view fans out of them straight into its files. A rerun replaces the
-    earlier exports.
+    All inputs are checked before anything is written. One join serves both lists, and its stored
+    rows feed the files and the result. A rerun replaces the earlier exports.
     """
     inputs = Inputs(spark)
     transfers = inputs.ledger(ledger)
     lists = both_lists(inputs.alerts(alerts), inputs.roster(roster))
     links = relation_links(transfers, lists, to_before)
-    linked = materialize(linked_legs(transfers, links))
-    views, folders, rows_before, rows_after = {}, {}, {}, {}
+    views = materialize(view_rows(transfers, links, "copies"))
+    folders, rows_before, rows_after = {}, {}, {}
 
     def export(name: str) -> None:
-        rows = join_legs(links.where(F.col("list_name") == name), linked, "copies")
-        sizes, views[name] = Observation(), rows.drop("copies")
+        rows, sizes = views.where(F.col("list_name") == name), Observation()
         before, after = F.expr("coalesce(sum(copies), 0) AS before"), F.expr("count(*) AS after")
         counted = rows.observe(sizes, before, after).drop("list_name", "copies")
         folders[name] = export_csv(counted, str(output_dir), view_export_name(name))
@@ -58,4 +56,4 @@ def export_views(
         logger.info("%s view: %d rows, %d without repeated transfers", name, *counts)
 
     map_concurrently(spark, export, LIST_NAMES)
-    return ViewExport(views[ALERT].union(views[PREDICT]), folders, rows_before, rows_after)
+    return ViewExport(views.drop("copies"), folders, rows_before, rows_after)

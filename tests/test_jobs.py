@@ -17,7 +17,7 @@ from ledgerlens.plans.bank import Bank
 from ledgerlens.schema import TRANSFER_COLUMNS, VIEW_COLUMNS, InputError
 from ledgerlens.session import CONCURRENT_JOBS_SETTING, overridden
 from ledgerlens.settings import ScoringSettings
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import TEN_TRANSFERS, read_rows
 
 SMALL = ScoringSettings(members=5, trees=10, top_n=7)
@@ -258,3 +258,9 @@ def test_every_route_on_the_command_line_gives_the_same_scores(spark, tiny_dir,
     )
     assert direct == staged == saved == reused
     assert main(f"score --ledger {tmp_path}/absent {lists} --output {tmp_path}/none".split()) == 1
+
+
+def test_exported_rows_are_returned_without_another_join(spark, odd_dir, tmp_path):
+    export = export_views(spark, *Bank(spark, odd_dir).job_inputs, str(tmp_path))
+    assert "Join" not in plan_of(export.rows)
+    assert dict(export.rows.groupBy("list_name").count().collect()) == export.rows_after
