@@ -4,12 +4,14 @@ import csv
 import io
 import re
 
+import pyarrow as pa
 import pytest
 
 from ledgerlens.functions.cleaning import NULL_TOKENS
 from ledgerlens.jobs.ingest import FileIntake
 from ledgerlens.plans import ingestion
 from ledgerlens.schema import TRANSFER_COLUMNS, VIEW_COLUMNS
+from ledgerlens.sources.decoding import split_file, split_files
 from ledgerlens.sources.file_tables import LEDGER_FILE, audit_files, read_drop_folder
 from tests.compare import assert_same_rows
 from tests.samples import frame, odd_tables, read_rows, write_tables
@@ -165,3 +167,10 @@ def test_supplied_files_load_as_read_by_hand_and_as_audited(spark, request, tabl
     assert audit.count() == len(files)
     promised = audit.where("record_count > 0").select("file_id", "record_count")
     assert_same_rows(loaded.groupBy("file_id").count(), promised)
+
+
+def test_a_large_batch_of_files_is_parsed_in_small_slices():
+    content = "\n".join([HEADER, *[LINE] * 1_000]).encode()
+    slices = list(split_files(pa.array([content] * 150)))
+    assert sum(map(len, slices)) == 150 and max(part.nbytes for part in slices) < 5_000_000
+    assert slices[-1][-1].as_py() == split_file(content)
