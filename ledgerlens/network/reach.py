@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.network.edges import between_accounts, counted_edges, payment_edges, with_ends
 from ledgerlens.network.spreading import Rule, spread
+from ledgerlens.operators.grouping import condense_hot
 from ledgerlens.operators.joins import RepeatedLookup
 from ledgerlens.sources.storage import materialize, materialize_counted, materialize_measured
 
@@ -22,6 +23,7 @@ _EARLIEST_DAY = Rule(
     shortcut={"departs": "first.departs", "arrives": "arrives", "relayed": "true"},
     passable="first.arrives <= departs",
     improvable="2L * arrives < value",
+    usable="least <= 2L * departs + 1",
 )
 
 
@@ -41,7 +43,8 @@ def earliest_reach(ledger: DataFrame, sources: DataFrame) -> DataFrame:
     ``direct`` says whether a source itself paid the account on that first day.
     """
     dated = between_accounts(ledger).selectExpr("from_acct AS src", "to_acct AS dst", "txn_date")
-    edges = materialize(dated.dropna().distinct()).selectExpr(
+    # A repeated edge only makes the same offer again, which costs less than a shuffle of all.
+    edges = materialize(condense_hot(dated.dropna(), ["src", "dst"])).selectExpr(
         "src", "dst", "txn_date AS departs", "txn_date AS arrives", "false AS relayed"
     )
     start = sources.selectExpr("acct AS node", f"{_ORIGIN} AS value")

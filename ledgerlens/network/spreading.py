@@ -28,12 +28,14 @@ class Rule:
         passable: whether anything can travel along both of those edges.
         improvable: whether an edge could still lower the ``value`` that its ``dst`` has got.
             ``least`` is the least value that is still travelling.
+        usable: whether a value of ``least`` or more could travel along an edge.
     """
 
     offer: str = "value"
     shortcut: Mapping[str, str] = field(default_factory=dict)
     passable: str = "true"
     improvable: str = "least < value"
+    usable: str = "true"
 
 
 def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -56,8 +58,8 @@ def spread(edges: DataFrame, start: DataFrame, rule: Rule = Rule()) -> DataFrame
         found, steps = [materialize(_least(found))], _STEPS_BETWEEN_SHORTCUTS
         targeted = lookup_join(edges, found[0].toDF("dst", "value"), "dst", "left")
         targeted = targeted.crossJoin(F.broadcast(frontier.agg(F.min("value").alias("least"))))
-        useful = targeted.where(f"value IS NULL OR {rule.improvable}")
-        edges = materialize(useful.drop("value", "least"))
+        useful = targeted.where(f"value IS NULL OR {rule.improvable}").where(rule.usable)
+        edges = materialize(useful.drop("value", "least").distinct())
         edges = materialize(_with_shortcuts(edges, frontier, rule))
 
 
