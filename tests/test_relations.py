@@ -10,7 +10,7 @@ from ledgerlens.operators.relations import LEG_KEY, legs, linked_legs, relation_
 from ledgerlens.schema import LISTED_PAYEE, TO_BEFORE_READINGS, UPSTREAM, InputError
 from ledgerlens.session import HOT_KEY_ROWS_SETTING, overridden
 from ledgerlens.sources.storage import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import TEN_TRANSFERS, accounts_of, ledger_of, transfer
 
 
@@ -109,3 +109,14 @@ def test_the_legs_of_an_account_share_a_task_unless_it_is_a_hub(spark):
     tasks = placed.groupby("via").task.nunique()
     assert placed.copies.tolist() == [2] * 800
     assert tasks.pop("hub") > 1 and set(tasks) == {1}
+
+
+def test_one_shuffle_of_the_transfers_removes_repeats_and_joins(spark):
+    rows = [transfer(f"p{n}", f"p{n + 1}") for n in range(300)]
+    ledger = materialize(ledger_of(spark, rows * 2))
+    lists = list_rows(accounts_of(spark, [row[0] for row in rows]), "predict")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
+        found = relation_view(ledger, lists, UPSTREAM)
+        shuffles = [line for line in plan_of(found).splitlines() if "Exchange hash" in line]
+        assert not any("txn_amt" in line for line in shuffles)
+        assert found.count() == 300 + 299 + 299 + 298
