@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -113,6 +114,19 @@ def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training,
     assert not any(step in plan_of(rows) for rows in passes for step in ("Exchange", "Generate"))
 
 
+def test_scoring_passes_overlap_and_change_no_score(ensemble, training, monkeypatch):
+    usual = scores_of(ensemble, training.candidates)
+    together, store = Barrier(3, timeout=120), ensembles.materialize
+
+    def meeting(rows):
+        together.wait()
+        return store(rows)
+
+    monkeypatch.setattr(ensembles, "materialize", meeting)
+    monkeypatch.setattr(ensembles, "_MODELS_PER_PASS", 2)
+    assert scores_of(ensemble, training.candidates) == usual
+
+
 def test_a_contribution_is_what_the_score_loses_without_the_feature(spark, ensemble, training):
     reasons = sorted(explain_top(ensemble, training.candidates).where("case_rank = 1").collect())
     assert reasons[0].feature == "signal" and reasons[0].contribution > 0.3
