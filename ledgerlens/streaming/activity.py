@@ -27,6 +27,7 @@ from ledgerlens.streaming.monitor import (
 class AccountStats(Monitor):
     """Count, amount, date and frequency statistics over all that each account paid or received."""
 
+    stateful = True
     _FIGURES = ("txn_amt", "txn_date")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -47,6 +48,7 @@ class AccountStats(Monitor):
 class HourlyChannelVolume(Monitor):
     """Transfers per day, hour and channel, and how many were first delivered late."""
 
+    stateful = True
     _KEY = ("txn_date", "txn_hour", "channel_type")
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2) -> None:

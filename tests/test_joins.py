@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.filters import prefilter, unseen_rows
-from ledgerlens.operators.joins import RepeatedLookup, fanout_join, lookup_join, repeat_rows
+from ledgerlens.operators.joins import (
+    HotKeys,
+    RepeatedLookup,
+    fanout_join,
+    lookup_join,
+    repeat_rows,
+)
 from ledgerlens.operators.ordering import number_rows, running_totals
 from ledgerlens.operators.ranking import MOST_GATHERED, label_top
 from ledgerlens.schema import InputError
@@ -65,6 +71,20 @@ def test_prefilter_keeps_all_wanted_rows_and_few_others(spark, threshold, most):
     assert wanted.subtract(kept).isEmpty() and kept.count() <= most
 
 
+def test_rare_keys_are_not_sent_to_be_ranked(spark, monkeypatch):
+    keys = spark.range(20_000).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    (hot,) = spark.range(1).select(F.xxhash64("id")).first()
+    ranked, take = [], type(keys).take
+
+    def counting(rows, most):
+        ranked.append(rows.count())
+        return take(rows, most)
+
+    monkeypatch.setattr(type(keys), "take", counting)
+    assert HotKeys(keys).hashes == [hot]
+    assert ranked == [2]
+
+
 def test_prefilter_loses_nothing_when_key_types_differ(spark):
     rows = spark.range(100)
     assert prefilter(rows, rows.selectExpr("int(id) AS id")).count() == 100

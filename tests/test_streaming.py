@@ -105,6 +105,28 @@ def test_repeated_forwards_count_once_without_a_state_store(spark, tmp_path, eit
     assert not (tmp_path / "monitor" / "checkpoint" / "state").exists()
 
 
+def test_relations_count_resent_transfers_once_without_a_state_store(spark, tmp_path):
+    paid, onward = transfer("s", "p", 0.0, None), transfer("p", None)
+    batches = [[], [onward, onward], [paid, onward], [transfer("s", "p", -0.0, None)]]
+    lists = spark.createDataFrame([("alert", "s")], "list_name string, acct string")
+    monitor = RelationCounts(spark, str(tmp_path / "monitor"), lists)
+    (tmp_path / "feed").mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table(LEDGER, batch), tmp_path / "feed" / f"{number}.parquet")
+        results = monitor.catch_up(read_feed(spark, str(tmp_path / "feed")))
+    assert_same_rows(results, [("alert", "s", 1, 0, 1, 0)])
+    assert not (tmp_path / "monitor" / "checkpoint" / "state").exists()
+
+
+def test_the_partitions_of_a_state_store_follow_the_cores(spark, bank, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        feed = read_feed(spark, bank.path(DELIVERIES))
+        results = AccountStats(spark, str(tmp_path)).catch_up(feed)
+    assert_matches_sql(results, streams.STREAM_ACCOUNT_STATS_SQL, bank.data_dir)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4 * cores
+
+
 @pytest.mark.parametrize("kind", ["hits", "forwards"])
 def test_a_long_feed_leaves_no_scratch_and_reads_only_the_days_touched(
     spark, tmp_path, monkeypatch, kind
