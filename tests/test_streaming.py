@@ -3,6 +3,7 @@
 import re
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerlens.learning.matrix import matrix_from_ledger
+from ledgerlens.learning.training import TrainingSet
 from ledgerlens.operators.features import ledger_features
 from ledgerlens.plans import scoring, streams
 from ledgerlens.plans.bank import DELIVERIES, LEDGER, Bank
@@ -206,3 +208,16 @@ def test_rescoring_removes_the_repeats_of_its_ledger_only_once(spark, bank, tmp_
     monkeypatch.setattr(RunningTallies, "add", stop_at_the_tallies)
     with pytest.raises(OSError, match="interrupted"):
         Rescoring(spark, str(tmp_path), bank.ledger, bank.lists)
+
+
+def test_the_ledger_is_fingerprinted_while_the_ensemble_trains(spark, bank, tmp_path, monkeypatch):
+    together = Barrier(2, timeout=120)
+
+    def meet_and_stop(*_):
+        together.wait()
+        raise OSError("interrupted")
+
+    monkeypatch.setattr(TrainingSet, "of", meet_and_stop)
+    monkeypatch.setattr("ledgerlens.streaming.relations.SeenTransfers", meet_and_stop)
+    with pytest.raises(OSError, match="interrupted"):
+        Rescoring(spark, str(tmp_path), bank.ledger, bank.lists)
