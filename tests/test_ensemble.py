@@ -105,6 +105,17 @@ def test_remembering_the_nodes_of_rows_changes_no_tree(planted, monkeypatch):
     assert trees[True] == trees[False]
 
 
+def test_a_large_sample_is_fitted_whole_in_few_partitions(spark, tmp_path, monkeypatch):
+    def stop_at_the_fit(_, sample):
+        assert (sample.count(), sample.rdd.getNumPartitions()) == (300_000, 2)
+        raise OSError("interrupted")
+
+    monkeypatch.setattr(forests.RandomForestClassifier, "fit", stop_at_the_fit)
+    rows = labelled(spark, 150_000, 150_000).selectExpr("*", "array(1D) AS features")
+    with pytest.raises(OSError, match="interrupted"):
+        forests.fit_member(rows, 300_000, 1, SMALL, str(tmp_path), 0)
+
+
 def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training, monkeypatch):
     passes, store = [], ensembles.materialize
     monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
