@@ -116,6 +116,13 @@ def test_a_large_sample_is_fitted_whole_in_few_partitions(spark, tmp_path, monke
         forests.fit_member(rows, 300_000, 1, SMALL, str(tmp_path), 0)
 
 
+def test_trees_that_stay_small_share_a_fit(planted, monkeypatch):
+    monkeypatch.setattr(forests, "NODES_PER_MODEL", 100)
+    ensemble = TrainingSet.of(planted.keeping(["constant"]), replace(SMALL, members=1)).train()
+    models = forests.Member.load(ensemble.spark, ensemble.folder, 0).models
+    assert [(model.trees, model.nodes) for model in models] == [(2, 2), (13, 13)]
+
+
 def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training, monkeypatch):
     passes, store = [], ensembles.materialize
     monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
