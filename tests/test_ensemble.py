@@ -123,6 +123,22 @@ def test_trees_that_stay_small_share_a_fit(planted, monkeypatch):
     assert [(model.trees, model.nodes) for model in models] == [(2, 2), (13, 13)]
 
 
+def test_a_lone_member_fits_its_models_side_by_side_with_equal_scores(spark, planted, monkeypatch):
+    monkeypatch.setattr(forests, "NODES_PER_MODEL", 1)
+    lone = TrainingSet.of(planted, replace(SMALL, members=1, trees=3))
+    with overridden(spark, {CONCURRENT_JOBS_SETTING: "1"}):
+        usual = scores_of(lone.train(), lone.candidates)
+    together, fit = Barrier(2, timeout=120), forests.RandomForestClassifier.fit
+
+    def meeting(learner, rows):
+        if learner.getSeed() != SMALL.seed:
+            together.wait()
+        return fit(learner, rows)
+
+    monkeypatch.setattr(forests.RandomForestClassifier, "fit", meeting)
+    assert scores_of(lone.train(), lone.candidates) == usual
+
+
 def test_scoring_neither_copies_nor_shuffles_feature_vectors(ensemble, training, monkeypatch):
     passes, store = [], ensembles.materialize
     monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
