@@ -161,6 +161,20 @@ def test_scoring_passes_overlap_and_change_no_score(ensemble, training, monkeypa
     assert scores_of(ensemble, training.candidates) == usual
 
 
+def test_scoring_passes_share_their_vectors_and_then_free_them(ensemble, training, monkeypatch):
+    passes, store = [], ensembles.materialize
+
+    def recording(rows):
+        passes.append((rows, plan_of(rows)))
+        return store(rows)
+
+    monkeypatch.setattr(ensembles, "materialize", recording)
+    monkeypatch.setattr(ensembles, "_MODELS_PER_PASS", 3)
+    ensemble.probabilities(training.candidates)
+    assert ["InMemoryTableScan" in plan for _, plan in passes] == [True, True]
+    assert not any("InMemoryTableScan" in plan_of(rows.select("*")) for rows, _ in passes)
+
+
 def test_a_contribution_is_what_the_score_loses_without_the_feature(spark, ensemble, training):
     reasons = sorted(explain_top(ensemble, training.candidates).where("case_rank = 1").collect())
     assert reasons[0].feature == "signal" and reasons[0].contribution > 0.3
