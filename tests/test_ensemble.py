@@ -22,6 +22,7 @@ from ledgerlens.settings import ScoringSettings
 from tests.compare import assert_same_rows, plan_of, rows_of, sql_rows
 
 SMALL = ScoringSettings(members=6, trees=15, top_n=10)
+PAIR = replace(SMALL, members=2, trees=3)
 
 
 def pairwise_auc(scores, targets):
@@ -54,6 +55,19 @@ def ensemble(training, tmp_path_factory):
     return training.train(tmp_path_factory.mktemp("models") / "planted")
 
 
+@pytest.fixture
+def loaded(monkeypatch):
+    """The path of every model that is read back from storage."""
+    paths, load = [], ensembles.RandomForestClassificationModel.load
+
+    def recording(path):
+        paths.append(path)
+        return load(path)
+
+    monkeypatch.setattr(ensembles.RandomForestClassificationModel, "load", recording)
+    return paths
+
+
 def scores_of(ensemble, candidates):
     return {row.acct: row.probability for row in ensemble.probabilities(candidates).collect()}
 
@@ -305,3 +319,19 @@ def test_hidden_alerts_rank_high_under_every_setting(spark, small_dir):
     names = ["default", "by_flag", "upstream", *FEATURE_GROUPS]
     assert {name: row.feature_count for name, row in trials.items()} == dict(zip(names, widths))
     assert all(row.auc > 0.7 for row in trials.values())
+
+
+def test_explaining_loads_each_model_once(spark, planted, loaded, monkeypatch):
+    training = TrainingSet.of(planted, PAIR)
+    monkeypatch.setattr(scoring, "_training_set", lambda *_: training)
+    reasons = scoring.explain_top_accounts(spark, "unread", PAIR).collect()
+    assert len(loaded) == PAIR.members
+    assert sorted(reasons) == sorted(explain_top(training.train(), training.candidates).collect())
+
+
+def test_fresh_votes_and_those_of_members_saved_earlier_add_up(spark, planted, loaded, tmp_path):
+    training = TrainingSet.of(planted, PAIR)
+    assert training.train(tmp_path, member_budget=1, voting=True) is None
+    scores = scores_of(training.train(tmp_path, voting=True), training.candidates)
+    assert loaded == [f"{tmp_path}/members/0/trees-0"]
+    assert scores == scores_of(Ensemble.load(spark, str(tmp_path)), training.candidates)
