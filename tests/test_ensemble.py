@@ -335,3 +335,22 @@ def test_fresh_votes_and_those_of_members_saved_earlier_add_up(spark, planted, l
     scores = scores_of(training.train(tmp_path, voting=True), training.candidates)
     assert loaded == [f"{tmp_path}/members/0/trees-0"]
     assert scores == scores_of(Ensemble.load(spark, str(tmp_path)), training.candidates)
+
+
+def test_a_large_sample_is_fitted_whole_with_alike_rows_together(spark, monkeypatch):
+    samples = []
+
+    def stop_at_the_fit(_, sample):
+        samples.append([(row.label, *row.features) for row in sample.collect()])
+        raise OSError("interrupted")
+
+    monkeypatch.setattr(forests.RandomForestClassifier, "fit", stop_at_the_fit)
+    features = "array(double(hash(acct)), double(acct), double('inf')) AS features"
+    rows = labelled(spark, 5_000, 5_000).selectExpr("label", "md5(acct) AS acct", features)
+    for own in (rows, rows.repartition(5, "features")):
+        matrix = FeatureMatrix(own, ("noise", "signal", "endless"))
+        with pytest.raises(OSError, match="interrupted"):
+            TrainingSet.of(matrix, replace(SMALL, members=1)).train()
+    labels, _, signal, _ = np.array(samples[0]).T
+    assert samples[0] == samples[1] and sorted(signal) == list(range(10_000))
+    assert labels[:5_000].mean() > 0.9
