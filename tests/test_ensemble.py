@@ -354,3 +354,12 @@ def test_a_large_sample_is_fitted_whole_with_alike_rows_together(spark, monkeypa
     labels, _, signal, _ = np.array(samples[0]).T
     assert samples[0] == samples[1] and sorted(signal) == list(range(10_000))
     assert labels[:5_000].mean() > 0.9
+
+
+def test_member_scores_load_no_model_even_for_forests_in_parts(planted, loaded, monkeypatch):
+    monkeypatch.setattr(forests, "NODES_PER_MODEL", 100)
+    training = TrainingSet.of(planted, PAIR)
+    scores = training.member_scores().drop("in_bag").collect()
+    assert loaded == []
+    saved = training.train().member_probabilities(training.candidates).collect()
+    assert len(loaded) == 2 * PAIR.members and sorted(scores) == sorted(saved)
