@@ -363,3 +363,14 @@ def test_member_scores_load_no_model_even_for_forests_in_parts(planted, loaded,
     assert loaded == []
     saved = training.train().member_probabilities(training.candidates).collect()
     assert len(loaded) == 2 * PAIR.members and sorted(scores) == sorted(saved)
+
+
+def test_a_saved_ensemble_scores_alike_rows_together(spark, planted, monkeypatch):
+    monkeypatch.setattr("ledgerlens.learning.training._FEWEST_ROWS_TO_ORDER", 1)
+    training = TrainingSet.of(planted, PAIR)
+    saved = Ensemble.load(spark, training.train().folder)
+    passes, store = [], ensembles.materialize
+    monkeypatch.setattr(ensembles, "materialize", lambda rows: passes.append(rows) or store(rows))
+    scores = scores_of(saved, training.candidates)
+    assert "Sort" in plan_of(passes[0]) and "Exchange" not in plan_of(passes[0])
+    assert scores == scores_of(replace(saved, cuts=()), training.candidates)
