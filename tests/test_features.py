@@ -19,7 +19,7 @@ from ledgerlens.plans import features as queries
 from ledgerlens.plans.bank import Bank
 from ledgerlens.schema import InputError
 from ledgerlens.settings import ScoringSettings
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import TEN_TRANSFERS, accounts_of, ledger_of, transfer
 
 
@@ -144,3 +144,9 @@ def test_features_are_listed_even_without_accounts(spark, empty_dir):
 def test_unusable_settings_are_refused(bad):
     with pytest.raises(InputError):
         ScoringSettings(**bad)
+
+
+def test_per_flag_rows_are_sorted_once_to_lay_them_side_by_side(spark, lists):
+    ledger = ledger_of(spark, TEN_TRANSFERS)
+    plan = plan_of(matrix_from_ledger(ledger, lists, ScoringSettings(by_flag=True)).rows)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
