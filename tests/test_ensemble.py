@@ -374,3 +374,16 @@ def test_a_saved_ensemble_scores_alike_rows_together(spark, planted, monkeypatch
     scores = scores_of(saved, training.candidates)
     assert "Sort" in plan_of(passes[0]) and "Exchange" not in plan_of(passes[0])
     assert scores == scores_of(replace(saved, cuts=()), training.candidates)
+
+
+def test_the_roster_is_changed_while_the_ensemble_to_save_is_trained(spark, monkeypatch):
+    together = Barrier(2, timeout=30)
+
+    def meeting(*_):
+        together.wait()
+        raise OSError("interrupted")
+
+    monkeypatch.setattr(scoring, "_training_set", meeting)
+    monkeypatch.setattr(scoring, "apply_list_changes", meeting)
+    with pytest.raises(OSError, match="interrupted"):
+        scoring.score_with_saved_ensemble(spark, "unread", PAIR)
