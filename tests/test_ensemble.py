@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS, selected_features
 from ledgerlens.learning import ensemble as ensembles
+from ledgerlens.learning import evaluation
 from ledgerlens.learning import members as forests
 from ledgerlens.learning.bags import draw_bags
 from ledgerlens.learning.diagnostics import explain_top
@@ -387,3 +388,13 @@ def test_the_roster_is_changed_while_the_ensemble_to_save_is_trained(spark, monk
     monkeypatch.setattr(scoring, "apply_list_changes", meeting)
     with pytest.raises(OSError, match="interrupted"):
         scoring.score_with_saved_ensemble(spark, "unread", PAIR)
+
+
+def test_a_backtest_loads_no_model(planted, loaded, monkeypatch):
+    monkeypatch.setattr(evaluation, "matrix_from_ledger", lambda *_: planted)
+    hidden = planted.rows.where("acct LIKE 'hidden%'").select("acct")
+    scores = evaluation.Backtest(None, None, hidden).scores(PAIR).toPandas()
+    assert loaded == [] and (len(scores), scores.held_out.sum()) == (200, 20)
+    training = TrainingSet.of(planted, PAIR)
+    expected = scores_of(training.train(), training.candidates)
+    assert dict(zip(scores.acct, scores.probability)) == expected
