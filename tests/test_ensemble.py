@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.functions.catalog import FEATURE_GROUPS, selected_features
+from ledgerlens.jobs.scoring import ScoringRun
 from ledgerlens.learning import ensemble as ensembles
 from ledgerlens.learning import evaluation
 from ledgerlens.learning import members as forests
@@ -398,3 +399,13 @@ def test_a_backtest_loads_no_model(planted, loaded, monkeypatch):
     training = TrainingSet.of(planted, PAIR)
     expected = scores_of(training.train(), training.candidates)
     assert dict(zip(scores.acct, scores.probability)) == expected
+
+
+def test_a_scoring_run_saves_models_but_loads_none(spark, planted, loaded, monkeypatch, tmp_path):
+    monkeypatch.setattr("ledgerlens.jobs.scoring.Inputs.views", lambda *_: None)
+    monkeypatch.setattr("ledgerlens.jobs.scoring.matrix_from_views", lambda *_: planted)
+    run = ScoringRun(spark, tmp_path, PAIR)
+    lines = run.from_views("unread", planted.rows.where("label = 0").select("acct")).lines.collect()
+    assert loaded == []
+    expected = scores_of(Ensemble.load(spark, run.folder), run.candidates())
+    assert {line.acct: line.probability for line in lines} == expected
